@@ -11,7 +11,7 @@ A call body is a JSON object of named arguments. Its payload member is either an
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_TEXT = r"^-?[0-9]+$"
@@ -64,42 +64,52 @@ def array_elements(text: Column) -> Column:
     return F.from_json(text, "array<string>")
 
 
-def screen(body: Column, payload_name: Column | str, payload_shape: Column | str) -> Column:
-    """First problem with a call body and its payload, as a struct (reason, n_items).
+def add_screen(df: DataFrame, payload_name: Column | str, payload_shape: Column | str,
+               body: str = "body") -> DataFrame:
+    """Add the first problem with each call body and its payload, and the payload size.
 
-    ``payload_shape`` is 'object' or 'array'. Reasons, first that applies:
+    Adds ``__obj`` (parsed body), ``__payload`` (raw payload text), ``__reason`` and
+    ``__n_items``. ``payload_shape`` is 'object' or 'array'. Reasons, first that applies:
     'malformed' (body not a JSON object), 'wrong_shape' (payload present and not null but
     not of the expected shape), 'repeated_key', 'bad_id' (key or element not an integer),
-    'bad_qty' (object value not an integer); otherwise NULL. ``n_items`` counts every
+    'bad_qty' (object value not an integer); otherwise NULL. ``__n_items`` counts every
     payload entry, repeats included; 0 for a null, absent or empty payload; NULL for
     'malformed' and 'wrong_shape'.
+
+    Each parse is its own column, computed once per row: the checks below only read
+    those columns, instead of re-parsing the body in every branch.
     """
     name = F.lit(payload_name) if isinstance(payload_name, str) else payload_name
     shape = F.lit(payload_shape) if isinstance(payload_shape, str) else payload_shape
-    obj = parse_object(body)
-    text = F.try_element_at(obj, name)
-    kind = json_kind(text)
-    keys = object_keys(text)
-    values = F.map_values(F.from_json(text, "map<string,string>"))
-    elements = array_elements(text)
-    is_object_payload = (shape == F.lit("object")) & (kind == "object")
-    is_array_payload = (shape == F.lit("array")) & (kind == "array")
-    bad_key = F.exists(keys, lambda k: ~is_integer(k))
-    bad_element = F.exists(elements, lambda k: ~is_integer(k))
-    bad_value = F.exists(values, lambda v: ~is_integer(v))
-    repeated = F.size(keys) != F.size(F.array_distinct(keys))
-    reason = (F.when(obj.isNull(), F.lit("malformed"))
-              .when(name.isNull() | (kind == "null"), F.lit(None))
-              .when(~(is_object_payload | is_array_payload), F.lit("wrong_shape"))
-              .when(is_object_payload & repeated, F.lit("repeated_key"))
-              .when(is_object_payload & bad_key, F.lit("bad_id"))
-              .when(is_array_payload & bad_element, F.lit("bad_id"))
-              .when(is_object_payload & bad_value, F.lit("bad_qty")))
-    n_items = (F.when(obj.isNull(), F.lit(None))
-               .when(name.isNull() | (kind == "null"), F.lit(0))
-               .when(is_object_payload, F.size(keys))
-               .when(is_array_payload, F.size(elements)))
-    return F.struct(reason.cast("string").alias("reason"), n_items.cast("int").alias("n_items"))
+    if "__obj" not in df.columns:
+        df = df.withColumn("__obj", parse_object(F.col(body)))
+    df = df.withColumn("__payload", F.try_element_at(F.col("__obj"), name))
+    df = df.withColumn("__kind", json_kind(F.col("__payload")))
+    df = df.withColumn("__want", F.when((shape == "object") & (F.col("__kind") == "object"), F.lit("object"))
+                       .when((shape == "array") & (F.col("__kind") == "array"), F.lit("array")))
+    text = F.col("__payload")
+    df = df.withColumns({
+        "__keys": F.when(F.col("__want") == "object", object_keys(text)),
+        "__values": F.when(F.col("__want") == "object",
+                           F.map_values(F.from_json(text, "map<string,string>"))),
+        "__elements": F.when(F.col("__want") == "array", array_elements(text)),
+    })
+    keys, values, elements = F.col("__keys"), F.col("__values"), F.col("__elements")
+    is_obj, is_arr = F.col("__want") == "object", F.col("__want") == "array"
+    absent = name.isNull() | (F.col("__kind") == "null")
+    reason = (F.when(F.col("__obj").isNull(), F.lit("malformed"))
+              .when(absent, F.lit(None))
+              .when(F.col("__want").isNull(), F.lit("wrong_shape"))
+              .when(is_obj & (F.size(keys) != F.size(F.array_distinct(keys))), F.lit("repeated_key"))
+              .when(is_obj & F.exists(keys, lambda k: ~is_integer(k)), F.lit("bad_id"))
+              .when(is_arr & F.exists(elements, lambda k: ~is_integer(k)), F.lit("bad_id"))
+              .when(is_obj & F.exists(values, lambda v: ~is_integer(v)), F.lit("bad_qty")))
+    n_items = (F.when(F.col("__obj").isNull(), F.lit(None))
+               .when(absent, F.lit(0))
+               .when(is_obj, F.size(keys))
+               .when(is_arr, F.size(elements)))
+    return (df.withColumns({"__reason": reason.cast("string"), "__n_items": n_items.cast("int")})
+            .drop("__kind", "__want", "__keys", "__values", "__elements"))
 
 
 # Payload member and its expected shape per procedure.

@@ -49,6 +49,20 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def durable(df: DataFrame) -> DataFrame:
+    """Checkpoint a DataFrame into the shared checkpoint folder and cut its lineage.
+
+    Used where one expensive intermediate feeds several outputs: they read the saved copy
+    instead of recomputing it, and a lost executor costs a re-read, not a re-run.
+    """
+    spark = df.sparkSession
+    folder = shared_dir(spark)
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(folder, "checkpoints"))
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job, inside the shared folder."""
     return os.path.join(shared_dir(spark), "runs", job, uuid.uuid4().hex[:12])

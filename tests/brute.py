@@ -132,3 +132,131 @@ def stock_position(data_dir: str) -> dict:
                 if n == 2:
                     bal[key][2] += q
     return {k: tuple(v) for k, v in bal.items()}
+
+
+# ---- intake -------------------------------------------------------------------------
+
+import json
+import re
+
+INT_RE = re.compile(r"^-?[0-9]+$")
+
+
+class _Repeated(Exception):
+    pass
+
+
+def _pairs(pairs):
+    return pairs
+
+
+def parse_body(body):
+    """(object as list of pairs, or None when the body is not a JSON object)."""
+    try:
+        value = json.loads(body, object_pairs_hook=_pairs)
+    except (ValueError, TypeError):
+        return None
+    return value if isinstance(value, list) and all(isinstance(p, tuple) for p in value) else None
+
+
+def _is_obj(v):
+    return isinstance(v, list) and all(isinstance(p, tuple) and len(p) == 2 for p in v)
+
+
+def as_int(v):
+    if isinstance(v, bool) or v is None:
+        return None
+    if isinstance(v, int):
+        return v if -2**63 <= v < 2**63 else None
+    if isinstance(v, str) and INT_RE.match(v):
+        n = int(v)
+        return n if -2**63 <= n < 2**63 else None
+    return None
+
+
+def member(obj, name, default="__absent__"):
+    found = default
+    for k, v in obj:
+        if k == name:
+            found = v
+    return found
+
+
+def screen(proc, body):
+    payload = {"order_product": ("products", "object"), "order_materials": ("materials", "object"),
+               "insert_product_info": ("materials", "object"),
+               "add_material_info": ("factories", "array")}.get(proc)
+    obj = parse_body(body)
+    if obj is None:
+        return "malformed", None
+    if payload is None:
+        return None, 0
+    name, shape = payload
+    p = member(obj, name, None)
+    if p is None:
+        return None, 0
+    if shape == "object" and not _is_obj(p):
+        return "wrong_shape", None
+    if shape == "array" and (not isinstance(p, list) or (p and _is_obj(p) and p != [])):
+        return "wrong_shape", None
+    if shape == "array":
+        if any(as_int(x) is None for x in p):
+            return "bad_id", len(p)
+        return None, len(p)
+    keys = [k for k, _ in p]
+    if len(keys) != len(set(keys)):
+        return "repeated_key", len(keys)
+    if any(as_int(k) is None for k in keys):
+        return "bad_id", len(keys)
+    if any(as_int(v) is None for _, v in p):
+        return "bad_qty", len(keys)
+    return None, len(keys)
+
+
+def distinct_calls(data_dir, proc=None):
+    log = load(data_dir, "request_log").drop_duplicates(subset=["request_id"])
+    if proc:
+        log = log[log.proc == proc]
+    return log.sort_values("request_id")
+
+
+def place_orders(data_dir):
+    """request_id -> (order_id, customer_id, payment, n_lines, accepted)."""
+    company = set(int(x) for x in load(data_dir, "company").id.dropna())
+    prices = {int(r.id): int(r.list_price) for r in load(data_dir, "product").itertuples()}
+    next_id = int(load(data_dir, "sales_order").id.max())
+    out = {}
+    for r in distinct_calls(data_dir, "order_product").itertuples():
+        reason, _ = screen("order_product", r.body)
+        obj = parse_body(r.body)
+        cust = as_int(member(obj, "customer_id", None)) if obj is not None else None
+        if reason is None:
+            p = member(obj, "products", None) or []
+            items = [(as_int(k), as_int(v)) for k, v in p]
+            courier = as_int(member(obj, "courier_id", None))
+            addr = member(obj, "address", None)
+            postal = member(obj, "postal_code", None)
+            postal = None if postal is None else str(postal)
+            payment = sum(q * prices.get(i, 0) for i, q in items)
+            if any(q < 0 for _, q in items):
+                reason = "x"
+            elif any(q > 2147483647 for _, q in items):
+                reason = "x"
+            elif any(i not in prices for i, _ in items):
+                reason = "x"
+            elif cust not in company:
+                reason = "x"
+            elif courier is None:
+                reason = "x"
+            elif addr is not None and len(str(addr)) > 255:
+                reason = "x"
+            elif postal is not None and len(postal) > 10:
+                reason = "x"
+            elif payment < 0:
+                reason = "x"
+        if reason is None:
+            next_id += 1
+            out[int(r.request_id)] = (next_id, cust, payment, len(items), True)
+        else:
+            out[int(r.request_id)] = (None, cust, None, None, False)
+    return out
