@@ -12,8 +12,9 @@ import unicodedata
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mfgflow.sources.schema import (CODE_RANGES, FOREIGN_KEYS, NON_NEGATIVE, NULLABLE,
                                     PRIMARY_KEY_TABLES, SCHEMAS)
@@ -75,7 +76,7 @@ def primary_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fold_case_accents(names: pd.Series) -> pd.Series:
     """Unicode case folding, then removal of combining marks from the canonical decomposition."""
     def fold(s):
@@ -124,38 +125,6 @@ def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def row_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Row-level violations (table_name, rule, row_key, detail) for the nightly report.
-
-    ``row_key`` is the row's id where the table has one, else its key columns as JSON.
-    Rows are tagged with a row number per table so repeated rows count separately.
-    """
-    frames = []
-    for table, df in tables.items():
-        schema_cols = SCHEMAS[table].fieldNames()
-        key = (F.col("id").cast("string") if "id" in schema_cols
-               else F.to_json(F.struct(*[c for c in schema_cols if c.endswith("_id")])))
-        flags = []
-        nullable = NULLABLE.get(table, set())
-        for c in schema_cols:
-            if c not in nullable:
-                flags.append((F.col(c).isNull(), "not_null", c))
-        for t, c in NON_NEGATIVE:
-            if t == table:
-                flags.append((F.col(c) < 0, "non_negative", c))
-        for t, c, lo, hi in CODE_RANGES:
-            if t == table:
-                flags.append((~F.col(c).between(lo, hi), "code", c))
-        arr = F.array_compact(F.array(*[F.when(cond, F.struct(F.lit(rule).alias("rule"),
-                                                              F.lit(col).alias("detail")))
-                                        for cond, rule, col in flags]))
-        frames.append(df.select(F.monotonically_increasing_id().alias("row_tag"),
-                                key.alias("row_key"), F.explode(arr).alias("__v"))
-                      .select(F.lit(table).alias("table_name"), "__v.rule", "row_tag", "row_key",
-                              "__v.detail"))
-    return _union(frames)
-
-
 def cascade_delete(tables: dict[str, DataFrame], order_ids: DataFrame,
                    purchase_ids: DataFrame) -> dict[str, DataFrame]:
     """Remove orders and purchases and, by the declared cascades, their lines."""
@@ -201,9 +170,3 @@ def restrict_delete(ids: dict[str, DataFrame], children: dict[str, DataFrame],
                           .select(F.lit(parent).alias("table_name"), F.col(col).alias("id"),
                                   F.lit(child).alias("blocked_by"), "child_rows"))
     return _union(frames)
-
-
-def first_rows(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """The first row per key in the given order (used where a tie-free order exists)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
