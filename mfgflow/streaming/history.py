@@ -1,0 +1,58 @@
+"""Durable change history for streams whose verdicts depend on every earlier change.
+
+An order's verdicts come from replaying all its changes in (ts, seq) order, and a change
+may arrive after later-stamped ones. The streams therefore keep each order's and
+purchase's changes in a history table, written per micro-batch and partitioned by a hash
+bucket of the entity id. A batch appends its new changes, then reads back the whole
+history of just the entities it touched: the bucket filter lets the scan skip the files
+of every other bucket, and the replay itself is the batch job's window replay, so no
+row goes through Python.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from mfgflow.streaming.common import batch_path, read_batches
+
+BUCKETS = 64
+EVENT_SCHEMA = ("seq long, order_id long, purchase_id long, new_status int, factory_id long, "
+                "ts timestamp, received_at timestamp, bucket int")
+
+
+def with_entity(df: DataFrame) -> DataFrame:
+    """Add ``kind`` ('order' or 'purchase') and ``entity_id`` to feed rows."""
+    return df.withColumns({
+        "kind": F.when(F.col("order_id").isNotNull(), F.lit("order")).otherwise(F.lit("purchase")),
+        "entity_id": F.coalesce("order_id", "purchase_id")})
+
+
+def bucket_of(entity_id: Column) -> Column:
+    return F.pmod(F.xxhash64(entity_id), F.lit(BUCKETS)).cast("int")
+
+
+def append_changes(spark: SparkSession, batch: DataFrame, output: str, batch_id: int) -> DataFrame:
+    """Write a batch's changes to the history; return (kind, entity_id, bucket) it touched."""
+    new = with_entity(batch).withColumn("bucket", bucket_of(F.col("entity_id")))
+    (new.drop("kind", "entity_id").write.mode("overwrite").partitionBy("bucket")
+     .parquet(batch_path(output, "events", batch_id)))
+    return (spark.read.schema(new.drop("kind", "entity_id").schema)
+            .parquet(batch_path(output, "events", batch_id))
+            .transform(with_entity).select("kind", "entity_id", "bucket").distinct())
+
+
+def touched_history(spark: SparkSession, output: str, batch_id: int, touched: DataFrame) -> DataFrame:
+    """All changes up to this batch of the touched entities, as feed rows."""
+    return (read_batches(spark, output, "events", EVENT_SCHEMA)
+            .filter(F.col("batch_id") <= batch_id).transform(with_entity)
+            .join(touched.select("bucket").distinct(), "bucket", "left_semi")
+            .join(touched, ["kind", "entity_id", "bucket"], "left_semi")
+            .drop("kind", "entity_id", "bucket", "batch_id"))
+
+
+def latest_rows(df: DataFrame, key: str) -> DataFrame:
+    """Per key, the row written by the latest batch."""
+    cols = [c for c in df.columns if c not in (key, "batch_id")]
+    return (df.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("__r"))
+            .select(key, "__r.*"))

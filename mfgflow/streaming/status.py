@@ -1,149 +1,34 @@
 """Order and purchase statuses kept current from the change feed as a stream.
 
-Rows arriving more than ``max_delay`` after they were made are dropped, and exact repeats
-are dropped within the watermark on ``ts``. (A repeat the watermark has already passed
-is itself too late, because the feed arrives in ``received_at`` order.)
-
-Per order the stream keeps a small state: the status and factory after every change the
-watermark has passed (final), and the changes it has not passed yet (pending). Each
-batch replays the pending changes in (ts, seq) order from the final status and emits a
-verdict for each of them, so a change that arrives after later-stamped ones re-emits
-the verdicts it affects. Changes behind the watermark are folded into the final status
-and leave the state. The emitted rows carry a version; the latest version of each change
-is its verdict, which equals the batch replay over the same non-late rows.
+Rows that arrive more than ``max_delay`` after they were made are dropped. Exact repeats
+are dropped within a watermark on ``ts`` of the same delay: a repeat the watermark has
+already passed is itself too late, because the feed arrives in ``received_at`` order, so
+the de-duplication state stays bounded.
+
+Each micro-batch appends its on-time changes to the history table (see ``history``) and
+replays the whole history of every order it touched with the batch replay, in (ts, seq)
+order from the stored status. A change that arrives after later-stamped changes of its
+order therefore re-issues the verdicts it affects. Each batch writes the verdicts of
+the orders it touched; the latest written verdict of a change is its verdict, which
+equals the batch replay over all on-time rows whatever the batch boundaries.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from mfgflow.operators.lifecycle import ORDER_EXITS, PURCHASE_EXITS
+from mfgflow.operators import lifecycle
 from mfgflow.plans.common import Tables
-from mfgflow.streaming.common import job_folders, run_until_drained, table_stream
+from mfgflow.streaming.common import (job_folders, read_batches, run_until_drained, table_stream,
+                                      write_batch)
+from mfgflow.streaming.history import append_changes, latest_rows, touched_history
 
 DAY_SECONDS = 86400
-
-ORDER_OUT = ("seq long, order_id long, ts timestamp, old_status int, new_status int, "
-             "factory_id long, verdict string, version long")
-PURCHASE_OUT = ("seq long, purchase_id long, ts timestamp, old_status int, new_status int, "
-                "verdict string, version long")
-STATE_SCHEMA = "status int, factory long, version long, pending string"
-
-
-def order_step(status, factory, new_status, event_factory):
-    """Verdict of one order change, and the status and factory after it."""
-    if new_status == status:
-        return "noop", status, factory
-    if status == 2 and new_status == 6:
-        return "cancel_in_production", status, factory
-    if status == 1 and new_status == 2 and event_factory is None and factory is None:
-        return "no_factory", status, factory
-    if new_status in ORDER_EXITS.get(status, ()):
-        if status == 1 and new_status == 2 and event_factory is not None:
-            factory = event_factory
-        return "accepted", new_status, factory
-    return "illegal", status, factory
-
-
-def purchase_step(status, new_status):
-    if new_status == status:
-        return "noop", status
-    if new_status in PURCHASE_EXITS.get(status, ()):
-        return "accepted", new_status
-    return "illegal", status
-
-
-def _none(v):
-    return None if v is None or pd.isna(v) else int(v)
-
-
-def _order_state_fn(key, batches, state):
-    """State per order: replay pending changes, emit verdicts, fold what the watermark passed."""
-    order_id = key[0]
-    if state.exists:
-        status, factory, version, pending = state.get
-        pending = json.loads(pending)
-    else:
-        status = factory = None
-        version, pending = 0, []
-    watermark_ms = state.getCurrentWatermarkMs()
-    if not state.hasTimedOut:
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                if status is None and version == 0 and not pending:
-                    status, factory = int(row.stored_status), _none(row.stored_factory)
-                pending.append([int(row.seq), int(row.ts_ms), int(row.new_status), _none(row.event_factory)])
-    seen, unique = set(), []
-    for ev in sorted(pending, key=lambda e: (e[1], e[0])):
-        if ev[0] not in seen:
-            seen.add(ev[0])
-            unique.append(ev)
-    pending = unique
-    version += 1
-    out = []
-    cur_status, cur_factory = status, factory
-    for seq, ts_ms, new_status, event_factory in pending:
-        verdict, nxt_status, nxt_factory = order_step(cur_status, cur_factory, new_status, event_factory)
-        out.append((seq, order_id, pd.Timestamp(ts_ms, unit="ms"), cur_status, new_status,
-                    nxt_factory, verdict, version))
-        cur_status, cur_factory = nxt_status, nxt_factory
-    keep = []
-    for ev in pending:
-        if ev[1] < watermark_ms:
-            _, status, factory = order_step(status, factory, ev[2], ev[3])
-        else:
-            keep.append(ev)
-    state.update((status, factory, version, json.dumps(keep)))
-    if keep:
-        state.setTimeoutTimestamp(max(max(e[1] for e in keep) + 1, watermark_ms + 1))
-    if out and not state.hasTimedOut:
-        yield pd.DataFrame(out, columns=["seq", "order_id", "ts", "old_status", "new_status",
-                                         "factory_id", "verdict", "version"])
-
-
-def _purchase_state_fn(key, batches, state):
-    purchase_id = key[0]
-    if state.exists:
-        status, _, version, pending = state.get
-        pending = json.loads(pending)
-    else:
-        status, version, pending = None, 0, []
-    watermark_ms = state.getCurrentWatermarkMs()
-    if not state.hasTimedOut:
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                if status is None and version == 0 and not pending:
-                    status = int(row.stored_status)
-                pending.append([int(row.seq), int(row.ts_ms), int(row.new_status)])
-    seen, unique = set(), []
-    for ev in sorted(pending, key=lambda e: (e[1], e[0])):
-        if ev[0] not in seen:
-            seen.add(ev[0])
-            unique.append(ev)
-    pending = unique
-    version += 1
-    out, cur = [], status
-    for seq, ts_ms, new_status in pending:
-        verdict, nxt = purchase_step(cur, new_status)
-        out.append((seq, purchase_id, pd.Timestamp(ts_ms, unit="ms"), cur, new_status, verdict, version))
-        cur = nxt
-    keep = []
-    for ev in pending:
-        if ev[1] < watermark_ms:
-            _, status = purchase_step(status, ev[2])
-        else:
-            keep.append(ev)
-    state.update((status, None, version, json.dumps(keep)))
-    if keep:
-        state.setTimeoutTimestamp(max(max(e[1] for e in keep) + 1, watermark_ms + 1))
-    if out and not state.hasTimedOut:
-        yield pd.DataFrame(out, columns=["seq", "purchase_id", "ts", "old_status", "new_status",
-                                         "verdict", "version"])
+ORDER_VERDICTS = ("seq long, order_id long, ts timestamp, old_status int, new_status int, "
+                  "factory_id long, verdict string")
+PURCHASE_VERDICTS = ("seq long, purchase_id long, ts timestamp, old_status int, new_status int, "
+                     "verdict string")
 
 
 def on_time_changes(spark: SparkSession, data_dir: str, key: str, max_delay_seconds: int,
@@ -156,47 +41,36 @@ def on_time_changes(spark: SparkSession, data_dir: str, key: str, max_delay_seco
             .dropDuplicatesWithinWatermark(["seq"]))
 
 
-def _latest(df: DataFrame, key: str = "seq") -> DataFrame:
-    return (df.groupBy(key).agg(F.max_by(F.struct(*[c for c in df.columns if c not in (key,)]),
-                                         F.col("version")).alias("__r"))
-            .select(key, "__r.*").drop("version"))
+def _run(spark: SparkSession, data_dir: str, job: str, key: str, replay, schema: str,
+         out_dir: str | None, max_delay_seconds: int, max_files_per_trigger: int) -> DataFrame:
+    output, checkpoint = job_folders(spark, job, out_dir)
+
+    def post_batch(batch: DataFrame, batch_id: int) -> None:
+        touched = append_changes(spark, batch, output, batch_id)
+        history = touched_history(spark, output, batch_id, touched)
+        write_batch(replay(history), output, "verdicts", batch_id)
+
+    run_until_drained(on_time_changes(spark, data_dir, key, max_delay_seconds, max_files_per_trigger)
+                      .writeStream.foreachBatch(post_batch).option("checkpointLocation", checkpoint))
+    return latest_rows(read_batches(spark, output, "verdicts", schema), "seq")
 
 
 def stream_order_status(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         max_delay_seconds: int = DAY_SECONDS, max_files_per_trigger: int = 1) -> DataFrame:
     """Verdicts of the on-time order changes, kept current per order as the feed streams."""
-    t = Tables(spark, data_dir)
-    output, checkpoint = job_folders(spark, "stream_order_status", out_dir)
-    orders = t["sales_order"].select(F.col("id").alias("order_id"), F.col("status").alias("stored_status"),
-                                     F.col("factory_id").alias("stored_factory"))
-    changes = (on_time_changes(spark, data_dir, "order_id", max_delay_seconds, max_files_per_trigger)
-               .join(orders, "order_id", "inner")
-               .select("order_id", "seq", "ts", (F.unix_millis("ts")).alias("ts_ms"), "new_status",
-                       F.col("factory_id").alias("event_factory"), "stored_status", "stored_factory"))
-    verdicts = changes.groupBy("order_id").applyInPandasWithState(
-        _order_state_fn, ORDER_OUT, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    run_until_drained(verdicts.writeStream.format("parquet").option("path", f"{output}/verdicts")
-                      .option("checkpointLocation", checkpoint).outputMode("append"))
-    emitted = spark.read.parquet(f"{output}/verdicts")
-    return _latest(emitted).select("seq", "order_id", "ts", "old_status", "new_status",
-                                   "factory_id", "verdict")
+    orders = Tables(spark, data_dir)["sales_order"]
+    out = _run(spark, data_dir, "stream_order_status", "order_id",
+               lambda history: lifecycle.validate_order_events(orders, history), ORDER_VERDICTS,
+               out_dir, max_delay_seconds, max_files_per_trigger)
+    return out.select("seq", "order_id", "ts", "old_status", "new_status", "factory_id", "verdict")
 
 
 def stream_purchase_status(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            max_delay_seconds: int = DAY_SECONDS,
                            max_files_per_trigger: int = 1) -> DataFrame:
     """Verdicts of the on-time purchase changes, kept current per purchase."""
-    t = Tables(spark, data_dir)
-    output, checkpoint = job_folders(spark, "stream_purchase_status", out_dir)
-    purchases = t["purchase"].select(F.col("id").alias("purchase_id"),
-                                     F.col("status").alias("stored_status"))
-    changes = (on_time_changes(spark, data_dir, "purchase_id", max_delay_seconds, max_files_per_trigger)
-               .join(purchases, "purchase_id", "inner")
-               .select("purchase_id", "seq", "ts", (F.unix_millis("ts")).alias("ts_ms"), "new_status",
-                       "stored_status"))
-    verdicts = changes.groupBy("purchase_id").applyInPandasWithState(
-        _purchase_state_fn, PURCHASE_OUT, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    run_until_drained(verdicts.writeStream.format("parquet").option("path", f"{output}/verdicts")
-                      .option("checkpointLocation", checkpoint).outputMode("append"))
-    emitted = spark.read.parquet(f"{output}/verdicts")
-    return _latest(emitted).select("seq", "purchase_id", "ts", "old_status", "new_status", "verdict")
+    purchases = Tables(spark, data_dir)["purchase"]
+    out = _run(spark, data_dir, "stream_purchase_status", "purchase_id",
+               lambda history: lifecycle.validate_purchase_events(purchases, history),
+               PURCHASE_VERDICTS, out_dir, max_delay_seconds, max_files_per_trigger)
+    return out.select("seq", "purchase_id", "ts", "old_status", "new_status", "verdict")

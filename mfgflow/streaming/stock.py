@@ -4,8 +4,8 @@ No change is dropped for arriving late, and a late change can alter the verdicts
 changes already seen (an order's replay is in (ts, seq) order). So the stream keeps the
 history it needs as a durable table instead of a fold: each micro-batch
 
-1. appends its new changes (repeats removed by the stream's de-duplication state) to an
-   events table partitioned by a hash bucket of the order or purchase id;
+1. appends its new changes (repeats removed by the stream's de-duplication state) to the
+   change history (see ``history``), partitioned by a hash bucket of the entity id;
 2. recomputes, with the batch lifecycle and stock operators, the movements of only the
    orders and purchases it touched, from their whole history (the bucket filter lets
    the scan skip other buckets);
@@ -24,25 +24,12 @@ from pyspark.sql import functions as F
 
 from mfgflow.operators import lifecycle, stock
 from mfgflow.plans.common import Tables
-from mfgflow.streaming.common import (batch_path, job_folders, read_batches, run_until_drained,
-                                      table_stream, write_batch)
+from mfgflow.streaming.common import (job_folders, read_batches, run_until_drained, table_stream,
+                                      write_batch)
+from mfgflow.streaming.history import append_changes, touched_history
 
-BUCKETS = 64
-EVENT_SCHEMA = ("seq long, order_id long, purchase_id long, new_status int, factory_id long, "
-                "ts timestamp, received_at timestamp, bucket int")
 CONTRIB_SCHEMA = ("kind string, entity_id long, material_id long, factory_id long, "
                   "d_required long, d_incoming long, d_on_hand long")
-BALANCE_SCHEMA = "material_id long, factory_id long, required long, incoming long, on_hand long"
-
-
-def _entity(df: DataFrame) -> DataFrame:
-    return df.withColumns({
-        "kind": F.when(F.col("order_id").isNotNull(), F.lit("order")).otherwise(F.lit("purchase")),
-        "entity_id": F.coalesce("order_id", "purchase_id")})
-
-
-def _bucket(entity_id) -> F.Column:
-    return F.pmod(F.xxhash64(entity_id), F.lit(BUCKETS)).cast("int")
 
 
 def contributions(t: Tables, events: DataFrame) -> DataFrame:
@@ -85,16 +72,8 @@ def stream_stock(spark: SparkSession, data_dir: str, out_dir: str | None = None,
             .dropDuplicates(["seq"]))
 
     def post_batch(batch: DataFrame, batch_id: int) -> None:
-        new = _entity(batch).withColumn("bucket", _bucket(F.col("entity_id")))
-        (new.drop("kind", "entity_id").write.mode("overwrite").partitionBy("bucket")
-         .parquet(batch_path(output, "events", batch_id)))
-        touched = (spark.read.parquet(batch_path(output, "events", batch_id))
-                   .transform(_entity).select("kind", "entity_id", "bucket").distinct())
-        history = (read_batches(spark, output, "events", EVENT_SCHEMA)
-                   .filter(F.col("batch_id") <= batch_id).transform(_entity)
-                   .join(touched.select("bucket").distinct(), "bucket", "left_semi")
-                   .join(touched, ["kind", "entity_id", "bucket"], "left_semi")
-                   .drop("kind", "entity_id", "bucket", "batch_id"))
+        touched = append_changes(spark, batch, output, batch_id)
+        history = touched_history(spark, output, batch_id, touched)
         current = contributions(t, history)
         markers = touched.select("kind", "entity_id", *[F.lit(None).cast("long").alias(c) for c in
                                                         ("material_id", "factory_id", "d_required",
