@@ -111,17 +111,21 @@ def unique_violations(company: DataFrame) -> DataFrame:
 
 
 def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per (child table, column, missing id): referencing rows with no parent row."""
+    """Per (child table, column, missing id): referencing rows with no parent row.
+
+    Child rows are counted per key value first (a partial aggregate, so a key used by a
+    large share of the rows is combined before any shuffle), and only the distinct
+    values meet the parent ids.
+    """
     frames = []
     for child, col, parent in FOREIGN_KEYS:
         if child in tables and parent in tables:
             parents = tables[parent].select(F.col("id").alias(col)).distinct()
-            frames.append(tables[child].select(col).filter(F.col(col).isNotNull())
-                          .join(parents, col, "left_anti")
-                          .groupBy(F.col(col).alias("missing_id"))
-                          .agg(F.count(F.lit(1)).alias("rows"))
+            refs = (tables[child].filter(F.col(col).isNotNull())
+                    .groupBy(col).agg(F.count(F.lit(1)).alias("rows")))
+            frames.append(refs.join(parents, col, "left_anti")
                           .select(F.lit(child).alias("table_name"), F.lit(col).alias("column_name"),
-                                  "missing_id", "rows"))
+                                  F.col(col).alias("missing_id"), "rows"))
     return _union(frames)
 
 

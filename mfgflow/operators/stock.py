@@ -110,16 +110,31 @@ def stock_position(inventory: DataFrame, movements: DataFrame) -> DataFrame:
 
 
 def stock_ledger(inventory: DataFrame, movements: DataFrame) -> DataFrame:
-    """Balances after every movement at a listed pair, in (ts, kind, source_id) order."""
+    """Balances after every movement at a listed pair, in (ts, kind, source_id) order.
+
+    A running sum per (material, factory) would put a busy pair's whole history in one
+    task. The sum is split by day instead: each (pair, day) is summed with a partial
+    aggregate, a pair's days (a few hundred rows) get their prefix sums, and the running
+    sum inside each (pair, day) starts from that prefix. Day windows of one pair run in
+    parallel, and the result is the same as one running sum per pair.
+    """
     opening = opening_balances(inventory)
-    moves = movements.join(opening, ["material_id", "factory_id"], "inner")
-    w = (Window.partitionBy("material_id", "factory_id").orderBy("ts", "kind", "source_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return moves.select(
-        "material_id", "factory_id", "ts", "kind", "source_id",
-        (F.col("required") + F.sum("d_required").over(w)).cast("long").alias("required"),
-        (F.col("incoming") + F.sum("d_incoming").over(w)).cast("long").alias("incoming"),
-        (F.col("on_hand") + F.sum("d_on_hand").over(w)).cast("long").alias("on_hand"))
+    moves = (movements.join(opening.select("material_id", "factory_id"), ["material_id", "factory_id"], "left_semi")
+             .withColumn("__day", F.to_date("ts")))
+    pair = ["material_id", "factory_id"]
+    daily = (moves.groupBy(*pair, "__day")
+             .agg(*[F.sum(f"d_{c}").alias(f"__day_{c}") for c in BALANCES]))
+    before_day = Window.partitionBy(*pair).orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (daily.join(opening, pair, "inner")
+              .select(*pair, "__day",
+                      *[(F.col(c) + F.coalesce(F.sum(f"__day_{c}").over(before_day), F.lit(0)))
+                        .alias(f"__start_{c}") for c in BALANCES]))
+    within = (Window.partitionBy(*pair, "__day").orderBy("ts", "kind", "source_id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (moves.join(starts, [*pair, "__day"], "inner")
+            .select(*pair, "ts", "kind", "source_id",
+                    *[(F.col(f"__start_{c}") + F.sum(f"d_{c}").over(within)).cast("long").alias(c)
+                      for c in BALANCES]))
 
 
 def stock_breaches(ledger: DataFrame) -> DataFrame:

@@ -37,6 +37,23 @@ SCHEMAS: dict[str, T.StructType] = {
     "request_log": _struct(("request_id", L), ("ts", TS), ("proc", S), ("body", S)),
 }
 
+# Tables of the database that the stored data does not include: couriers, vendors and staff.
+OTHER_SCHEMAS: dict[str, T.StructType] = {
+    "courier": _struct(("id", L), ("name", S), ("phone", S), ("fee_per_kg", I)),
+    "vendor": _struct(("id", L), ("name", S), ("address", S), ("phone", S)),
+    "employee": _struct(("id", L), ("factory_id", L), ("title", S), ("family_name", S),
+                        ("given_name", S), ("birth_date", T.DateType()), ("home_address", S),
+                        ("monthly_salary", I)),
+}
+
+# Values a column takes when an insert omits it ("now" is the insert time).
+DEFAULTS = {
+    "inventory": {"required": 0, "incoming": 0, "on_hand": 0},
+    "employee": {"monthly_salary": 0},
+    "purchase": {"status": 1, "amount": 0, "purchased_at": "now"},
+    "sales_order": {"payment": 0, "status": 1, "ordered_at": "now"},
+}
+
 # The ten stored tables whose rules the integrity jobs check.
 STORED_TABLES = ["factory", "material", "product", "bom", "inventory", "company",
                  "sales_order", "order_line", "purchase", "purchase_line"]
