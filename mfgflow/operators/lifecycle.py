@@ -7,42 +7,27 @@ else is 'illegal', so 5 and 6 are final and codes outside 1..6 never pass. Purch
 rules: 1->2 and 1->3 are accepted, the same status is a 'noop', the rest 'illegal'.
 
 Only accepted changes move the status, so a change's verdict depends on every earlier
-change of its order. Instead of collecting each order's changes into one array (an
-unbounded group for a busy order), the replay is a chain of running-window columns over
-one ``(order_id)`` partitioning sorted by ``(ts, seq)``. An order moves forward through
-at most four statuses (1, 2, 3, 4) before it ends in 5 or 6, and at each status the
-accepted change is simply the first later change that is an allowed exit from it. Each
-stage is therefore two running windows ("has status s been entered before this row",
-"how many allowed exits from s came before this row"), all over the same sorted
-partitioning: one shuffle, no Python, and window buffers that spill instead of failing.
+change of its order. An order only moves forward, through at most four statuses (1, 2,
+3, 4) before it ends in 5 or 6, and at each status the accepted change is the first
+later change that is an allowed exit from it. The replay is therefore four passes, one
+per status, each a ``min`` over the candidate changes after the previous accepted one,
+and a final join that gives every change the status before it. There is no per-order
+window and no per-order array: the ``min`` is combined inside each task before its
+shuffle, so an order holding a large share of the feed does not land in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mfgflow.sources.tables import durable
+
 # Allowed order exits from each status, and purchase exits.
 ORDER_EXITS = {1: (2, 6), 2: (3,), 3: (4, 6), 4: (5, 6)}
 PURCHASE_EXITS = {1: (2, 3)}
 
 
-def _before(w):
-    return w.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _through(w):
-    return w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _drop_repeats(df: DataFrame, key: str) -> DataFrame:
-    """Drop exact repeats of a change: copies share (ts, seq) and so sit next to each other."""
-    w = Window.partitionBy(key).orderBy("ts", "seq")
-    return (df.withColumn("__prev_seq", F.lag("seq").over(w))
-            .filter(F.col("__prev_seq").isNull() | (F.col("__prev_seq") != F.col("seq")))
-            .drop("__prev_seq"))
-
-
 def order_changes(status_change: DataFrame) -> DataFrame:
     return (status_change.filter(F.col("order_id").isNotNull())
             .select("seq", "order_id", "ts", "new_status",
@@ -54,6 +39,57 @@ def purchase_changes(status_change: DataFrame) -> DataFrame:
             .select("seq", "purchase_id", "ts", "new_status"))
 
 
+def _exit_passes(changes: DataFrame, start: DataFrame, exits: dict, allowed) -> DataFrame:
+    """Accepted changes per entity by passes over the statuses, in lifecycle order.
+
+    ``changes``: one row per change with the entity key ``__k``, ``__pos`` (a struct of
+    (ts, seq)), ``new_status`` and any ``__x_*`` columns to carry. ``start``: one row per
+    entity with ``__k`` and its starting ``__status``. ``exits`` maps a status to its
+    allowed next statuses, and ``allowed(s)`` is the extra row condition of an exit.
+
+    An entity only moves forward, so the pass for status ``s`` runs once: the entities at
+    ``s`` are those that start there plus those the previous pass moved there, and for
+    each the accepted change is the earliest later change whose new status is an allowed
+    exit. That is a ``min`` per entity, combined inside each task before the shuffle, so
+    an entity with a huge share of the changes costs no more than any other. Returns one
+    row per entity with accepted changes: ``__exits``, an array of at most one struct
+    (__pos, new_status, __x_*) per status, in order.
+    """
+    carried = [c for c in changes.columns if c.startswith("__x_")]
+    pos_type = changes.schema["__pos"].dataType
+    arriving = None
+    found = []
+    for s, targets in sorted(exits.items()):
+        here = start.filter(F.col("__status") == s).select(
+            "__k", F.lit(None).cast(pos_type).alias("__at"))
+        if arriving is not None:
+            here = here.unionByName(arriving.filter(F.col("__e.new_status") == s)
+                                    .select("__k", F.col("__e.__pos").alias("__at")))
+        first = (changes.filter(F.col("new_status").isin(*targets) & allowed(s))
+                 .join(here, "__k", "inner")
+                 .filter(F.col("__at").isNull() | (F.col("__pos") > F.col("__at")))
+                 .groupBy("__k").agg(F.min(F.struct("__pos", "new_status", *carried)).alias("__e")))
+        # One row per entity that moved: saving it keeps later passes from recomputing it.
+        first = durable(first)
+        found.append(first)
+        arriving = first
+    all_exits = found[0]
+    for f in found[1:]:
+        all_exits = all_exits.unionByName(f)
+    # At most one accepted change per status: the per-entity array is bounded.
+    return all_exits.groupBy("__k").agg(F.array_sort(F.collect_list("__e")).alias("__exits"))
+
+
+def _status_before(pos, start_status):
+    """Status before a change: the new status of the last accepted change before it."""
+    earlier = F.filter(F.coalesce(F.col("__exits"), F.array()), lambda e: e["__pos"] < pos)
+    return F.coalesce(F.try_element_at(earlier, F.lit(-1))["new_status"], start_status)
+
+
+def _is_accepted(pos):
+    return F.coalesce(F.exists(F.col("__exits"), lambda e: e["__pos"] == pos), F.lit(False))
+
+
 def validate_order_events(sales_order: DataFrame, status_change: DataFrame) -> DataFrame:
     """Verdict for every change of a known order, replayed in (ts, seq) order.
 
@@ -64,33 +100,27 @@ def validate_order_events(sales_order: DataFrame, status_change: DataFrame) -> D
     orders = sales_order.select(F.col("id").alias("order_id"),
                                 F.col("status").alias("stored_status"),
                                 F.col("factory_id").alias("stored_factory"))
-    df = _drop_repeats(order_changes(status_change).join(orders, "order_id", "inner"), "order_id")
-    w = Window.partitionBy("order_id").orderBy("ts", "seq")
-    n, c0 = F.col("new_status"), F.col("stored_status")
+    changes = (order_changes(status_change).dropDuplicates(["seq"])
+               .join(orders, "order_id", "inner")
+               .withColumns({"__k": F.col("order_id"), "__pos": F.struct("ts", "seq"),
+                             "__x_factory": F.col("event_factory")}))
     has_factory = F.col("event_factory").isNotNull() | F.col("stored_factory").isNotNull()
 
-    # Stage per status s: entered before this row, allowed exit here, first such exit.
-    entered = c0 == 1
-    for s in (1, 2, 3, 4):
-        if s > 1:
-            prev_exit_to_s = F.max((F.col(f"__exit{s - 1}") & (n == s)).cast("int")).over(_before(w))
-            df = df.withColumn(f"__in{s}", (c0 == s) | F.coalesce(prev_exit_to_s == 1, F.lit(False)))
-            entered = F.col(f"__in{s}")
-        allowed = n.isin(*ORDER_EXITS[s])
-        if s == 1:
-            allowed = ((n == 2) & has_factory) | (n == 6)
-        df = df.withColumn(f"__q{s}", entered & allowed)
-        earlier = F.coalesce(F.sum(F.col(f"__q{s}").cast("int")).over(_before(w)), F.lit(0))
-        df = df.withColumn(f"__exit{s}", F.col(f"__q{s}") & (earlier == 0))
-
-    accepted = F.col("__exit1") | F.col("__exit2") | F.col("__exit3") | F.col("__exit4")
-    df = df.withColumn("__accepted", accepted)
-    old = F.coalesce(F.last(F.when(F.col("__accepted"), n), ignorenulls=True).over(_before(w)), c0)
-    df = df.withColumn("old_status", old)
-    sets_factory = F.when(F.col("__accepted") & (F.col("old_status") == 1) & (n == 2),
-                          F.col("event_factory"))
-    factory_after = F.coalesce(F.last(sets_factory, ignorenulls=True).over(_through(w)),
-                               F.col("stored_factory"))
+    def allowed(s):
+        return (F.col("new_status") != 2) | has_factory if s == 1 else F.lit(True)
+
+    start = orders.select(F.col("order_id").alias("__k"), F.col("stored_status").alias("__status"))
+    exits = _exit_passes(changes, start, ORDER_EXITS, allowed)
+    df = changes.join(exits, "__k", "left")
+    pos, n = F.col("__pos"), F.col("new_status")
+    # The factory is set by the accepted move to production (1->2) if it names one.
+    to_production = F.try_element_at(F.filter(F.coalesce(F.col("__exits"), F.array()),
+                                              lambda e: (e["new_status"] == 2) & (e["__pos"] <= pos)),
+                                     F.lit(1))
+    df = df.withColumns({"old_status": _status_before(pos, F.col("stored_status")),
+                         "__accepted": _is_accepted(pos),
+                         "__set": to_production["__x_factory"]})
+    factory_after = F.coalesce(F.col("__set"), F.col("stored_factory"))
     c = F.col("old_status")
     verdict = (F.when(n == c, F.lit("noop"))
                .when((c == 2) & (n == 6), F.lit("cancel_in_production"))
@@ -110,15 +140,15 @@ def validate_purchase_events(purchase: DataFrame, status_change: DataFrame) -> D
     """
     purchases = purchase.select(F.col("id").alias("purchase_id"),
                                 F.col("status").alias("stored_status"))
-    df = _drop_repeats(purchase_changes(status_change).join(purchases, "purchase_id", "inner"),
-                       "purchase_id")
-    w = Window.partitionBy("purchase_id").orderBy("ts", "seq")
-    n, c0 = F.col("new_status"), F.col("stored_status")
-    df = df.withColumn("__q", (c0 == 1) & n.isin(*PURCHASE_EXITS[1]))
-    earlier = F.coalesce(F.sum(F.col("__q").cast("int")).over(_before(w)), F.lit(0))
-    df = df.withColumn("__accepted", F.col("__q") & (earlier == 0))
-    old = F.coalesce(F.last(F.when(F.col("__accepted"), n), ignorenulls=True).over(_before(w)), c0)
-    df = df.withColumn("old_status", old)
+    changes = (purchase_changes(status_change).dropDuplicates(["seq"])
+               .join(purchases, "purchase_id", "inner")
+               .withColumns({"__k": F.col("purchase_id"), "__pos": F.struct("ts", "seq")}))
+    start = purchases.select(F.col("purchase_id").alias("__k"), F.col("stored_status").alias("__status"))
+    exits = _exit_passes(changes, start, PURCHASE_EXITS, lambda s: F.lit(True))
+    df = changes.join(exits, "__k", "left")
+    pos, n = F.col("__pos"), F.col("new_status")
+    df = df.withColumns({"old_status": _status_before(pos, F.col("stored_status")),
+                         "__accepted": _is_accepted(pos)})
     verdict = (F.when(n == F.col("old_status"), F.lit("noop"))
                .when(F.col("__accepted"), F.lit("accepted"))
                .otherwise(F.lit("illegal")))
