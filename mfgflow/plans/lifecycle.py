@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mfgflow.operators import lifecycle
+from mfgflow.operators.relational import status_changes
 from mfgflow.plans.common import Tables
 from mfgflow.sources.tables import run_dir
 
@@ -105,7 +106,6 @@ def purchase_status_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lifecycle_diff(before: DataFrame, after: DataFrame) -> DataFrame:
-    from mfgflow.operators.relational import status_changes
     return status_changes(before, after, "id", "status")
 
 
@@ -122,29 +122,22 @@ WHERE p.status IS DISTINCT FROM l.st
 def status_at_line_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status of each purchase line's purchase at the moment the line was inserted.
 
-    A line is inserted when its purchase is placed (at ``purchased_at``, before any
-    change of that instant). The status then is the one left by the accepted changes
-    made strictly before it, found with an as-of lookup: lines and accepted changes are
-    unioned per purchase and ordered by time, and each line takes the last status seen.
-    The purchase starts in its status as placed, which is 1 (ordering).
+    A line is inserted when its purchase is placed (at ``purchased_at``) and the purchase
+    starts in status 1 (ordering). A purchase accepts at most one change (to received or
+    cancelled), so the status at insert is that change's new status if it was made at or
+    before the insert time, else 1. One join per line to at most one change per purchase:
+    no per-purchase window, so a purchase with very many lines is split like any join.
+    Only lines inserted in status 1 count as incoming stock.
     """
     t = Tables(spark, data_dir)
-    purchases = t["purchase"].select(F.col("id").alias("purchase_id"), "purchased_at", "factory_id")
-    lines = (t["purchase_line"].join(purchases, "purchase_id", "inner")
-             .select("purchase_id", "vendor_id", "material_id", "qty",
-                     F.col("purchased_at").alias("at"), F.lit(1).alias("__line"),
-                     F.lit(None).cast("int").alias("__status"), F.lit(None).cast("long").alias("seq")))
+    purchases = t["purchase"].select(F.col("id").alias("purchase_id"), "purchased_at")
     accepted = (purchase_verdicts(t).filter(F.col("verdict") == "accepted")
-                .select("purchase_id", F.lit(None).cast("long").alias("vendor_id"),
-                        F.lit(None).cast("long").alias("material_id"), F.lit(None).cast("int").alias("qty"),
-                        F.col("ts").alias("at"), F.lit(0).alias("__line"),
-                        F.col("new_status").alias("__status"), "seq"))
-    w = (Window.partitionBy("purchase_id").orderBy("at", "__line", "seq")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    both = lines.unionByName(accepted)
-    status = F.coalesce(F.last("__status", ignorenulls=True).over(w), F.lit(1))
-    return (both.withColumn("status_at_insert", status)
-            .filter(F.col("__line") == 1)
+                .select("purchase_id", F.col("ts").alias("__changed_at"),
+                        F.col("new_status").alias("__changed_to")))
+    lines = t["purchase_line"].join(purchases, "purchase_id", "inner")
+    status = F.when(F.col("__changed_at") <= F.col("purchased_at"), F.col("__changed_to")).otherwise(F.lit(1))
+    return (lines.join(accepted, "purchase_id", "left")
             .select("purchase_id", "vendor_id", "material_id", "qty",
-                    F.col("at").alias("inserted_at"), F.col("status_at_insert").cast("int"),
-                    (F.col("status_at_insert") == 1).alias("counts_as_incoming")))
+                    F.col("purchased_at").alias("inserted_at"),
+                    status.cast("int").alias("status_at_insert"),
+                    (status == 1).alias("counts_as_incoming")))

@@ -279,3 +279,28 @@ def test_cancellation_risk_quality(spark, data_root, tmp_path):
 def test_forecast_beats_zero_on_held_out_weeks(spark, data_root):
     err = models.forecast_error(spark, f"{data_root}/sf0.01").first()
     assert err.mae_forecast < err.mae_zero
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_status_at_line_insert(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    pu = brute.load(d, "purchase")
+    placed = {int(r.id): r.purchased_at for r in pu.itertuples()}
+    changes = defaultdict(list)
+    for seq, pid, ts, c, n, v in brute.purchase_verdicts(d):
+        if v == "accepted":
+            changes[pid].append((ts, n))
+    lines = brute.load(d, "purchase_line")
+    want = []
+    for r in lines.itertuples():
+        pid = int(r.purchase_id)
+        if pid not in placed:
+            continue
+        status = 1
+        for ts, n in sorted(changes.get(pid, [])):
+            if ts <= placed[pid]:
+                status = n
+        want.append((pid, int(r.material_id), int(r.qty), status))
+    got = [(r.purchase_id, r.material_id, r.qty, r.status_at_insert)
+           for r in lifecycle.status_at_line_insert(spark, d).collect()]
+    assert sorted(got) == sorted(want)
