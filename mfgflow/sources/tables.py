@@ -50,17 +50,17 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def durable(df: DataFrame) -> DataFrame:
-    """Checkpoint a DataFrame into the shared checkpoint folder and cut its lineage.
+    """Save a DataFrame as a Parquet table in the shared folder and read it back.
 
-    Used where one expensive intermediate feeds several outputs: they read the saved copy
-    instead of recomputing it, and a lost executor costs a re-read, not a re-run.
+    Used where one expensive intermediate feeds several outputs or later passes: they
+    read the saved copy instead of recomputing it, lineage stops there, and a lost
+    executor costs a re-read, not a re-run. (Writing a table computes the input once;
+    an eager reliable ``checkpoint()`` computes it once to count and again to save.)
     """
     spark = df.sparkSession
-    folder = shared_dir(spark)
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(os.path.join(folder, "checkpoints"))
-    return df.checkpoint(eager=True)
+    path = os.path.join(shared_dir(spark), "checkpoints", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

@@ -47,3 +47,26 @@ def test_ledger_ends_at_position(spark, data_root, folder):
     closing = brute.stock_position(d)
     for r in last.collect():
         assert closing[(r.material_id, r.factory_id)] == (r.required, r.incoming, r.on_hand)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_pass_replay_matches_replay(spark, data_root, folder):
+    """Every entity treated as busy: the pass replay alone must give the same verdicts."""
+    from mfgflow.operators import lifecycle as ops
+    from mfgflow.sources.tables import read_table
+    d = f"{data_root}/{folder}"
+    feed = read_table(spark, d, "status_change")
+    orders = _rows(ops.validate_order_events(read_table(spark, d, "sales_order"), feed, hot_threshold=0))
+    assert orders == sorted(brute.order_verdicts(d))
+    purchases = _rows(ops.validate_purchase_events(read_table(spark, d, "purchase"), feed, hot_threshold=0))
+    assert purchases == sorted(brute.purchase_verdicts(d))
+
+
+def test_busy_and_quiet_orders_together(spark, data_root):
+    """A threshold between the busiest and the others sends some orders each way."""
+    from mfgflow.operators import lifecycle as ops
+    from mfgflow.sources.tables import read_table
+    d = f"{data_root}/sf0.001"
+    feed = read_table(spark, d, "status_change")
+    got = _rows(ops.validate_order_events(read_table(spark, d, "sales_order"), feed, hot_threshold=2))
+    assert got == sorted(brute.order_verdicts(d))
