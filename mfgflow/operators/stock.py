@@ -29,37 +29,42 @@ def _movements(df: DataFrame, kind: int, required, incoming, on_hand) -> DataFra
                      on_hand.cast("long").alias("d_on_hand"))
 
 
-def _order_step_needs(order_verdicts: DataFrame, order_line: DataFrame, bom: DataFrame,
-                      old: int, new: int) -> DataFrame:
-    """Material needs of the orders whose accepted change goes from ``old`` to ``new``.
-
-    Order lines are first reduced to the orders taking that step, so only those orders
-    are exploded; the lines are shuffled once by order id, which the grouping and the
-    join back to the changes both reuse.
+def order_movements(order_verdicts: DataFrame, order_line: DataFrame, bom: DataFrame) -> DataFrame:
+    """Reserve (1->2) and consume (2->3) movements of the accepted order changes.
+
+    Both steps need the same material requirements, so they are computed once: order
+    lines are reduced to the orders taking either step (shuffled once by order id, which
+    the grouping and the join back to the steps reuse), exploded through the recipes and
+    summed per (order, material). A reservation raises ``required`` at the order's
+    factory; finishing production lowers ``required`` and ``on_hand`` by the same amount.
     """
+    o, n = F.col("old_status"), F.col("new_status")
     steps = (order_verdicts
-             .filter((F.col("verdict") == "accepted") & (F.col("old_status") == old)
-                     & (F.col("new_status") == new))
-             .select("order_id", "factory_id", "ts"))
-    lines = order_line.join(steps.select("order_id"), "order_id", "left_semi")
+             .filter((F.col("verdict") == "accepted") & (((o == 1) & (n == 2)) | ((o == 2) & (n == 3))))
+             .select("order_id", "factory_id", "ts", (o == 1).alias("__reserve")))
+    lines = order_line.join(steps.select("order_id").distinct(), "order_id", "left_semi")
     needs = material_requirements(lines, bom)
+    q = F.col("quantity")
+    reserve = F.col("__reserve")
     return (steps.join(needs, "order_id", "inner")
-            .select("material_id", "factory_id", "ts", F.col("order_id").alias("source_id"),
-                    "quantity"))
+            .select("material_id", "factory_id", "ts",
+                    F.when(reserve, KIND_RESERVE).otherwise(KIND_CONSUME).cast("int").alias("kind"),
+                    F.col("order_id").cast("long").alias("source_id"),
+                    F.when(reserve, q).otherwise(-q).cast("long").alias("d_required"),
+                    F.lit(0).cast("long").alias("d_incoming"),
+                    F.when(reserve, F.lit(0)).otherwise(-q).cast("long").alias("d_on_hand")))
 
 
 def reserve_movements(order_verdicts: DataFrame, order_line: DataFrame, bom: DataFrame) -> DataFrame:
     """Order 1->2: raise ``required`` at the order's factory by its material needs."""
-    needs = _order_step_needs(order_verdicts, order_line, bom, 1, 2)
-    q = F.col("quantity")
-    return _movements(needs, KIND_RESERVE, q, F.lit(0), F.lit(0))
+    return order_movements(order_verdicts.filter((F.col("old_status") == 1) & (F.col("new_status") == 2)),
+                           order_line, bom)
 
 
 def consume_movements(order_verdicts: DataFrame, order_line: DataFrame, bom: DataFrame) -> DataFrame:
     """Order 2->3: release the reservation and take the materials out of stock."""
-    needs = _order_step_needs(order_verdicts, order_line, bom, 2, 3)
-    q = F.col("quantity")
-    return _movements(needs, KIND_CONSUME, -q, F.lit(0), -q)
+    return order_movements(order_verdicts.filter((F.col("old_status") == 2) & (F.col("new_status") == 3)),
+                           order_line, bom)
 
 
 def line_posting_movements(purchase_line: DataFrame, purchase: DataFrame) -> DataFrame:

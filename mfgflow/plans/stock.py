@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,15 +30,9 @@ def receipt_movements(t: Tables) -> DataFrame:
 
 
 def all_movements(t: Tables) -> DataFrame:
-    """Movements of accepted order and purchase changes (stored lines are already opening).
-
-    The order verdicts are computed once and feed both order steps.
-    """
-    verdicts = order_verdicts(t)
-    parts = [stock.reserve_movements(verdicts, t["order_line"], t["bom"]),
-             stock.consume_movements(verdicts, t["order_line"], t["bom"]),
-             receipt_movements(t)]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    """Movements of accepted order and purchase changes (stored lines are already opening)."""
+    orders = stock.order_movements(order_verdicts(t), t["order_line"], t["bom"])
+    return orders.unionByName(receipt_movements(t))
 
 
 def reserve_materials(spark: SparkSession, data_dir: str) -> DataFrame:

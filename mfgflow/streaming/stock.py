@@ -36,8 +36,7 @@ def contributions(t: Tables, events: DataFrame) -> DataFrame:
     """Movements of the given orders' and purchases' full histories, summed per pair."""
     order_v = lifecycle.validate_order_events(t["sales_order"], events)
     purchase_v = lifecycle.validate_purchase_events(t["purchase"], events)
-    moves = (stock.reserve_movements(order_v, t["order_line"], t["bom"])
-             .unionByName(stock.consume_movements(order_v, t["order_line"], t["bom"]))
+    moves = (stock.order_movements(order_v, t["order_line"], t["bom"])
              .withColumn("kind", F.lit("order"))
              .unionByName(stock.receipt_movements(purchase_v, t["purchase"], t["purchase_line"])
                           .withColumn("kind", F.lit("purchase"))))
