@@ -8,7 +8,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from mfgflow.plans import intake, lifecycle, stock
+from mfgflow.plans import intake, stock
 from mfgflow.sources.tables import read_table
 from mfgflow.streaming import demand as s_demand
 from mfgflow.streaming import intake as s_intake
