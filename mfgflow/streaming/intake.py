@@ -3,9 +3,11 @@
 Calls are read in file (arrival) order. A request id seen before is dropped by the
 stream's de-duplication state, which lives in the checkpoint. Each micro-batch places
 its calls with the batch intake rules and numbers accepted orders after the largest id
-already written by earlier batches (or stored in sales_order), so the ids match a single
-batch run over the whole log whatever the batch boundaries. A retried batch rewrites its
-own folders and, reading only earlier batches, assigns the same ids again.
+already assigned by earlier batches (or stored in sales_order), so the ids match a
+single batch run over the whole log whatever the batch boundaries. Each batch records
+its largest id in a one-row progress table, so the next batch reads those rows instead
+of every earlier result. A retried batch rewrites its own folders and, reading only
+earlier batches, assigns the same ids again.
 """
 
 from __future__ import annotations
@@ -16,9 +18,10 @@ from pyspark.sql import functions as F
 from mfgflow.operators import intake
 from mfgflow.operators.ids import max_id
 from mfgflow.plans.common import Tables
-from mfgflow.streaming.common import (job_folders, read_batches, run_until_drained, table_stream,
-                                      write_batch)
+from mfgflow.streaming.common import (batch_path, job_folders, read_batches, run_until_drained,
+                                      table_stream, write_batch)
 
+PROGRESS_SCHEMA = "last_order_id long"
 RESULT_SCHEMA = ("request_id long, order_id long, customer_id long, payment long, n_lines int, "
                  "reason string")
 
@@ -38,12 +41,17 @@ def stream_order_intake(spark: SparkSession, data_dir: str, out_dir: str | None
     stored_max = max_id(t["sales_order"])
 
     def place_batch(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, output, "result", RESULT_SCHEMA, before=batch_id)
-        prior = earlier.agg(F.max("order_id")).first()[0]
+        # One row per earlier batch: the largest order id it assigned.
+        earlier = read_batches(spark, output, "progress", PROGRESS_SCHEMA, before=batch_id)
+        prior = earlier.agg(F.max("last_order_id")).first()[0]
         start = max(stored_max, prior or 0)
         parts = intake.place_orders(batch, t["company"], products, start)
         for name in ("result", "sales_order", "order_line", "rejects"):
             write_batch(parts[name], output, name, batch_id)
+        written = spark.read.schema(RESULT_SCHEMA).parquet(batch_path(output, "result", batch_id))
+        last = written.agg(F.max("order_id")).first()[0]
+        write_batch(spark.createDataFrame([(last if last is not None else start,)], PROGRESS_SCHEMA),
+                    output, "progress", batch_id)
 
     run_until_drained(order_calls_stream(spark, data_dir, max_files_per_trigger).writeStream
                       .foreachBatch(place_batch).option("checkpointLocation", checkpoint))
