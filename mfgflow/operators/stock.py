@@ -158,16 +158,25 @@ def as_written_receipts(purchase: DataFrame, status_change: DataFrame,
 
     Each purchase's changes are replayed from its stored status without validation; a
     change to 2 from a different status adds the purchase's totals again, each time.
+
+    A change's predecessor is found without ordering a whole purchase in one task: within
+    each (purchase, day) a running window gives the previous change, and the first
+    change of a day takes the last change of the purchase's previous day with changes,
+    from a summary of one row per (purchase, day).
     """
     changes = (status_change.filter(F.col("purchase_id").isNotNull())
-               .select("seq", "purchase_id", "ts", "new_status"))
+               .select("seq", "purchase_id", "ts", "new_status").dropDuplicates(["seq"]))
     p = purchase.select(F.col("id").alias("purchase_id"), F.col("status").alias("stored_status"))
-    w = Window.partitionBy("purchase_id").orderBy("ts", "seq")
-    df = changes.join(p, "purchase_id", "inner")
-    df = (df.withColumn("__prev_seq", F.lag("seq").over(w))
-          .filter(F.col("__prev_seq").isNull() | (F.col("__prev_seq") != F.col("seq"))))
-    prev = F.coalesce(F.lag("new_status").over(w), F.col("stored_status"))
-    receipts = (df.withColumn("__prev", prev)
+    df = changes.join(p, "purchase_id", "inner").withColumn("__day", F.to_date("ts"))
+    days = (df.groupBy("purchase_id", "__day")
+            .agg(F.max_by("new_status", F.struct("ts", "seq")).alias("__last_of_day")))
+    by_day = Window.partitionBy("purchase_id").orderBy("__day")
+    days = days.select("purchase_id", "__day",
+                       F.lag("__last_of_day").over(by_day).alias("__before_day"))
+    within = Window.partitionBy("purchase_id", "__day").orderBy("ts", "seq")
+    prev = F.coalesce(F.lag("new_status").over(within), F.col("__before_day"), F.col("stored_status"))
+    receipts = (df.join(days, ["purchase_id", "__day"], "inner")
+                .withColumn("__prev", prev)
                 .filter((F.col("new_status") == 2) & ~F.col("__prev").eqNullSafe(F.lit(2)))
                 .groupBy("purchase_id").agg(F.count(F.lit(1)).alias("times")))
     totals = purchase_totals(purchase_line)

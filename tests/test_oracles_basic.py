@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from mfgflow.plans import demand, exports, feed, pricing, purchasing
+from mfgflow.plans import demand, exports, feed, lifecycle, pricing, purchasing, reports, stock
 from tests.oracle import assert_same_rows, duckdb_result
 
 CASES = [
@@ -23,6 +23,10 @@ CASES = [
     (feed.duplicate_requests, feed.DUPLICATE_REQUESTS_SQL),
     (feed.late_status_events, feed.LATE_STATUS_EVENTS_SQL),
     (feed.clean_status_feed, feed.CLEAN_STATUS_FEED_SQL),
+    (lifecycle.purchase_status_diff, lifecycle.PURCHASE_STATUS_DIFF_SQL),
+    (reports.top_products_monthly, reports.TOP_PRODUCTS_MONTHLY_SQL),
+    (stock.post_purchase_lines, stock.POST_PURCHASE_LINES_SQL),
+    (stock.stock_position_as_written, stock.STOCK_POSITION_AS_WRITTEN_SQL),
 ]
 
 
