@@ -12,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mfgflow.functions.calendar import utc_week_start
 from mfgflow.plans.common import Tables
 from mfgflow.plans.lifecycle import order_states
 from mfgflow.plans.stock import reserve_movements
@@ -98,7 +99,7 @@ def material_demand_forecast(spark: SparkSession, data_dir: str, horizon_weeks:
     (UTC). Each material's window is ``history_weeks`` rows, so the median is exact.
     """
     moves = reserve_movements(Tables(spark, data_dir))
-    weekly = (moves.groupBy("material_id", F.date_trunc("week", "ts").cast("date").alias("week_start"))
+    weekly = (moves.groupBy("material_id", utc_week_start("ts").alias("week_start"))
               .agg(F.sum("d_required").cast("double").alias("quantity")))
     if as_of_week is None:
         last = weekly.agg(F.max("week_start")).first()[0]
@@ -124,7 +125,7 @@ def forecast_error(spark: SparkSession, data_dir: str, horizon_weeks: int = 4) -
     """Back-test: forecast from the history before the last ``horizon_weeks`` weeks and
     compare with what was then reserved, against a zero forecast."""
     moves = reserve_movements(Tables(spark, data_dir))
-    weekly = (moves.groupBy("material_id", F.date_trunc("week", "ts").cast("date").alias("week_start"))
+    weekly = (moves.groupBy("material_id", utc_week_start("ts").alias("week_start"))
               .agg(F.sum("d_required").cast("double").alias("actual")))
     last = weekly.agg(F.max("week_start")).first()[0]
     cut = last - dt.timedelta(days=7 * horizon_weeks)

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mfgflow.functions.calendar import utc_date, utc_month_start, utc_week_start
 from mfgflow.plans.common import Tables
 from mfgflow.plans.lifecycle import order_states, order_verdicts
 
@@ -37,7 +38,7 @@ def factory_daily_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     v = order_verdicts(Tables(spark, data_dir))
     o, n = F.col("old_status"), F.col("new_status")
     steps = v.filter((F.col("verdict") == "accepted") & (n == o + 1) & o.between(1, 4))
-    return (steps.groupBy("factory_id", F.to_date("ts").alias("day"))
+    return (steps.groupBy("factory_id", utc_date("ts").alias("day"))
             .agg(*[F.sum((o == k).cast("long")).alias(name)
                    for k, name in ((1, "started"), (2, "manufactured"), (3, "shipped"),
                                    (4, "delivered"))]))
@@ -67,7 +68,7 @@ def top_products_monthly(spark: SparkSession, data_dir: str, top: int = 10) -> D
     """
     t = Tables(spark, data_dir)
     orders = t["sales_order"].select(F.col("id").alias("order_id"),
-                                     F.trunc("ordered_at", "month").alias("month"))
+                                     utc_month_start("ordered_at").alias("month"))
     per = (t["order_line"].join(orders, "order_id", "inner")
            .groupBy("month", "product_id").agg(F.sum(F.col("qty").cast("long")).alias("quantity")))
     w = Window.partitionBy("month").orderBy(F.col("quantity").desc(), F.col("product_id").asc())
@@ -89,7 +90,7 @@ SELECT month, CAST(rank AS INTEGER) AS rank, product_id, quantity FROM r WHERE r
 def monthly_status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each month of ordering, how many orders now sit in each status."""
     states = order_states(Tables(spark, data_dir))
-    return (states.groupBy(F.trunc("ordered_at", "month").alias("month"), "status")
+    return (states.groupBy(utc_month_start("ordered_at").alias("month"), "status")
             .agg(F.count(F.lit(1)).alias("n_orders")))
 
 
@@ -109,6 +110,6 @@ def stuck_orders(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAUL
 def courier_weekly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders handed to each courier per week (Monday start), and how many were delivered."""
     states = order_states(Tables(spark, data_dir)).filter(F.col("shipped_at").isNotNull())
-    return (states.groupBy("courier_id", F.date_trunc("week", "shipped_at").cast("date").alias("week_start"))
+    return (states.groupBy("courier_id", utc_week_start("shipped_at").alias("week_start"))
             .agg(F.count(F.lit(1)).alias("n_orders"),
                  F.sum(F.col("delivered_at").isNotNull().cast("long")).alias("n_delivered")))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mfgflow.operators import stock
 from mfgflow.operators.relational import material_requirements
+from mfgflow.functions.calendar import utc_week_start
 from mfgflow.plans.common import Tables
 from mfgflow.plans.lifecycle import order_verdicts, purchase_verdicts
 from mfgflow.sources.tables import run_dir
@@ -142,7 +143,7 @@ def stock_days_of_cover(spark: SparkSession, data_dir: str,
 def weekly_material_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly (Monday start) quantity of each material reserved by orders entering production."""
     moves = reserve_movements(Tables(spark, data_dir))
-    return (moves.groupBy("material_id", F.date_trunc("week", "ts").cast("date").alias("week_start"))
+    return (moves.groupBy("material_id", utc_week_start("ts").alias("week_start"))
             .agg(F.sum("d_required").cast("long").alias("quantity"),
                  F.countDistinct("source_id").cast("long").alias("n_orders")))
 
