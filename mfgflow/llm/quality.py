@@ -70,6 +70,20 @@ def fit(trusted: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
     return model._replace(weights=weights[:-1], intercept=float(weights[-1]))
 
 
+def class_prior(trusted: np.ndarray, unlabelled: np.ndarray, guess: float) -> float:
+    """Share of good documents among unlabelled text.
+
+    A model fitted with the guess ranks the texts. Where it ranks nearly all trusted
+    documents but hardly any bad ones, the share of unlabelled texts that get there over
+    the share of trusted ones is the prior.
+    """
+    model = fit(trusted, unlabelled, guess)
+    trusted_scores = model.scores(trusted)
+    least = np.quantile(trusted_scores, 0.03)
+    share = (model.scores(unlabelled) >= least).mean() / (trusted_scores >= least).mean()
+    return float(np.clip(share, 0.01, 0.99))
+
+
 def held_out(doc_id: Column | str) -> Column:
     """Documents whose labels are kept for judging: one in three by their id's checksum."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
@@ -90,8 +104,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 8000
     """Fit the classifier on documents (doc_id, text) and labels (doc_id, quality 0 or 1).
 
     Held-out documents are not used. At most ``max_rows`` trusted and ``max_rows``
-    unlabelled documents are, those with the smallest hashes of their ids; the class
-    prior comes from all labels. Returns None if no trusted document has a row.
+    unlabelled documents are, those with the smallest hashes of their ids; the first guess
+    of the class prior is the share of good ones among all labels. Returns None if no trusted document has a row.
     """
     usable = labels.where(~held_out("doc_id") & F.col("quality").isNotNull()).select("doc_id", "quality")
     prior = usable.agg(F.avg(F.col("quality").cast("double"))).first()[0]
@@ -105,7 +119,9 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 8000
         return None
     trusted = sample(usable.where("quality = 1").select("doc_id"))
     unlabelled = sample(texts.where(~held_out("doc_id")).select("doc_id"))
-    return fit(trusted, unlabelled, min(prior, 0.99)) if len(trusted) and len(unlabelled) else None
+    if not len(trusted) or not len(unlabelled):
+        return None
+    return fit(trusted, unlabelled, class_prior(trusted, unlabelled, min(prior, 0.99)))
 
 
 def score_quality(docs: DataFrame, model: Model | None, text_col: str = "text") -> DataFrame:
