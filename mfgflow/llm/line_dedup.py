@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mfgflow.llm.arrays import deal_lists, flat_lists
 from mfgflow.llm.storage import corpus, group_count, group_of, save
 
 
@@ -58,13 +59,6 @@ def _line_keys(text: bytes | None) -> list[int]:
             for line in (text or b"").split(b"\n")]
 
 
-def _lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a list column, and for each the number of its row."""
-    column = column.combine_chunks()
-    sizes = np.diff(column.offsets.to_numpy())
-    return column.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(sizes)), sizes)
-
-
 def _batches_to_keys(batches):
     for batch in batches:
         keys = [np.unique(np.array(_line_keys(text.as_py()), np.uint64)).view(np.int64)
@@ -76,26 +70,22 @@ def _batches_to_keys(batches):
 
 def _count_in_group(shards: int):
     def count(group: pa.Table) -> pa.Table:
-        lines, row = _lists(group["lines"])
+        lines, row = flat_lists(group["lines"])
         # A document that was loaded twice counts once.
         doc = group["doc"].combine_chunks().fill_null(0).to_numpy()[row]
         pairs = np.unique(np.column_stack([lines, doc])[lines != 0], axis=0)
         lines, docs = np.unique(pairs[:, 0], return_counts=True)
         shard = (lines.view(np.uint64) % np.uint64(shards)).astype(np.int32)
-        order = np.argsort(shard, kind="stable")
-        names, starts = np.unique(shard[order], return_index=True)
-        return pa.table({
-            "shard": pa.array(names, pa.int32()),
-            "grp": pa.array(np.full(len(names), group["grp"][0].as_py()), pa.int32()),
-            "lines": pa.array(np.split(lines[order], starts[1:]) if len(names) else [], pa.list_(pa.int64())),
-            "docs": pa.array(np.split(docs[order], starts[1:]) if len(names) else [], pa.list_(pa.int64()))})
+        dealt = deal_lists("shard", shard, lines=lines, docs=docs)
+        group_column = pa.array(np.full(len(dealt), group["grp"][0].as_py()), pa.int32())
+        return dealt.add_column(1, "grp", group_column)
     return count
 
 
 def _answer_groups(min_docs: int):
     def answer(shard: pa.Table) -> pa.Table:
-        lines, row = _lists(shard["lines"])
-        lines, docs = lines.view(np.uint64), _lists(shard["docs"])[0]
+        lines, row = flat_lists(shard["lines"])
+        lines, docs = lines.view(np.uint64), flat_lists(shard["docs"])[0]
         distinct = np.unique(lines)
         index = PerfectHash(distinct)
         prints = np.zeros(len(distinct), np.uint8)
@@ -110,7 +100,7 @@ def _answer_groups(min_docs: int):
 
 
 def _drop_lines(docs: pa.Table, answers: pa.Table) -> pa.Table:
-    common = set(_lists(answers["lines"])[0].view(np.uint64).tolist())
+    common = set(flat_lists(answers["lines"])[0].view(np.uint64).tolist())
     texts, n_lines, n_dropped = [], [], []
     for text in docs["text"]:
         text = text.as_py() or b""
