@@ -114,7 +114,7 @@ class PageParser(HTMLParser):
 def parse_page(html: str | None) -> tuple[Element, list[Element]]:
     """The root of a page's tree, and all elements that can hold text."""
     parser = PageParser()
-    parser.feed(html or "")
+    parser.feed(re.sub(r"<[/!?a-zA-Z][^<>]*\Z", "", html or ""))  # a page may break off within a tag
     parser.close()
     parser._close_to(0)
     return parser.root, parser.closed
