@@ -18,8 +18,12 @@ INTEGER_TEXT = r"^-?[0-9]+$"
 
 
 def parse_object(text: Column) -> Column:
-    """map<string,string> of a JSON object's members; NULL when the text is not an object."""
-    return F.from_json(text, "map<string,string>")
+    """map<string,string> of a JSON object's members; NULL when the text is not an object.
+
+    Text behind the object makes it none: within brackets, it would be one element.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(alone, F.from_json(text, "map<string,string>"))
 
 
 def member(obj: Column, name: str) -> Column:
@@ -49,6 +53,19 @@ def json_kind(text: Column) -> Column:
             .otherwise(F.lit("scalar")))
 
 
+def holds(body: Column, name: Column | str, shape: Column | str) -> Column:
+    """Whether a payload member of a body is an object or an array, as ``shape`` says.
+
+    Only a typed parse tells an object from a string that holds an object's text.
+    """
+    name, shape = (F.lit(x) if isinstance(x, str) else x for x in (name, shape))
+    typed = F.from_json(body, "products map<string,string>, materials map<string,string>, factories array<string>")
+    found = F.lit(False)
+    for member_name, kind in sorted(set(PAYLOADS.values())):
+        found = F.when((name == member_name) & (shape == kind), typed[member_name].isNotNull()).otherwise(found)
+    return found
+
+
 def object_keys(text: Column) -> Column:
     """All keys of a JSON object in order, repeats included."""
     return F.json_object_keys(text)
@@ -85,8 +102,7 @@ def add_screen(df: DataFrame, payload_name: Column | str, payload_shape: Column
         df = df.withColumn("__obj", parse_object(F.col(body)))
     df = df.withColumn("__payload", F.try_element_at(F.col("__obj"), name))
     df = df.withColumn("__kind", json_kind(F.col("__payload")))
-    df = df.withColumn("__want", F.when((shape == "object") & (F.col("__kind") == "object"), F.lit("object"))
-                       .when((shape == "array") & (F.col("__kind") == "array"), F.lit("array")))
+    df = df.withColumn("__want", F.when(F.col("__kind").isin("object", "array") & holds(F.col(body), name, shape), shape))
     text = F.col("__payload")
     df = df.withColumns({
         "__keys": F.when(F.col("__want") == "object", object_keys(text)),

@@ -76,34 +76,6 @@ def semi_join(df: DataFrame, other: DataFrame, on: str | list) -> DataFrame:
     return df.join(other, on, "left_semi")
 
 
-def anti_join(df: DataFrame, other: DataFrame, on: str | list) -> DataFrame:
-    """Rows of ``df`` with no match in ``other`` (NOT EXISTS). A NULL key never matches."""
-    return df.join(other, on, "left_anti")
-
-
-def update_where(df: DataFrame, predicate, assignments: dict) -> DataFrame:
-    """Set columns on the rows matching ``predicate`` and keep every other row as it is."""
-    return df.withColumns({c: F.when(predicate, v).otherwise(F.col(c))
-                           for c, v in assignments.items()})
-
-
-def update_join(target: DataFrame, deltas: DataFrame, on: list[str], cols: list[str]) -> DataFrame:
-    """Add grouped deltas to columns of matching target rows.
-
-    ``deltas`` is summed per key first, so each target row meets at most one delta row;
-    unmatched target rows keep their values and no row is inserted.
-    """
-    summed = deltas.groupBy(*on).agg(*[F.sum(c).alias(f"__d_{c}") for c in cols])
-    joined = target.join(summed, on, "left")
-    return joined.select(*[(F.col(c) + F.coalesce(F.col(f"__d_{c}"), F.lit(0))).alias(c)
-                           if c in cols else F.col(c) for c in target.columns])
-
-
-def filter_by_key(df: DataFrame, key: str, value, cols: list[str] | None = None) -> DataFrame:
-    out = df.filter(F.col(key) == F.lit(value))
-    return out.select(*cols) if cols else out
-
-
 def status_changes(before: DataFrame, after: DataFrame, key: str = "id",
                    status: str = "status") -> DataFrame:
     """Pairs of rows from two snapshots whose status differs (both sides present)."""

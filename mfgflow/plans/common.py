@@ -1,18 +1,18 @@
-"""Helpers shared by the jobs: loading a data folder's tables and writing results."""
+"""Helpers shared by the jobs: loading a data folder's tables."""
 
 from __future__ import annotations
 
-import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mfgflow.sources.tables import read_table, run_dir
+from mfgflow.sources.tables import read_table
 
 
 class Tables:
     """Lazy access to the tables of one data folder, each read under its declared schema."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str | Mapping[str, list[str]]):
         self.spark = spark
         self.data_dir = data_dir
         self._cache: dict[str, DataFrame] = {}
@@ -24,15 +24,3 @@ class Tables:
 
     def many(self, *names: str) -> dict[str, DataFrame]:
         return {n: self[n] for n in names}
-
-
-def write_outputs(spark: SparkSession, job: str, outputs: dict[str, DataFrame],
-                  out_dir: str | None = None) -> dict[str, DataFrame]:
-    """Write each output as a table of one run folder and return them read back."""
-    folder = out_dir or run_dir(spark, job)
-    written = {}
-    for name, df in outputs.items():
-        path = os.path.join(folder, name)
-        df.write.mode("errorifexists").parquet(path)
-        written[name] = spark.read.schema(df.schema).parquet(path)
-    return written

@@ -1,8 +1,6 @@
-"""Declared schemas, table readers and writers, and the shared work folder."""
+"""Where tables are declared, read and saved."""
 
 from mfgflow.sources.schema import SCHEMAS
-from mfgflow.sources.tables import (materialize, read_table, read_tables, run_dir, shared_dir,
-                                    table_path, write_table)
+from mfgflow.sources.tables import read_table, run_dir, shared_dir, table_path
 
-__all__ = ["SCHEMAS", "materialize", "read_table", "read_tables", "run_dir", "shared_dir",
-           "table_path", "write_table"]
+__all__ = ["SCHEMAS", "read_table", "run_dir", "shared_dir", "table_path"]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,13 +23,14 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table under its declared schema (never inferred)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str | Mapping[str, list[str]], name: str) -> DataFrame:
+    """Read a table under its declared schema (never inferred).
 
-
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in names}
+    Instead of one data folder, ``data_dir`` may name each table's paths; what several of
+    them hold is one table, so rows can be appended without copying those before.
+    """
+    paths = [table_path(data_dir, name)] if isinstance(data_dir, str) else data_dir[name]
+    return spark.read.schema(SCHEMAS[name]).parquet(*paths)
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -65,17 +67,3 @@ def durable(df: DataFrame) -> DataFrame:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job, inside the shared folder."""
     return os.path.join(shared_dir(spark), "runs", job, uuid.uuid4().hex[:12])
-
-
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
-                partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write a DataFrame and read it back, which cuts its lineage at a durable copy."""
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)

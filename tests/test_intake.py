@@ -38,6 +38,9 @@ def test_screen_edge_bodies(spark):
         ('{"products": {}}', None, 0),
         ('{"customer_id": 1}', None, 0),
         ('{"products": {"\\u0031": 4}}', None, 1),
+        ('{"products": "{\\"1\\": 2}"}', "wrong_shape", None),
+        ('{"products": {"1": 2}} trailing', "malformed", None),
+        ('{"products": {"1": 2}}, {}', "malformed", None),
     ]
     df = spark.createDataFrame([(b,) for b, _, _ in bodies], "body string")
     df = df.withColumn("i", F.monotonically_increasing_id())
@@ -97,3 +100,39 @@ def test_replay_sees_earlier_registrations(spark, tmp_path):
     assert res[40] == (6, None)
     assert res[50] == (8, None)
     assert res[60] == (None, "unknown_proc")
+    tables = {name: spark.read.parquet(str(tmp_path / "out" / name)) for name in (
+        "inventory", "rejects", "material", "product", "order_line")}
+    assert sorted(map(tuple, tables["inventory"].collect())) == [(1, 1, 0, 0, 0), (2, 1, 0, 5, 0)]
+    assert sorted(r.request_id for r in tables["rejects"].collect()) == [10, 60]
+    assert tables["material"].columns == ["id", "category", "origin", "name"]
+    assert [tuple(r) for r in tables["order_line"].collect()] == [(6, 2, 3)]
+
+
+def test_one_bad_call_rejects_only_itself(spark, data_root):
+    # Calls made up for the test: quantities that overflow 64 bits once they are priced or summed.
+    from mfgflow.operators import intake as ops
+    from mfgflow.sources.tables import read_table
+    folder = f"{data_root}/sf0.001"
+    body = '{"customer_id":2,"courier_id":1,"address":"a","postal_code":"1","products":{%s}}'
+    calls = [(1, body % '"1":5000000000000000000'), (2, body % '"1":5000000000000000000,"2":5000000000000000000'),
+             (3, body % '"1":2'), (4, body % '"1":1'.replace("1", "2") + " x"), (5, body % "")]
+    log = spark.createDataFrame([(i, None, "order_product", b) for i, b in calls],
+                                "request_id long, ts timestamp, proc string, body string")
+    products = ops.catalog(read_table(spark, folder, "product"), ["list_price"])
+    parts = ops.place_orders(log, read_table(spark, folder, "company"), products, 100)
+    found = {r.request_id: (r.order_id, r.reason) for r in parts["result"].collect()}
+    assert found == {1: (None, "qty_too_large"), 2: (None, "qty_too_large"), 3: (101, None), 4: (None, "malformed"), 5: (102, None)}
+
+
+def test_purchases_raise_incoming_once(spark, data_root, tmp_path):
+    folder = f"{data_root}/odd"
+    result = intake.place_purchases(spark, folder, str(tmp_path / "out"))
+    lines = spark.read.parquet(str(tmp_path / "out" / "purchase_line")).join(
+        spark.read.parquet(str(tmp_path / "out" / "purchase")).selectExpr("id purchase_id", "factory_id"), "purchase_id")
+    ordered = {tuple(r[:2]): r[2] for r in lines.groupBy("material_id", "factory_id").agg(F.sum("qty")).collect()}
+    totals = lambda df: {tuple(r[:2]): r[2] for r in df.groupBy("material_id", "factory_id").agg(F.sum("incoming")).collect()}
+    before = spark.read.parquet(f"{folder}/inventory.parquet")
+    after = totals(spark.read.parquet(str(tmp_path / "out" / "inventory")))
+    assert after == {pair: n + ordered.get(pair, 0) for pair, n in totals(before).items()}
+    assert before.groupBy("material_id", "factory_id").count().where("count > 1").count() > 0
+    assert result.where("reason IS NULL").agg(F.sum("total_qty")).first()[0] == sum(ordered.values())
