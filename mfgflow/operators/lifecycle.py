@@ -9,22 +9,15 @@ rules: 1->2 and 1->3 are accepted, the same status is a 'noop', the rest 'illega
 Only accepted changes move the status, so a change's verdict depends on every earlier
 change of its order. An order only moves forward, through at most four statuses (1, 2,
 3, 4) before it ends in 5 or 6, and at each status the accepted change is the first
-later change that is an allowed exit from it. Two exact replays use that:
-
-- running windows over one ``(order_id)`` partitioning sorted by ``(ts, seq)``: one
-  shuffle and no Python, but all changes of an order share a task;
-- four passes, one per status, each a ``min`` over the candidate changes after the
-  previous accepted one, then a join that gives each change the status before it: more
-  shuffles, but the ``min`` is combined inside each task, so an order holding a large
-  share of the feed is spread over many tasks.
-
-Changes are counted per order first (a partial aggregate); orders above a threshold go
-through the passes and all others through the windows.
+later change that is an allowed exit from it. The replay therefore makes one pass per
+status, each a ``min`` over the candidate changes after the previous accepted one, and a
+join that gives each change the status before it. The ``min`` is combined inside each task
+first, so an order with a large share of the feed is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mfgflow.sources.tables import durable
@@ -34,22 +27,6 @@ ORDER_EXITS = {1: (2, 6), 2: (3,), 3: (4, 6), 4: (5, 6)}
 PURCHASE_EXITS = {1: (2, 3)}
 
 
-def _before(w):
-    return w.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _through(w):
-    return w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _drop_repeats(df: DataFrame, key: str) -> DataFrame:
-    """Drop exact repeats of a change: copies share (ts, seq) and so sit next to each other."""
-    w = Window.partitionBy(key).orderBy("ts", "seq")
-    return (df.withColumn("__prev_seq", F.lag("seq").over(w))
-            .filter(F.col("__prev_seq").isNull() | (F.col("__prev_seq") != F.col("seq")))
-            .drop("__prev_seq"))
-
-
 def order_changes(status_change: DataFrame) -> DataFrame:
     return (status_change.filter(F.col("order_id").isNotNull())
             .select("seq", "order_id", "ts", "new_status",
@@ -112,70 +89,6 @@ def _is_accepted(pos):
     return F.coalesce(F.exists(F.col("__exits"), lambda e: e["__pos"] == pos), F.lit(False))
 
 
-def _orders_by_windows(changes: DataFrame) -> DataFrame:
-    """Order replay as running windows over one (order_id) partitioning sorted by (ts, seq).
-
-    Each status s is a stage: "has s been entered before this row" and "how many allowed
-    exits from s came before this row" are running windows, and the first allowed exit
-    after entering is the accepted change. One shuffle, no Python; an order's rows share
-    one task, which suits every order but a huge one.
-    """
-    df = _drop_repeats(changes, "order_id")
-    w = Window.partitionBy("order_id").orderBy("ts", "seq")
-    n, c0 = F.col("new_status"), F.col("stored_status")
-    has_factory = F.col("event_factory").isNotNull() | F.col("stored_factory").isNotNull()
-
-    # Stage per status s: entered before this row, allowed exit here, first such exit.
-    entered = c0 == 1
-    for s in (1, 2, 3, 4):
-        if s > 1:
-            prev_exit_to_s = F.max((F.col(f"__exit{s - 1}") & (n == s)).cast("int")).over(_before(w))
-            df = df.withColumn(f"__in{s}", (c0 == s) | F.coalesce(prev_exit_to_s == 1, F.lit(False)))
-            entered = F.col(f"__in{s}")
-        allowed = n.isin(*ORDER_EXITS[s])
-        if s == 1:
-            allowed = ((n == 2) & has_factory) | (n == 6)
-        df = df.withColumn(f"__q{s}", entered & allowed)
-        earlier = F.coalesce(F.sum(F.col(f"__q{s}").cast("int")).over(_before(w)), F.lit(0))
-        df = df.withColumn(f"__exit{s}", F.col(f"__q{s}") & (earlier == 0))
-
-    accepted = F.col("__exit1") | F.col("__exit2") | F.col("__exit3") | F.col("__exit4")
-    df = df.withColumn("__accepted", accepted)
-    old = F.coalesce(F.last(F.when(F.col("__accepted"), n), ignorenulls=True).over(_before(w)), c0)
-    df = df.withColumn("old_status", old)
-    sets_factory = F.when(F.col("__accepted") & (F.col("old_status") == 1) & (n == 2),
-                          F.col("event_factory"))
-    factory_after = F.coalesce(F.last(sets_factory, ignorenulls=True).over(_through(w)),
-                               F.col("stored_factory"))
-    c = F.col("old_status")
-    verdict = (F.when(n == c, F.lit("noop"))
-               .when((c == 2) & (n == 6), F.lit("cancel_in_production"))
-               .when((c == 1) & (n == 2) & F.col("event_factory").isNull()
-                     & F.col("stored_factory").isNull(), F.lit("no_factory"))
-               .when(F.col("__accepted"), F.lit("accepted"))
-               .otherwise(F.lit("illegal")))
-    return df.select("seq", "order_id", "ts", F.col("old_status").cast("int"),
-                     F.col("new_status").cast("int"), factory_after.alias("factory_id"),
-                     verdict.alias("verdict"))
-
-
-def _purchases_by_windows(changes: DataFrame) -> DataFrame:
-    """Purchase replay as running windows over one (purchase_id) partitioning."""
-    df = _drop_repeats(changes, "purchase_id")
-    w = Window.partitionBy("purchase_id").orderBy("ts", "seq")
-    n, c0 = F.col("new_status"), F.col("stored_status")
-    df = df.withColumn("__q", (c0 == 1) & n.isin(*PURCHASE_EXITS[1]))
-    earlier = F.coalesce(F.sum(F.col("__q").cast("int")).over(_before(w)), F.lit(0))
-    df = df.withColumn("__accepted", F.col("__q") & (earlier == 0))
-    old = F.coalesce(F.last(F.when(F.col("__accepted"), n), ignorenulls=True).over(_before(w)), c0)
-    df = df.withColumn("old_status", old)
-    verdict = (F.when(n == F.col("old_status"), F.lit("noop"))
-               .when(F.col("__accepted"), F.lit("accepted"))
-               .otherwise(F.lit("illegal")))
-    return df.select("seq", "purchase_id", "ts", F.col("old_status").cast("int"),
-                     F.col("new_status").cast("int"), verdict.alias("verdict"))
-
-
 def _orders_by_passes(changes: DataFrame, orders: DataFrame) -> DataFrame:
     """Order replay by four passes of partial minima (see ``_exit_passes``)."""
     changes = (changes.dropDuplicates(["seq"])
@@ -227,59 +140,29 @@ def _purchases_by_passes(changes: DataFrame, purchases: DataFrame) -> DataFrame:
                      F.col("new_status").cast("int"), verdict.alias("verdict"))
 
 
-HOT_CHANGES = 1_000_000
-
-
-def _split_hot(changes: DataFrame, key: str, hot_threshold: int):
-    """(changes of ordinary entities, changes of hot entities or None, hot keys or None).
-
-    Changes are counted per entity with a partial aggregate; an entity with more than
-    ``hot_threshold`` changes is hot. Only the existence of a hot entity reaches the driver.
-    """
-    hot = (changes.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-           .filter(F.col("__n") > hot_threshold).select(key))
-    if hot.isEmpty():
-        return changes, None, None
-    hot = durable(hot)
-    return changes.join(hot, key, "left_anti"), changes.join(hot, key, "left_semi"), hot
-
-
-def validate_order_events(sales_order: DataFrame, status_change: DataFrame,
-                          hot_threshold: int = HOT_CHANGES) -> DataFrame:
+def validate_order_events(sales_order: DataFrame, status_change: DataFrame) -> DataFrame:
     """Verdict for every change of a known order, replayed in (ts, seq) order.
 
     Columns: seq, order_id, ts, old_status, new_status, factory_id (the order's factory
     after the change), verdict. Changes of unknown orders are left out; exact repeats of
-    a change count once. Orders with at most ``hot_threshold`` changes are replayed with
-    running windows; busier orders with the pass replay, which splits them across tasks.
+    a change count once.
     """
     orders = sales_order.select(F.col("id").alias("order_id"),
                                 F.col("status").alias("stored_status"),
                                 F.col("factory_id").alias("stored_factory"))
     changes = order_changes(status_change).join(orders, "order_id", "inner")
-    normal, hot_changes, hot = _split_hot(changes, "order_id", hot_threshold)
-    out = _orders_by_windows(normal)
-    if hot_changes is not None:
-        out = out.unionByName(_orders_by_passes(hot_changes, orders.join(hot, "order_id", "left_semi")))
-    return out
+    return _orders_by_passes(changes, orders)
 
 
-def validate_purchase_events(purchase: DataFrame, status_change: DataFrame,
-                             hot_threshold: int = HOT_CHANGES) -> DataFrame:
+def validate_purchase_events(purchase: DataFrame, status_change: DataFrame) -> DataFrame:
     """Verdict for every change of a known purchase, replayed in (ts, seq) order.
 
-    Columns: seq, purchase_id, ts, old_status, new_status, verdict. Busy purchases are
-    replayed by passes, the others with running windows, as for orders.
+    Columns: seq, purchase_id, ts, old_status, new_status, verdict.
     """
     purchases = purchase.select(F.col("id").alias("purchase_id"),
                                 F.col("status").alias("stored_status"))
     changes = purchase_changes(status_change).join(purchases, "purchase_id", "inner")
-    normal, hot_changes, hot = _split_hot(changes, "purchase_id", hot_threshold)
-    out = _purchases_by_windows(normal)
-    if hot_changes is not None:
-        out = out.unionByName(_purchases_by_passes(hot_changes,
-                                                   purchases.join(hot, "purchase_id", "left_semi")))
-    return out
+    return _purchases_by_passes(changes, purchases)
 
 
 def order_state(sales_order: DataFrame, verdicts: DataFrame) -> DataFrame:

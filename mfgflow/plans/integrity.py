@@ -160,18 +160,16 @@ def load_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = No
         offending = F.lit(None).cast("string")
         for col, limit in reversed(list(limits.items())):
             offending = F.when(F.coalesce(F.char_length(col) > limit, F.lit(False)), F.lit(col)).otherwise(offending)
-        tagged = durable(df.withColumn("__offending", offending))
-        tagged.filter(F.col("__offending").isNull()).drop("__offending") \
-            .write.mode("errorifexists").parquet(os.path.join(folder, "conformed", table))
-        (tagged.filter(F.col("__offending").isNotNull())
-         .select(F.lit(table).alias("table_name"), F.col("__offending").alias("column_name"),
+        kept, quarantined = (os.path.join(folder, part, table) for part in ("conformed", "quarantine"))
+        df.filter(offending.isNull()).write.mode("errorifexists").parquet(kept)
+        (df.filter(offending.isNotNull())
+         .select(F.lit(table).alias("table_name"), offending.alias("column_name"),
                  F.to_json(F.struct(*df.columns)).alias("row"))
-         .write.mode("errorifexists").parquet(os.path.join(folder, "quarantine", table)))
-        counts.append(tagged.groupBy().agg(
-            F.count(F.lit(1)).alias("rows_read"),
-            F.count(F.when(F.col("__offending").isNull(), 1)).alias("rows_kept"),
-            F.count(F.when(F.col("__offending").isNotNull(), 1)).alias("rows_quarantined"))
-            .select(F.lit(table).alias("table_name"), "rows_read", "rows_kept", "rows_quarantined"))
+         .write.mode("errorifexists").parquet(quarantined))
+        counts.append(spark.read.schema(df.schema).parquet(kept).agg(F.count("*").alias("rows_kept")).crossJoin(
+            spark.read.schema("row string").parquet(quarantined).agg(F.count("*").alias("rows_quarantined")))
+            .select(F.lit(table).alias("table_name"), (F.col("rows_kept") + F.col("rows_quarantined")).alias("rows_read"),
+                    "rows_kept", "rows_quarantined"))
     path = os.path.join(folder, "summary")
     reduce(lambda a, b: a.unionByName(b), counts).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mfgflow.operators import lifecycle
 from mfgflow.operators.relational import status_changes
 from mfgflow.plans.common import Tables
-from mfgflow.sources.tables import run_dir
+from mfgflow.sources.tables import durable, run_dir
 
 
 def order_verdicts(t: Tables) -> DataFrame:
@@ -35,40 +35,50 @@ ORDER_STATE_COLUMNS = ["id", "status", "factory_id", "manufactured_at", "shipped
                        "delivered_at", "n_accepted", "n_refused"]
 
 
-def advance_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def _judged(spark: SparkSession, feed: DataFrame, judge, folder: str, name: str,
+            earlier: str | None) -> DataFrame:
+    """Verdicts of the changes that no earlier run has judged; writes them with the earlier ones."""
+    known = spark.read.parquet(earlier) if earlier else None
+    new = durable(judge(feed if known is None else feed.join(known.select("seq"), "seq", "left_anti")))
+    (new if known is None else known.unionByName(new)).write.mode("errorifexists").parquet(os.path.join(folder, name))
+    return new
+
+
+def advance_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   earlier_verdicts: str | None = None) -> DataFrame:
     """Bring stored orders up to date from the feed and merge them into the order table.
 
-    Writes the verdict of every change and the merged order table (other columns
-    unchanged), then returns the per-order state read back from the written table.
+    Writes the verdict of every change (``order_verdicts``), the merged order table with
+    its own columns (``sales_order``) and each order's state with its counts, which it
+    returns. ``earlier_verdicts`` is the verdict table of an earlier run: changes in it
+    keep their verdicts and aren't replayed, so a rerun on the merged orders with the same
+    feed changes no order.
     """
     t = Tables(spark, data_dir)
     folder = out_dir or run_dir(spark, "advance_orders")
-    verdicts_path = os.path.join(folder, "order_verdicts")
-    order_verdicts(t).write.mode("errorifexists").parquet(verdicts_path)
-    verdicts = spark.read.parquet(verdicts_path)
-    state = lifecycle.order_state(t["sales_order"], verdicts)
-    orders_path = os.path.join(folder, "sales_order")
-    state.write.mode("errorifexists").parquet(orders_path)
-    return spark.read.parquet(orders_path).select(*ORDER_STATE_COLUMNS)
+    verdicts = _judged(spark, t["status_change"], lambda feed: lifecycle.validate_order_events(t["sales_order"], feed),
+                       folder, "order_verdicts", earlier_verdicts)
+    state = durable(lifecycle.order_state(t["sales_order"], verdicts))
+    state.select(t["sales_order"].columns).write.mode("errorifexists").parquet(os.path.join(folder, "sales_order"))
+    return state.select(*ORDER_STATE_COLUMNS)
 
 
-def advance_purchases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def advance_purchases(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      earlier_verdicts: str | None = None) -> DataFrame:
     """Bring stored purchases up to date from the feed and merge the new statuses.
 
     Writes every change with its verdict, the accepted changes for stock accounting, and
-    the merged purchase table.
+    the merged purchase table. ``earlier_verdicts`` is as for ``advance_orders``.
     """
     t = Tables(spark, data_dir)
     folder = out_dir or run_dir(spark, "advance_purchases")
-    verdicts_path = os.path.join(folder, "purchase_verdicts")
-    purchase_verdicts(t).write.mode("errorifexists").parquet(verdicts_path)
-    verdicts = spark.read.parquet(verdicts_path)
+    verdicts = _judged(spark, t["status_change"], lambda feed: lifecycle.validate_purchase_events(t["purchase"], feed),
+                       folder, "purchase_verdicts", earlier_verdicts)
     verdicts.filter(F.col("verdict") == "accepted").write.mode("errorifexists").parquet(
         os.path.join(folder, "accepted_purchase_changes"))
-    state = lifecycle.purchase_state(t["purchase"], verdicts)
-    path = os.path.join(folder, "purchase")
-    state.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).select("id", "status", "received_at", "n_accepted", "n_refused")
+    state = durable(lifecycle.purchase_state(t["purchase"], verdicts))
+    state.select(t["purchase"].columns).write.mode("errorifexists").parquet(os.path.join(folder, "purchase"))
+    return state.select("id", "status", "received_at", "n_accepted", "n_refused")
 
 
 def order_states(t: Tables) -> DataFrame:

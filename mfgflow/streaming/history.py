@@ -43,10 +43,14 @@ def append_changes(spark: SparkSession, batch: DataFrame, output: str, batch_id:
 
 
 def touched_history(spark: SparkSession, output: str, batch_id: int, touched: DataFrame) -> DataFrame:
-    """All changes up to this batch of the touched entities, as feed rows."""
+    """All changes up to this batch of the touched entities, as feed rows.
+
+    The touched buckets, ``BUCKETS`` at most, are named in the filter, so the scan opens
+    no other bucket's files.
+    """
+    buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
     return (read_batches(spark, output, "events", EVENT_SCHEMA)
-            .filter(F.col("batch_id") <= batch_id).transform(with_entity)
-            .join(touched.select("bucket").distinct(), "bucket", "left_semi")
+            .filter((F.col("batch_id") <= batch_id) & F.col("bucket").isin(buckets)).transform(with_entity)
             .join(touched, ["kind", "entity_id", "bucket"], "left_semi")
             .drop("kind", "entity_id", "bucket", "batch_id"))
 

@@ -1,16 +1,16 @@
 """Order and purchase statuses kept current from the change feed as a stream.
 
-Rows that arrive more than ``max_delay`` after they were made are dropped. Exact repeats
-are dropped within a watermark on ``ts`` of the same delay: a repeat the watermark has
-already passed is itself too late, because the feed arrives in ``received_at`` order, so
-the de-duplication state stays bounded.
+Rows that arrive more than ``max_delay`` after they were made are dropped, each by its own
+delay and whatever came before it. Exact repeats are left to the replay, which counts a
+change once; the stream itself keeps no state.
 
 Each micro-batch appends its on-time changes to the history table (see ``history``) and
 replays the whole history of every order it touched with the batch replay, in (ts, seq)
 order from the stored status. A change that arrives after later-stamped changes of its
 order therefore re-issues the verdicts it affects. Each batch writes the verdicts of
 the orders it touched; the latest written verdict of a change is its verdict, which
-equals the batch replay over all on-time rows whatever the batch boundaries.
+equals the batch replay over all on-time rows whatever the batch boundaries. The current
+status of each touched order or purchase is written beside the verdicts.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from mfgflow.operators import lifecycle
 from mfgflow.plans.common import Tables
-from mfgflow.streaming.common import (job_folders, read_batches, run_until_drained, table_stream,
+from mfgflow.streaming.common import (batch_path, job_folders, read_batches, run_until_drained, table_stream,
                                       write_batch)
 from mfgflow.streaming.history import append_changes, latest_rows, touched_history
 
@@ -33,12 +33,10 @@ PURCHASE_VERDICTS = ("seq long, purchase_id long, ts timestamp, old_status int,
 
 def on_time_changes(spark: SparkSession, data_dir: str, key: str, max_delay_seconds: int,
                     max_files_per_trigger: int) -> DataFrame:
-    """The feed as a stream: late rows dropped, repeats dropped within the watermark."""
+    """The feed as a stream, without the rows that came too late."""
     feed = table_stream(spark, data_dir, "status_change", max_files_per_trigger)
     delay = F.unix_seconds("received_at") - F.unix_seconds("ts")
-    return (feed.filter(F.col(key).isNotNull() & (delay <= max_delay_seconds))
-            .withWatermark("ts", f"{max_delay_seconds} seconds")
-            .dropDuplicatesWithinWatermark(["seq"]))
+    return feed.filter(F.col(key).isNotNull() & (delay <= max_delay_seconds))
 
 
 def _run(spark: SparkSession, data_dir: str, job: str, key: str, replay, schema: str,
@@ -49,6 +47,10 @@ def _run(spark: SparkSession, data_dir: str, job: str, key: str, replay, schema:
         touched = append_changes(spark, batch, output, batch_id)
         history = touched_history(spark, output, batch_id, touched)
         write_batch(replay(history), output, "verdicts", batch_id)
+        verdicts = spark.read.schema(schema).parquet(batch_path(output, "verdicts", batch_id))
+        reached = F.when(F.col("verdict") == "accepted", F.col("new_status")).otherwise(F.col("old_status"))
+        write_batch(verdicts.groupBy(key).agg(F.max_by(reached, F.struct("ts", "seq")).alias("status")),
+                    output, "current_status", batch_id)
 
     run_until_drained(on_time_changes(spark, data_dir, key, max_delay_seconds, max_files_per_trigger)
                       .writeStream.foreachBatch(post_batch).option("checkpointLocation", checkpoint))

@@ -49,24 +49,29 @@ def test_ledger_ends_at_position(spark, data_root, folder):
         assert closing[(r.material_id, r.factory_id)] == (r.required, r.incoming, r.on_hand)
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_pass_replay_matches_replay(spark, data_root, folder):
-    """Every entity treated as busy: the pass replay alone must give the same verdicts."""
-    from mfgflow.operators import lifecycle as ops
-    from mfgflow.sources.tables import read_table
-    d = f"{data_root}/{folder}"
-    feed = read_table(spark, d, "status_change")
-    orders = _rows(ops.validate_order_events(read_table(spark, d, "sales_order"), feed, hot_threshold=0))
-    assert orders == sorted(brute.order_verdicts(d))
-    purchases = _rows(ops.validate_purchase_events(read_table(spark, d, "purchase"), feed, hot_threshold=0))
-    assert purchases == sorted(brute.purchase_verdicts(d))
-
-
-def test_busy_and_quiet_orders_together(spark, data_root):
-    """A threshold between the busiest and the others sends some orders each way."""
-    from mfgflow.operators import lifecycle as ops
-    from mfgflow.sources.tables import read_table
-    d = f"{data_root}/sf0.001"
-    feed = read_table(spark, d, "status_change")
-    got = _rows(ops.validate_order_events(read_table(spark, d, "sales_order"), feed, hot_threshold=2))
-    assert got == sorted(brute.order_verdicts(d))
+def test_rerun_changes_no_order(spark, data_root, tmp_path):
+    """On its own output and verdicts, the job moves nothing, whatever it refused before."""
+    tables = {name: [f"{data_root}/odd/{name}.parquet"] for name in ("sales_order", "purchase", "status_change")}
+    for job, table, verdicts in ((lifecycle.advance_orders, "sales_order", "order_verdicts"),
+                                 (lifecycle.advance_purchases, "purchase", "purchase_verdicts")):
+        first = job(spark, tables, str(tmp_path / table / "1"))
+        assert first.where("n_accepted > 0").count() > 0
+        again = job(spark, tables | {table: [str(tmp_path / table / "1" / table)]}, str(tmp_path / table / "2"),
+                    str(tmp_path / table / "1" / verdicts))
+        assert again.where("n_accepted + n_refused > 0").count() == 0
+        before, after = (spark.read.parquet(str(tmp_path / table / k / table)) for k in "12")
+        assert before.columns == after.columns and _rows(before) == _rows(after)
+
+
+def test_nightly_run_chains_its_steps(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+    from mfgflow.plans.nightly import nightly_run
+    folder = f"{data_root}/sf0.001"
+    steps = nightly_run(spark, folder, str(tmp_path)).orderBy("step_no").collect()
+    assert [r.step for r in steps] == ["load_raw_tables", "replay_request_log", "stock_position", "advance_orders",
+                                       "advance_purchases", "integrity_report"]
+    created = [r.new_id for r in spark.read.parquet(str(tmp_path / "replay_request_log" / "result"))
+               .where("proc = 'order_product' AND reason IS NULL").collect()]
+    final = spark.read.parquet(str(tmp_path / "advance_orders" / "sales_order"))
+    assert created and final.where(F.col("id").isin(created) & (F.col("status") == 1)).count() == len(created)
+    assert final.where("status = 5").count() > spark.read.parquet(f"{folder}/sales_order.parquet").where("status = 5").count()

@@ -108,6 +108,21 @@ def test_stream_order_status_equals_batch(spark, feed_split, data_root, tmp_path
     assert _rows(streamed) == _rows(batch)
 
 
+def test_stream_status_of_a_feed_out_of_order(spark, data_root, tmp_path):
+    """No on-time change is lost, though the feed jumps back in time between batches."""
+    from mfgflow.operators.lifecycle import order_state, validate_order_events
+    folder = str(tmp_path / "data")
+    split_copy(spark, f"{data_root}/odd", folder, "status_change", "seq", 4)
+    streamed = s_status.stream_order_status(spark, folder, str(tmp_path / "o"))
+    orders = read_table(spark, f"{data_root}/odd", "sales_order")
+    batch = validate_order_events(orders, _non_late(spark, f"{data_root}/odd"))
+    assert _rows(streamed) == _rows(batch)
+    current = spark.read.parquet(str(tmp_path / "o" / "output" / "current_status"))
+    latest = current.groupBy("order_id").agg(F.max_by("status", "batch_id"))
+    expected = order_state(orders, batch).where("n_accepted + n_refused > 0").select("id", "status")
+    assert _rows(latest) == _rows(expected)
+
+
 def test_stream_purchase_status_equals_batch(spark, feed_split, data_root, tmp_path):
     streamed = s_status.stream_purchase_status(spark, feed_split, str(tmp_path / "p"))
     pu = read_table(spark, f"{data_root}/sf0.001", "purchase")
