@@ -142,9 +142,15 @@ def stock_ledger(inventory: DataFrame, movements: DataFrame) -> DataFrame:
                       for c in BALANCES]))
 
 
-def stock_breaches(ledger: DataFrame) -> DataFrame:
-    """Per pair, the first ledger row after which any balance is below zero."""
+def stock_breaches(ledger: DataFrame, opening: DataFrame) -> DataFrame:
+    """Per pair, the first ledger row after which any balance is below zero.
+
+    Where a balance was below zero from the start, that is the pair's first row.
+    """
     negative = (F.col("required") < 0) | (F.col("incoming") < 0) | (F.col("on_hand") < 0)
+    short = opening.where(negative).select("material_id", "factory_id", F.lit(True).alias("short"))
+    ledger = ledger.join(short, ["material_id", "factory_id"], "left")
+    negative = negative | F.col("short").isNotNull()
     order_key = F.struct("ts", "kind", "source_id")
     first = (ledger.filter(negative).groupBy("material_id", "factory_id")
              .agg(F.min_by(F.struct("ts", "kind", "source_id", *BALANCES), order_key).alias("__f")))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mfgflow.sources.tables import read_table
+from mfgflow.sources.tables import durable, read_table
 
 
 class Tables:
@@ -22,5 +22,11 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.data_dir, name)
         return self._cache[name]
 
+    def once(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """A result that several steps of a job share, made and saved when first asked for."""
+        if name not in self._cache:
+            self._cache[name] = durable(make())
+        return self._cache[name]
+
     def many(self, *names: str) -> dict[str, DataFrame]:
         return {n: self[n] for n in names}

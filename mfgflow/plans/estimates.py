@@ -64,14 +64,11 @@ def stratified_order_sample(spark: SparkSession, data_dir: str, fraction: float
     """Each order kept with probability ``fraction``; every status keeps at least one row.
 
     The draw is a hash of the order id, so reruns and retried tasks keep the same rows.
-    The row each stratum keeps for sure is the one with the smallest draw, found with a
-    partial ``min`` aggregate rather than a window over the stratum.
+    The row each stratum keeps for sure is the one with the smallest draw: a partial
+    ``min`` aggregate brings it along whole, so no order is shuffled.
     """
-    orders = (Tables(spark, data_dir)["sales_order"].select("id", "status", "customer_id", "ordered_at")
-              .dropDuplicates(["id"])
-              .withColumn("__u", _uniform(F.col("id"), seed)))
-    firsts = (orders.groupBy("status").agg(F.min(F.struct("__u", "id")).alias("__m"))
-              .select(F.col("status").alias("__status"), F.col("__m.id").alias("__first")))
-    joined = orders.join(firsts, orders["status"].eqNullSafe(firsts["__status"]), "left")
-    return (joined.filter((F.col("__u") < fraction) | (F.col("id") == F.col("__first")))
-            .select("id", "status", "customer_id", "ordered_at"))
+    columns = ["id", "status", "customer_id", "ordered_at"]
+    orders = Tables(spark, data_dir)["sales_order"].select(_uniform(F.col("id"), seed).alias("__u"), *columns)
+    firsts = orders.groupBy(F.col("status").alias("__status")).agg(F.min(F.struct("__u", *columns)).alias("__first"))
+    return (orders.where(F.col("__u") < fraction).select(columns)
+            .union(firsts.select("__first.*").where(F.col("__u") >= fraction).select(columns)))

@@ -53,7 +53,13 @@ def cleaned_feed(status_change: DataFrame, sales_order: DataFrame, purchase: Dat
     orders = sales_order.select(F.col("id").alias("order_id")).distinct().withColumn("__o", F.lit(True))
     purchases = (purchase.select(F.col("id").alias("purchase_id")).distinct()
                  .withColumn("__p", F.lit(True)))
-    joined = feed.join(orders, "order_id", "left").join(purchases, "purchase_id", "left")
+    # A change names an order or a purchase. Each kind meets its own table, as rows without
+    # a key would all go to one task.
+    of_order = feed.where("order_id IS NOT NULL").join(orders, "order_id", "left").withColumn("__p", F.lit(None))
+    of_purchase = feed.where("order_id IS NULL AND purchase_id IS NOT NULL").join(
+        purchases, "purchase_id", "left").withColumn("__o", F.lit(None))
+    neither = feed.where("order_id IS NULL AND purchase_id IS NULL").withColumns({"__o": F.lit(None), "__p": F.lit(None)})
+    joined = of_order.unionByName(of_purchase).unionByName(neither)
     delay = delay_seconds()
     return joined.select("seq", "order_id", "purchase_id", "new_status", "factory_id", "ts",
                          "received_at",

@@ -14,11 +14,12 @@ from mfgflow.sources.tables import durable, run_dir
 
 
 def order_verdicts(t: Tables) -> DataFrame:
-    return lifecycle.validate_order_events(t["sales_order"], t["status_change"])
+    """Verdicts of all order changes, replayed and saved once for all uses of a job's tables."""
+    return t.once("order_verdicts", lambda: lifecycle.validate_order_events(t["sales_order"], t["status_change"]))
 
 
 def purchase_verdicts(t: Tables) -> DataFrame:
-    return lifecycle.validate_purchase_events(t["purchase"], t["status_change"])
+    return t.once("purchase_verdicts", lambda: lifecycle.validate_purchase_events(t["purchase"], t["status_change"]))
 
 
 def validate_order_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,8 +32,8 @@ def receipt_movements(t: Tables) -> DataFrame:
 
 def all_movements(t: Tables) -> DataFrame:
     """Movements of accepted order and purchase changes (stored lines are already opening)."""
-    orders = stock.order_movements(order_verdicts(t), t["order_line"], t["bom"])
-    return orders.unionByName(receipt_movements(t))
+    return t.once("movements", lambda: stock.order_movements(
+        order_verdicts(t), t["order_line"], t["bom"]).unionByName(receipt_movements(t)))
 
 
 def reserve_materials(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,8 @@ def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per material and factory, the first movement that leaves a balance below zero."""
-    return stock.stock_breaches(ledger(Tables(spark, data_dir)))
+    t = Tables(spark, data_dir)
+    return stock.stock_breaches(ledger(t), stock.opening_balances(t["inventory"]))
 
 
 def material_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:

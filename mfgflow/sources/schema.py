@@ -37,7 +37,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "request_log": _struct(("request_id", L), ("ts", TS), ("proc", S), ("body", S)),
 }
 
-# Tables of the database that the stored data does not include: couriers, vendors and staff.
+# Couriers, vendors and staff. No daily job loads or writes them.
 OTHER_SCHEMAS: dict[str, T.StructType] = {
     "courier": _struct(("id", L), ("name", S), ("phone", S), ("fee_per_kg", I)),
     "vendor": _struct(("id", L), ("name", S), ("address", S), ("phone", S)),

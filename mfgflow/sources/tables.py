@@ -15,7 +15,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mfgflow.sources.schema import SCHEMAS
+from mfgflow.sources.schema import OTHER_SCHEMAS, SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -30,7 +30,7 @@ def read_table(spark: SparkSession, data_dir: str | Mapping[str, list[str]], nam
     them hold is one table, so rows can be appended without copying those before.
     """
     paths = [table_path(data_dir, name)] if isinstance(data_dir, str) else data_dir[name]
-    return spark.read.schema(SCHEMAS[name]).parquet(*paths)
+    return spark.read.schema(SCHEMAS.get(name) or OTHER_SCHEMAS[name]).parquet(*paths)
 
 
 def shared_dir(spark: SparkSession) -> str:

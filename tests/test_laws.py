@@ -209,10 +209,12 @@ def test_fulfillable_orders(spark, data_root, folder):
 def test_breaches_are_first_negative_ledger_rows(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     ledger = stock.stock_ledger(spark, d).toPandas().sort_values(["ts", "kind", "source_id"])
+    opening = spark.read.parquet(f"{d}/inventory.parquet").toPandas().groupby(["material_id", "factory_id"]).sum()
+    short = set(opening[(opening < 0).any(axis=1)].index)
     want = {}
     for r in ledger.itertuples():
         key = (r.material_id, r.factory_id)
-        if key not in want and (r.required < 0 or r.incoming < 0 or r.on_hand < 0):
+        if key not in want and (key in short or r.required < 0 or r.incoming < 0 or r.on_hand < 0):
             want[key] = (r.kind, r.source_id, r.required, r.incoming, r.on_hand)
     got = {(r.material_id, r.factory_id): (r.kind, r.source_id, r.required, r.incoming, r.on_hand)
            for r in stock.stock_breaches(spark, d).collect()}
