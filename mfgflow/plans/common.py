@@ -22,6 +22,10 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.data_dir, name)
         return self._cache[name]
 
+    def put(self, name: str, table: DataFrame) -> None:
+        """Use another table of that name from now on, such as one without later rows."""
+        self._cache[name] = table
+
     def once(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
         """A result that several steps of a job share, made and saved when first asked for."""
         if name not in self._cache:
