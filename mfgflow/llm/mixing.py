@@ -82,21 +82,24 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     size = word_count(text_col) if size is None else size
     sized = docs.select(*(F.col(f"`{c}`") for c in others), size.alias("size"), F.col(source_col).alias("_source"),
                         F.xxhash64(F.col(id_col), F.lit(7)).alias("_order"))
-    sources = save(sized.groupBy(F.col("_source").alias("source")).agg(
+    # Sums need no texts. Saved, they are known to be small where they meet the documents
+    # again, which then stay where they are.
+    slim = save(sized.select("_source", "_order", "size"))
+    sources = save(slim.groupBy(F.col("_source").alias("source")).agg(
         F.sum("size").alias("source_size"), F.count("*").alias("docs")))
     targets = source_targets(cyclic_weights(sources.select("source", "source_size")), max_repeats)
-    targets = targets.join(sources.select(F.col("source").alias("_name"), "docs"), F.expr("source <=> _name")).select(
+    targets = save(targets.join(sources.select(F.col("source").alias("_name"), "docs"), F.expr("source <=> _name")).select(
         "_name", "source_size", F.col("weight").alias("_weight"), "target",
-        (F.col("docs") / part_docs).cast("long").alias("_last_part"))
+        (F.col("docs") / part_docs).cast("long").alias("_last_part")))
     # A large source is summed in parts of its random order, each small enough for a task.
-    placed = sized.join(targets, F.expr("_source <=> _name")).withColumn(
-        "_part", (unit(F.col("_order")) * (F.col("_last_part") + 1)).cast("long"))
-    sums = placed.groupBy("_name", "_part").agg(F.sum("size").alias("part_size"))
-    starts = sums.select(F.col("_name").alias("_of"), F.col("_part").alias("_at"), (
-        F.sum("part_size").over(Window.partitionBy("_name").orderBy("_part")) - F.col("part_size")).alias("_start"))
+    part = (unit(F.col("_order")) * (F.col("_last_part") + 1)).cast("long")
+    in_parts = lambda rows: rows.join(targets, F.expr("_source <=> _name")).withColumn("_part", part)
+    sums = in_parts(slim).groupBy("_name", "_part").agg(F.sum("size").alias("part_size"))
+    starts = save(sums.select(F.col("_name").alias("_of"), F.col("_part").alias("_at"), (
+        F.sum("part_size").over(Window.partitionBy("_name").orderBy("_part")) - F.col("part_size")).alias("_start")))
     within = Window.partitionBy("_name", "_part").orderBy("_order", "size").rowsBetween(Window.unboundedPreceding, -1)
     before = F.col("_start") + F.coalesce(F.sum("size").over(within), F.lit(0))
-    placed = placed.join(starts, F.expr("_name <=> _of AND _part = _at")).withColumn("_before", before)
+    placed = in_parts(sized).join(starts, F.expr("_name <=> _of AND _part = _at")).withColumn("_before", before)
 
     passes = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
     rest = F.round(F.col("target") - passes * F.col("source_size")).cast("long")
