@@ -48,25 +48,33 @@ def _encoding(path: str) -> tiktoken.Encoding:
 
 
 def _pack(numbers) -> bytes:
-    """32-bit numbers, compressed with their low bytes together, then the next, and so on."""
-    planes = np.asarray(numbers, np.uint32).view(np.uint8).reshape(-1, 4).T
-    return zstandard.ZstdCompressor(level=9).compress(planes.tobytes())
+    """Numbers below 2^32, compressed. The first byte says how wide they are; the bytes of
+    wide numbers are stored low ones first, then the next, and so on."""
+    numbers = np.asarray(numbers, np.uint32)
+    width = 1 if (most := numbers.max(initial=0)) < 1 << 8 else 2 if most < 1 << 16 else 4
+    data = numbers.astype(f"u{width}") if width < 4 else numbers.view(np.uint8).reshape(-1, 4).T
+    return bytes([width]) + zstandard.compress(data.tobytes(), 12)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view(np.uint32).ravel()
+    data, width = zstandard.decompress(packed[1:]), packed[0]
+    if width < 4:
+        return np.frombuffer(data, f"u{width}").astype(np.int32)
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
 
 
 def _split_into_chunks(shards: int, chunk_bytes: int, schema: pa.Schema):
     def chunk(ids: list, sizes: list[int], order: list[int], numbers: dict[str, int]) -> pa.RecordBatch:
+        # A word that is new has the next number, so that its first place can hold a 0.
+        places = np.array(order, np.uint32) + np.uint32(1)
+        places[np.unique(places, return_index=True)[1]] = 0
         words = [word.encode() for word in numbers]
         home = [xxhash.xxh32_intdigest(word) % shards for word in words]
         lists: list[list[bytes]] = [[] for _ in range(shards)]
         for word, shard in zip(words, home):
             lists[shard].append(word)
-        packed = [zstandard.compress(END.join(w), 9) if w else None for w in lists]
-        row = {"chunk": uuid.uuid4().int >> 65, "ids": ids, "sizes": _pack(sizes), "order": _pack(order),
+        packed = [zstandard.compress(END.join(w), 15) if w else None for w in lists]
+        row = {"chunk": uuid.uuid4().int >> 65, "ids": ids, "sizes": _pack(sizes), "order": _pack(places),
                "home": _pack(home), "words": packed}
         return pa.RecordBatch.from_pylist([row], schema)
 
@@ -113,17 +121,19 @@ def _place_tokens(chunks: pa.Table, replies: pa.Table) -> pa.Table:
         return pa.table({"id": chunks["ids"].combine_chunks().flatten(), "tokens": pa.array([], pa.list_(pa.int32()))})
     row = {name: chunks[name][0].as_py() for name in ("sizes", "order", "home")}
     home, order, doc_sizes = _unpack(row["home"]), _unpack(row["order"]), _unpack(row["sizes"])
-    word_sizes, starts, tokens, held = np.zeros(len(home), np.int64), np.zeros(len(home), np.int64), [], 0
+    order = np.where(order == 0, np.cumsum(order == 0, dtype=np.int32), order) - 1
+    word_sizes, starts, tokens, held = np.zeros(len(home), np.int32), np.zeros(len(home), np.int32), [], 0
     for shard, sizes, ids in zip(replies["shard"], replies["sizes"], replies["tokens"]):
         at = home == shard.as_py()
-        sizes = _unpack(sizes.as_py()).astype(np.int64)
-        word_sizes[at], starts[at] = sizes, held + np.cumsum(sizes) - sizes
+        sizes = _unpack(sizes.as_py())
+        word_sizes[at], starts[at] = sizes, held + np.cumsum(sizes, dtype=np.int32) - sizes
         tokens.append(_unpack(ids.as_py()))
         held += len(tokens[-1])
     sizes = word_sizes[order]
-    ends = np.cumsum(sizes)
-    take = np.repeat(starts[order] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
-    placed = np.concatenate([*tokens, np.zeros(0, np.uint32)])[take].astype(np.int32)
+    ends = np.cumsum(sizes, dtype=np.int32)
+    take = np.repeat(starts[order] - (ends - sizes), sizes)
+    take += np.arange(len(take), dtype=np.int32)
+    placed = np.concatenate([*tokens, np.zeros(0, np.int32)])[take]
     bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(doc_sizes, dtype=np.int64)])]
     return pa.table({"id": chunks["ids"].combine_chunks().flatten(),
                      "tokens": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(placed, pa.int32()))})
