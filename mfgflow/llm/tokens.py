@@ -13,7 +13,9 @@ import base64
 import functools
 import os
 import uuid
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -63,11 +65,53 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
 
 
+class WordNumbers:
+    """Numbers a chunk's distinct words as they come up, and texts by their words' numbers.
+
+    A word never reaches across a space that stands between two other characters, so the
+    text between such spaces is split into words only the first time that it occurs.
+    """
+
+    def __init__(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.order = array("I")
+        self._find = regex.compile(PATTERN).findall
+        self._after_space: dict[str, tuple[int, ...]] = {}
+
+    def _number(self, text: str) -> tuple[int, ...]:
+        numbers = self.numbers
+        return tuple([numbers.setdefault(word, len(numbers)) for word in self._find(text)])
+
+    def add(self, text: str) -> int:
+        """Append a text's words; returns how many they are."""
+        before, known = len(self.order), self._after_space
+        first, *parts = text.split(" ")
+        plain = first and not first[-1].isspace()
+        for part in set(parts).difference(known) if plain else ():
+            if not part or part[0].isspace() or part[-1].isspace():
+                plain = False
+                break
+            known[part] = self._number(" " + part)
+        if plain:
+            self.order.extend(self._number(first))
+            self.order.extend(chain.from_iterable(map(known.__getitem__, parts)))
+        else:
+            self.order.extend(self._number(text))
+        return len(self.order) - before
+
+
 def _split_into_chunks(shards: int, chunk_bytes: int, schema: pa.Schema):
-    def chunk(ids: list, sizes: list[int], order: list[int], numbers: dict[str, int]) -> pa.RecordBatch:
-        # A word that is new has the next number, so that its first place can hold a 0.
-        places = np.array(order, np.uint32) + np.uint32(1)
-        places[np.unique(places, return_index=True)[1]] = 0
+    def chunk(ids: list, sizes: list[int], found: WordNumbers) -> pa.RecordBatch:
+        # A word's number is that of its first place, counted over new words only, so that
+        # place can hold a 0.
+        order = np.frombuffer(found.order, np.uint32) if found.order else np.zeros(0, np.uint32)
+        numbers, first = np.unique(order, return_index=True)
+        renumbered = np.zeros(len(found.numbers), np.uint32)
+        renumbered[numbers[np.argsort(first)]] = np.arange(1, len(numbers) + 1, dtype=np.uint32)
+        places = renumbered[order]
+        places[first] = 0
+        names = np.array([*found.numbers, ""], object)[:-1]
+        numbers = names[numbers[np.argsort(first)]]
         words = [word.encode() for word in numbers]
         home = [xxhash.xxh32_intdigest(word) % shards for word in words]
         lists: list[list[bytes]] = [[] for _ in range(shards)]
@@ -79,21 +123,18 @@ def _split_into_chunks(shards: int, chunk_bytes: int, schema: pa.Schema):
         return pa.RecordBatch.from_pylist([row], schema)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find = regex.compile(PATTERN).findall
-        ids, sizes, order, numbers, held = [], [], [], {}, 0
+        ids, sizes, found, held = [], [], WordNumbers(), 0
         for batch in batches:
             for doc, text in zip(batch.column(0), batch.column(1)):
                 text = text.as_py() or ""
-                words = find(text)
                 ids.append(doc.as_py())
-                sizes.append(len(words))
-                order.extend([numbers.setdefault(word, len(numbers)) for word in words])
+                sizes.append(found.add(text))
                 held += len(text)
                 if held >= chunk_bytes:
-                    yield chunk(ids, sizes, order, numbers)
-                    ids, sizes, order, numbers, held = [], [], [], {}, 0
+                    yield chunk(ids, sizes, found)
+                    ids, sizes, found, held = [], [], WordNumbers(), 0
         if ids:
-            yield chunk(ids, sizes, order, numbers)
+            yield chunk(ids, sizes, found)
 
     return split
 
@@ -172,10 +213,11 @@ def decode_tokens(encoded: DataFrame, tokens_col: str = "tokens", vocabulary: st
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = _ranks(vocabulary or vocabulary_path())
-        table = dict(zip(ranks.values(), ranks))
+        table = np.empty(max(ranks.values()) + 1, object)
+        table[list(ranks.values())] = list(ranks)
         for batch in batches:
             for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
-                texts = [b"".join([table[i] for i in ids.as_py() or ()]) for ids in part.column(tokens_col)]
+                texts = [b"".join(table[ids.values.to_numpy()]) if ids.is_valid else b"" for ids in part.column(tokens_col)]
                 yield pa.RecordBatch.from_arrays([*part.select(others).columns, pa.array(texts, pa.binary())],
                                                  [*others, "decoded"])
 
