@@ -105,18 +105,21 @@ def near_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     width = math.sqrt(2 - 2 * least_cosine) + 1e-9
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
     first = F.array(*map(F.lit, (axes[:, 0] if len(axes) else axes).tolist()))
-    leading = F.when(F.size("vector") == len(axes), F.aggregate(F.zip_with("vector", first, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x) / norm).otherwise(0.0)
+    along_first = F.aggregate(F.zip_with("vector", first, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
+    leading = F.when(F.size("vector") == len(axes), along_first / norm).otherwise(0.0)
     placed = distinct.withColumn("strip", F.floor(leading / width)).withColumn("length", F.size("vector"))
     strip = ["label", "length", "strip"]
     sizes = save(placed.groupBy(strip).agg(F.ceil(F.count("*") * 2 / tile_rows).alias("blocks")))
     # Each block meets the later blocks of its strip, itself, and all of the next strip.
     placed = placed.join(sizes, strip).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    beside = lambda step, name: sizes.select("label", "length", (F.col("strip") - step).alias("strip"), F.col("blocks").alias(name))
+    beside = lambda step, name: sizes.select(
+        "label", "length", (F.col("strip") - step).alias("strip"), F.col("blocks").alias(name))
     placed = placed.join(beside(1, "above"), strip, "left").join(beside(-1, "below"), strip, "left")
     tile = lambda low, i, high, j, side: F.struct(*(x.cast("long").alias(n) for x, n in zip(
         (low, i, high, j, F.lit(side)), ("low", "i", "high", "j", "side"))))
     here, block = F.col("strip"), F.col("block")
-    each = lambda n: F.when(F.coalesce(n, F.lit(0)) > 0, F.sequence(F.lit(0).cast("long"), n - 1)).otherwise(F.array().cast("array<bigint>"))
+    each = lambda n: F.when(F.coalesce(n, F.lit(0)) > 0, F.sequence(F.lit(0).cast("long"), n - 1)).otherwise(
+        F.array().cast("array<bigint>"))
     tiles = F.concat(
         F.transform(each(F.col("blocks")), lambda o: F.when(o == block, tile(here, block, here, block, 2))
                     .when(o > block, tile(here, block, here, o, 0)).otherwise(tile(here, o, here, block, 1))),

@@ -62,14 +62,15 @@ def source_targets(sources: DataFrame, max_repeats: int = 3) -> DataFrame:
     return sources.withColumn("target", F.least(F.col("full").cast("double"), F.col("weight") * level)).drop("full")
 
 
-def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-             size: Column | None = None, ramp: float = 0.5, max_repeats: int = 3, part_docs: int = 2000) -> DataFrame:
+def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+             source_col: str = "source", size: Column | None = None, ramp: float = 0.5,
+             max_repeats: int = 3, part_docs: int = 2000) -> DataFrame:
     """Every row with its columns and its part in the mix.
 
-    Adds ``size`` (the words of the text, or what the column ``size`` says), ``source_size``, ``target`` (words that the mix should take from
-    the source), ``taken`` (words it takes from the document, repeats counted) and
-    ``positions``, the training time of each time it is taken; columns of these names are
-    replaced. Over the training, a source's weight goes from 1 - ``ramp`` to 1 + ``ramp``
+    Adds ``size`` (the words of the text, or what the column ``size`` says),
+    ``source_size``, ``target`` (words that the mix should take from the source), ``taken``
+    (words it takes from the document, repeats counted) and ``positions``, the training
+    time of each time it is taken; columns of these names are replaced. Over the training, a source's weight goes from 1 - ``ramp`` to 1 + ``ramp``
     times its mean if its weight is above the middle one, and the other way if below.
 
     A source takes whole passes over its documents and then, in the same order, the rest

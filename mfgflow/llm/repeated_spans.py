@@ -94,7 +94,8 @@ def _runs_by_anchor(window: int, shards: int):
             doc = np.repeat(np.arange(len(found)), [len(r.runs) for r in found])
             anchors = np.concatenate([np.zeros(0, np.uint64), *(r.anchors for r in found)])
             rows = deal_lists(
-                "shard", (anchors % np.uint64(shards)).astype(np.int32), anchors=(anchors >> np.uint64(32)).astype(np.uint32).view(np.int32),
+                "shard", (anchors % np.uint64(shards)).astype(np.int32),
+                anchors=(anchors >> np.uint64(32)).astype(np.uint32).view(np.int32),
                 runs=_signed(np.concatenate([np.zeros(0, np.uint64), *(r.runs for r in found)])), doc=doc.astype(np.int16))
             # The batch's ids go along once a row; its records name them by their number.
             ids, groups = (pa.array([c.to_pylist()] * len(rows), pa.list_(c.type)) for c in (batch.column(1), batch.column(0)))

@@ -9,7 +9,6 @@ are taken leftmost first and without overlap within a rule, as far as the body g
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Callable, Iterator
 from re import _constants as op
