@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from mfgflow.functions.calendar import utc_date, utc_month_start, utc_week_start
 from mfgflow.plans import reports
 from tests.oracle import assert_same_rows, duckdb_result
