@@ -1,13 +1,13 @@
 """From crawled documents to training tokens, stage by stage.
 
 Each stage takes the documents that its predecessor kept and returns those that it keeps,
-with the same columns; the last one returns their tokens. Every stage's documents are
-written as Parquet to the shared folder before the next one reads them.
+with the same columns; the last one returns their tokens, in training order. Every stage's
+documents are written as Parquet to the shared folder before the next one reads them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mfgflow.llm.line_dedup import drop_common_lines
@@ -45,8 +45,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The token ids of every document: ``doc_id``, ``n_tokens``, ``tokens``."""
-    return encode_texts(docs).select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens")
+    """The token ids of every document: ``doc_id``, ``n_tokens``, ``tokens``, ``position``.
+
+    The rows are sorted by ``position``, which counts documents from 0 in training order:
+    that of the rows in the Parquet files from which ``docs`` is read.
+    """
+    rows = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    # Names of files count up; where a number outgrows its zeros, the name gets longer.
+    until = F.sum("rows").over(Window.orderBy(F.length("file"), "file"))
+    starts = save(rows.groupBy("file").agg(F.count("*").alias("rows")).select("file", (until - F.col("rows")).alias("start")))
+    placed = rows.join(F.broadcast(starts), "file").select(
+        F.struct("doc_id", (F.col("start") + F.col("row")).alias("position")).alias("place"), "text")
+    return save(encode_texts(placed, "place")).select(
+        "place.doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens", "place.position").orderBy("position")
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -66,6 +77,7 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of a corpus folder."""
     docs = corpus(spark, data_dir, "documents")
-    for _, stage in STAGES:
+    *stages, (_, last) = STAGES
+    for _, stage in stages:
         docs = save(stage(spark, docs, data_dir))
-    return docs
+    return last(spark, docs, data_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 
@@ -12,6 +13,7 @@ import corpus_pipeline
 from mfgflow.llm.html_text import extract_text, main_text
 from mfgflow.llm.mixing import mixed_documents, plan_mix
 from mfgflow.llm.quality import held_out, quality_report, score_quality, train_quality_model
+from mfgflow.llm.tokens import encode_texts
 from tests.llm.corpora import documents, texts
 
 
@@ -100,3 +102,14 @@ def test_pipeline_keeps_columns_and_one_of_each_group(spark, tmp_path):
     assert left.where("n_chars != length(text)").count() == 0
     tokens = corpus_pipeline.STAGES[-1][1](spark, left, str(tmp_path))
     assert tokens.count() == left.count() > 20
+
+
+def test_tokens_come_in_training_order(spark, tmp_path, monkeypatch):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    monkeypatch.setattr(corpus_pipeline, "encode_texts", functools.partial(encode_texts, chunk_bytes=500))
+    order = [(k * 7919) % 1000 for k in range(300)] + [5, 5, None]
+    mix = spark.createDataFrame([(k, doc, f"text {doc}") for k, doc in enumerate(order)], "k int, doc_id bigint, text string")
+    mix.repartitionByRange(5, "k").sortWithinPartitions("k").drop("k").write.parquet(str(tmp_path / "mix"))
+    tokens = corpus_pipeline.tokenize(spark, spark.read.parquet(str(tmp_path / "mix")), "")
+    assert [(r.position, r.doc_id) for r in tokens.collect()] == list(enumerate(order))
