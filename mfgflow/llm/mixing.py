@@ -69,12 +69,12 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Adds ``size`` (the words of the text, or what the column ``size`` says),
     ``source_size``, ``target`` (words that the mix should take from the source), ``taken``
-    (words it takes from the document, repeats counted) and ``positions``, the training
-    time of each time it is taken; columns of these names are replaced. Over the training, a source's weight goes from 1 - ``ramp`` to 1 + ``ramp``
+    (words of the document that the target covers, repeats counted) and ``positions``, the
+    training time of each time it is taken; columns of these names are replaced. Over the training, a source's weight goes from 1 - ``ramp`` to 1 + ``ramp``
     times its mean if its weight is above the middle one, and the other way if below.
 
     A source takes whole passes over its documents and then, in the same order, the rest
-    of its target; of the document at the end of it, only the first words. Null sources
+    of its target, which may end within a document. Null sources
     are one source, null or empty texts have no words and are never taken, and rows with
     the same id are documents of their own. The order depends on ids and sizes only.
     """
@@ -121,21 +121,20 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def mixed_documents(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """The mix itself: documents with their own columns, sorted by training position.
 
-    A document that is taken several times has as many rows; one that ends its source's
-    target has only the words taken from it. Options are those of ``plan_mix``.
+    A document that is taken several times has as many rows. Texts stay whole: the document
+    within which its source's target ends is taken if that is at least as near to the target
+    as leaving it out. Options are those of ``plan_mix``.
     """
     plan = plan_mix(docs, text_col=text_col, **options)
     turns = plan.select("*", F.posexplode("positions").alias("turn", "position"))
-    words = F.least("size", F.col("taken") - F.col("turn") * F.col("size"))
-    cut = F.when(words == F.col("size"), F.col(text_col)).otherwise(
-        F.array_join(F.slice(F.split(text_col, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"), F.lit(1), words.cast("int")), ""))
-    return turns.withColumn(text_col, cut).orderBy("position", F.xxhash64(text_col)).select(*docs.columns)
+    covered = F.col("taken") - F.col("turn") * F.col("size")
+    return turns.where(2 * covered >= F.col("size")).orderBy("position", F.xxhash64(text_col)).select(*docs.columns)
 
 
 def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sizes, targets and words taken per document of the corpus, in training order.
+    """Sizes, targets and words covered per document of the corpus, in training order.
 
-    Documents that the mix leaves out come last, in random order.
+    Documents that no target reaches come last, in random order.
     """
     docs = save(corpus(spark, data_dir, "documents").select("doc_id", "source", word_count("text").alias("words")))
     plan = plan_mix(docs, size=F.col("words"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import os
 import zlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,7 +81,21 @@ def test_mix_meets_its_targets(spark):
     assert max(free.values()) == pytest.approx(min(free.values()))  # weights by name: a, b, d, small, tiny, null
     mix = mixed_documents(docs, part_docs=100)
     assert mix.columns == docs.columns
-    assert mix.agg(F.sum(F.regexp_count("text", F.lit(r"\S+")))).first()[0] == sum(r.taken for r in sources)
+    assert mix.join(docs, "text", "left_anti").count() == 0  # no text is cut
+    expected = Counter()
+    for r in plan.where("taken > 0").collect():
+        turns, rest = divmod(r.taken, r["size"])
+        expected[r.source] += r["size"] * (turns + (2 * rest >= r["size"]))
+    words = mix.groupBy("source").agg(F.sum(F.regexp_count("text", F.lit(r"\S+")))).collect()
+    assert dict(map(tuple, words)) == expected
+    assert all(abs(expected[r.source] - r.target) <= 26 for r in sources)  # half of the longest text, and rounding
+
+
+def test_mix_keeps_the_last_document_whole(spark):
+    rows = [(k, " ".join(f"w{k}x{n}" for n in range(101)), source) for k, source in enumerate("aaabbbccc")]
+    mix = mixed_documents(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    assert {r.text for r in mix} <= {text for _, text, _ in rows}
+    assert Counter(r.source for r in mix) == {"a": 2, "b": 3, "c": 5}  # of targets of 1.5, 3 and 4.5 documents
 
 
 def test_mix_of_nothing(spark):
