@@ -32,11 +32,15 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Of rows that repeat an id, one stays. Rows without an id can't be told apart and stay.
+    Different texts that share an id, or have none, are documents of their own. Of rows
+    that repeat both id and text, one stays.
     """
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.union(docs.where("doc_id IS NULL")).select(docs.columns)
+    keyed = docs.withColumn("_key", F.xxhash64(F.struct("doc_id", F.col("text").isNull()), "text"))
+    groups = near_duplicates(keyed, "_key").select("_key", "component_id").distinct()
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "_key")
+    first = save(groups.join(keyed.select("_key", "doc_id"), "_key").groupBy("component_id").agg(
+        F.min(rank)["_key"].alias("_key")).select("_key"))
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from mfgflow.llm.html_text import extract_text, main_text
 from mfgflow.llm.mixing import mixed_documents, plan_mix
 from mfgflow.llm.quality import held_out, quality_report, score_quality, train_quality_model
 from mfgflow.llm.tokens import encode_texts
-from tests.llm.corpora import documents, texts
+from tests.llm.corpora import documents, in_order, texts
 
 
 @pytest.mark.parametrize("html, text", [
@@ -128,3 +128,13 @@ def test_tokens_come_in_training_order(spark, tmp_path, monkeypatch):
     mix.repartitionByRange(5, "k").sortWithinPartitions("k").drop("k").write.parquet(str(tmp_path / "mix"))
     tokens = corpus_pipeline.tokenize(spark, spark.read.parquet(str(tmp_path / "mix")), "")
     assert [(r.position, r.doc_id) for r in tokens.collect()] == list(enumerate(order))
+
+
+def test_different_texts_of_one_id_stay(spark):
+    # The clashing and missing ids are made up for the test.
+    story, other, third = (" ".join(f"{name}{k}" for k in range(60)) for name in "abc")
+    rows = [(1, story), (2, story + " end"), (2, other), (3, third), (3, third), (4, story), (5, "x"), (5, "y"),
+            (None, other + " end"), (None, "z"), (None, "z"), (6, ""), (7, None)]
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, documents(spark, rows), "")
+    assert in_order(kept.select("doc_id", "text").collect()) == in_order(
+        [(1, story), (2, other), (3, third), (5, "x"), (5, "y"), (None, "z"), (6, ""), (7, None)])
