@@ -1,8 +1,8 @@
 """HTML extraction: the main text of web pages, without the templates of their sites.
 
 Every element's subtree gets a hash of its tags and text. Spark counts on how many pages
-of a host each hash occurs, and subtrees that recur on most of them are the site's
-template and are deleted. What marks itself as something else than the article, by its tag
+of a host each hash occurs, and blocks outside the main part that recur on several of them
+are the site's template and are deleted. What marks itself as something else than the article, by its tag
 or by its class, goes as well, as such parts may differ from page to page.
 """
 
@@ -26,21 +26,26 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
 # Elements whose contents are never the article's text.
 OTHER_TAGS = frozenset("""aside button canvas datalist dialog embed footer form head iframe input menu nav noscript
     object option script select style svg template textarea title""".split())
-# Words in classes, ids and roles of parts that aren't the article.
-OTHER_WORDS = frozenset("""ad ads adsense advert advertisement advertisements adverts alert banner breadcrumb
+# Whole classes, ids and roles of parts that aren't the article.
+OTHER_NAMES = frozenset("""ad ads adsense advert advertisement advertisements adverts alert banner breadcrumb
     breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer gdpr header masthead
     menu modal nav navbar navigation newsletter notice notices popup promo promotion related reply replies respond
-    share sharing sidebar social sponsor sponsored subscribe toolbar widget widgets""".split())
+    share sharing sidebar social sponsor sponsored subscribe toolbar widget widgets
+    ad-banner ad-container ad-slot comment-body comment-list comments-area cookie-banner cookie-notice main-menu
+    main-nav nav-menu related-posts share-buttons side-bar site-footer site-header site-nav social-links social-share
+    widget-area""".split())
 MAIN = frozenset(["article", "main"])
+# Blocks that hold others: menus and boxes, which may also stand between an article's paragraphs.
+GROUPS = frozenset("div dl ol section table ul".split())
 
 
 class Element:
     """An element with its parts, strings and elements in page order."""
 
-    __slots__ = ("tag", "words", "parts", "hash", "has_text", "has_main")
+    __slots__ = ("tag", "names", "parts", "hash", "has_text", "has_main")
 
-    def __init__(self, tag: str, words: frozenset[str]) -> None:
-        self.tag, self.words, self.parts = tag, words, []
+    def __init__(self, tag: str, names: frozenset[str]) -> None:
+        self.tag, self.names, self.parts = tag, names, []
         self.hash, self.has_text, self.has_main = 0, False, False
 
     def close(self) -> None:
@@ -53,15 +58,21 @@ class Element:
                     seen.update(text)
             else:
                 self.has_text |= part.has_text
-                self.has_main |= part.has_main or part.tag in MAIN and not part.words & OTHER_WORDS
+                self.has_main |= part.has_main or part.tag in MAIN and not part.names & OTHER_NAMES
                 seen.update(part.hash.to_bytes(8))
         self.hash = seen.intdigest()
 
     def is_other(self, in_main: bool) -> bool:
-        """Whether the element is something else than the article or what holds it."""
-        if self.tag in OTHER_TAGS or self.tag == "header" and not in_main:
-            return not self.has_main
-        return bool(self.words & OTHER_WORDS) and self.tag not in ("html", "body") and not self.has_main
+        """Whether the element is something else than the article or what holds it.
+
+        ``in_main`` says that it lies in an article or main element.
+        """
+        if self.has_main or self.tag in MAIN or self.tag in ("html", "body"):
+            return False
+        if self.tag == "header":
+            return not in_main
+        names = self.names - {"header"} if in_main else self.names
+        return self.tag in OTHER_TAGS or bool(names & OTHER_NAMES)
 
 
 class PageParser(HTMLParser):
@@ -79,7 +90,7 @@ class PageParser(HTMLParser):
         if tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
             self._end(tag, frozenset(["ul", "ol", "dl", "table", "select"]) | ({"tr"} if tag in ("td", "th") else set()))
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")) if attrs else ""
-        element = Element(tag, frozenset(re.findall(r"[a-z]+", names.lower())) if names else frozenset())
+        element = Element(tag, frozenset(names.lower().split()))
         self.open[-1].parts.append(element)
         if tag in VOID:
             element.close()
@@ -120,12 +131,29 @@ def parse_page(html: str | None) -> tuple[Element, list[Element]]:
     return parser.root, parser.closed
 
 
+def _own_part(root: Element, closed: list[Element], template: frozenset[int]) -> Element:
+    """The smallest element with nine tenths of the text that the page doesn't share with others."""
+    own: dict[int, int] = {}
+    for e in closed:
+        own[id(e)] = 0 if e.hash in template or e.is_other(False) else sum(
+            len(p.strip()) if isinstance(p, str) else own.get(id(p), 0) for p in e.parts)
+    part = root
+    while inner := [p for p in part.parts if not isinstance(p, str) and 10 * own.get(id(p), 0) > 9 * own[id(root)]]:
+        part = inner[0]
+    return part
+
+
 def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
-    """The article's blocks, one a line, without subtrees whose hash is in ``template``.
+    """The article's blocks, one a line, without the site's blocks, whose hashes are in ``template``.
 
-    If a page marks its main part, only that part is taken, else all of the page.
+    If a page marks its main part, all of that part is taken and nothing else. In other
+    pages, the part with nearly all of the page's own text loses only groups of blocks.
     """
-    root, _ = parse_page(html)
+    return _text_of(*parse_page(html), template)
+
+
+def _text_of(root: Element, closed: list[Element], template: frozenset[int] = frozenset()) -> str:
+    own_part = _own_part(root, closed, template) if template and not root.has_main else None
     lines, line = [], []
 
     def end_line() -> None:
@@ -133,31 +161,49 @@ def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
             lines.append(text)
         line.clear()
 
-    todo: list = [(root, not root.has_main)]
+    todo: list = [(root, False, False)]
     while todo:
-        part, in_main = todo.pop()
+        part, in_main, in_own = todo.pop()
         if part is None:
             end_line()
         elif isinstance(part, str):
-            if in_main:
+            if in_main or not root.has_main:
                 line.append(part)
         elif part.tag == "br":
             line.append(" ")
-        elif not part.is_other(in_main and root.has_main) and part.hash not in template:
-            block = part.tag in BLOCKS
-            if block:
+        elif not part.is_other(in_main):
+            in_main, in_own = in_main or part.tag in MAIN, in_own or part is own_part
+            if part.hash in template and not in_main and not part.has_main and (not in_own or part.tag in GROUPS):
+                continue
+            if part.tag in BLOCKS:
                 end_line()
-                todo.append((None, in_main))
-            inside = in_main or part.tag in MAIN
-            todo.extend((p, inside) for p in reversed(part.parts))
+                todo.append((None, in_main, in_own))
+            todo.extend((p, in_main, in_own) for p in reversed(part.parts))
     end_line()
     return "\n".join(lines)
 
 
+def _surroundings(root: Element) -> set[int]:
+    """Hashes of the blocks with text that neither are, hold nor lie in a main part."""
+    found, todo = set(), [root]
+    while todo:
+        part = todo.pop()
+        if part.has_text and part.tag not in MAIN and not part.is_other(False):
+            if part.tag in BLOCKS and part.tag not in ("html", "body") and not part.has_main:
+                found.add(part.hash)
+            todo.extend(p for p in part.parts if not isinstance(p, str))
+    return found
+
+
 def _subtree_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hashes = [list({e.hash - (1 << 63) for e in parse_page(html.as_py())[1] if e.has_text}) for html in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(hashes, pa.list_(pa.int64()))], ["host", "subtrees"])
+        pages, hashes = [], []
+        for html in batch.column(1):
+            root, closed = parse_page(html.as_py())
+            pages.append(xxhash.xxh3_64_intdigest(_text_of(root, closed)) - (1 << 63))
+            hashes.append([h - (1 << 63) for h in _surroundings(root)])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(pages, pa.int64()), pa.array(hashes, pa.list_(pa.int64()))],
+                                         ["host", "page", "subtrees"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,24 +213,21 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["row", "text"])
 
 
-def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", min_pages: int = 10,
-                 min_share: float = 0.5) -> DataFrame:
+def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
+                 min_pages: int = 10) -> DataFrame:
     """All rows with their columns but the html, and ``text``, the page's main text.
 
-    A subtree is part of a site's template if it is on at least ``min_pages`` pages of the
-    host and on more than ``min_share`` of them; a host thus has no more of them than a
-    page has elements, on average, over that share. ``text`` replaces a column of that
+    A block outside the main part belongs to a site's template if at least ``min_pages``
+    pages of the host have it; pages with the same text count once. ``text`` replaces a column of that
     name. A null or empty page has an empty text; pages without a url are one host.
     """
     others = [c for c in pages.columns if c not in (html_col, "text")]
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^(?:[^:/?#]+:)?//([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.struct(*(F.col(f"`{c}`") for c in others)).alias("row"), F.col(html_col).alias("html"),
                         host.alias("host"))
-    sizes = rows.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
-    counts = (rows.select("host", "html").mapInArrow(_subtree_hashes, "host string, subtrees array<bigint>")
-              .select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
-              .where(F.col("count") >= min_pages))
-    templates = save(counts.join(sizes, "host").where(F.col("count") > min_share * F.col("pages"))
+    counts = (rows.select("host", "html").mapInArrow(_subtree_hashes, "host string, page bigint, subtrees array<bigint>")
+              .select("host", "page", F.explode("subtrees").alias("subtree")).distinct().groupBy("host", "subtree").count())
+    templates = save(counts.where(F.col("count") >= min_pages)
                      .groupBy("host").agg(F.collect_list("subtree").alias("template")))
     joined = rows.join(templates, "host", "left").select("row", "html", "template")
     texts = joined.mapInArrow(_texts, f"row {rows.schema['row'].dataType.simpleString()}, text string")

@@ -39,6 +39,25 @@ def test_site_templates_go(spark):
     assert {r.page_id: r.text for r in found.collect()} == expected
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<article class='post has-sidebar'><header class='entry-header'><h1>A</h1></header><p>b</article>", "A\nb"),
+    ("<article class='post social'><header class=banner><h1>A</h1></header><p>b</article>", "A\nb"),
+])
+def test_names_of_articles_do_not_delete_them(html, text):
+    assert main_text(html) == text
+
+
+def test_only_surroundings_are_templates(spark):
+    menu = lambda k: f"<div><ul><li>Home {k % 4}</li><li>Shop</li></ul></div>"
+    story = lambda k: f"<div><p>Story {k} begins</p><h2>Summary</h2><p>Story {k} ends</p></div>"
+    rows = [(k, "http://a.example/", f"<body>{menu(k)}{story(k)}</body>") for k in range(60)]  # no menu is on half of them
+    rows += [(100 + k, "http://b.example/", f"<p>{k}</p><article><p>One article</p></article>") for k in range(12)]
+    rows += [(200 + k, "http://c.example/", f"<script>{k}</script><div><p>One page</p></div>") for k in range(12)]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert found == ({k: f"Story {k} begins\nSummary\nStory {k} ends" for k in range(60)}
+                     | {100 + k: "One article" for k in range(12)} | {200 + k: "One page" for k in range(12)})
+
+
 def test_quality_on_held_out_labels(spark, sf_medium):
     labels = spark.read.parquet(os.path.join(sf_medium, "labels.parquet"))
     scored = quality_report(spark, sf_medium).join(labels, "doc_id").where("held_out").collect()
