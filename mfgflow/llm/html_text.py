@@ -197,13 +197,15 @@ def _surroundings(root: Element) -> set[int]:
 
 def _subtree_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pages, hashes = [], []
+        pages, hashes, marked = [], [], []
         for html in batch.column(1):
             root, closed = parse_page(html.as_py())
             pages.append(xxhash.xxh3_64_intdigest(_text_of(root, closed)) - (1 << 63))
             hashes.append([h - (1 << 63) for h in _surroundings(root)])
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(pages, pa.int64()), pa.array(hashes, pa.list_(pa.int64()))],
-                                         ["host", "page", "subtrees"])
+            marked.append(root.has_main)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(pages, pa.int64()), pa.array(hashes, pa.list_(pa.int64())), batch.column(2),
+             pa.array(marked, pa.bool_())], ["host", "page", "subtrees", "key", "marked"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,23 +215,28 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["row", "text"])
 
 
-def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
-                 min_pages: int = 10) -> DataFrame:
+def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", min_pages: int = 10) -> DataFrame:
     """All rows with their columns but the html, and ``text``, the page's main text.
 
     A block outside the main part belongs to a site's template if at least ``min_pages``
-    pages of the host have it; pages with the same text count once. ``text`` replaces a column of that
-    name. A null or empty page has an empty text; pages without a url are one host.
+    pages of the host have it; pages with the same text count once. ``text`` replaces a
+    column of that name. A null or empty page has an empty text; pages without a url are one host.
     """
     others = [c for c in pages.columns if c not in (html_col, "text")]
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^(?:[^:/?#]+:)?//([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.struct(*(F.col(f"`{c}`") for c in others)).alias("row"), F.col(html_col).alias("html"),
                         host.alias("host"))
-    counts = (rows.select("host", "html").mapInArrow(_subtree_hashes, "host string, page bigint, subtrees array<bigint>")
-              .select("host", "page", F.explode("subtrees").alias("subtree")).distinct().groupBy("host", "subtree").count())
-    templates = save(counts.where(F.col("count") >= min_pages)
-                     .groupBy("host").agg(F.collect_list("subtree").alias("template")))
-    joined = rows.join(templates, "host", "left").select("row", "html", "template")
+    rows = rows.withColumn("key", F.xxhash64("html"))
+    blocks = save(rows.select("host", "html", "key").mapInArrow(
+        _subtree_hashes, "host string, page bigint, subtrees array<bigint>, key bigint, marked boolean")
+        .select("host", "page", "key", "marked", F.explode("subtrees").alias("subtree")).distinct())
+    shared = (blocks.select("host", "page", "subtree").distinct().groupBy("host", "subtree").count()
+              .where(F.col("count") >= min_pages).select("host", "subtree"))
+    # Each page gets only its own shared blocks, as a large host has very many. Pages that
+    # mark their main part need none.
+    templates = save(blocks.where("NOT marked").join(shared, ["host", "subtree"])
+                     .groupBy("host", "key").agg(F.collect_list("subtree").alias("template")))
+    joined = rows.join(templates, ["host", "key"], "left").select("row", "html", "template")
     texts = joined.mapInArrow(_texts, f"row {rows.schema['row'].dataType.simpleString()}, text string")
     return texts.select(*(F.col(f"row.`{c}`").alias(c) for c in others), "text")
 
