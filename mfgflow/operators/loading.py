@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mfgflow.sources.schema import CODE_RANGES, DEFAULTS, OTHER_SCHEMAS, SCHEMAS, TEXT_LIMITS
+from mfgflow.sources.schema import (CODE_RANGES, DEFAULTS, NON_NEGATIVE, NULLABLE, OTHER_SCHEMAS,
+                                    SCHEMAS, TEXT_LIMITS)
 
 
 def schema_of(table: str) -> T.StructType:
@@ -64,3 +65,38 @@ def conform_types(rows: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
                .select(F.to_json(F.struct(*rows.columns)).alias("row"),
                        F.col("__problem").alias("column_name")))
     return ok, rejects
+
+
+def load_text_rows(rows: DataFrame, table: str, load_time: Column, row_col: str = "row") -> DataFrame:
+    """Rows delivered as JSON objects of text values, as typed columns with their bad columns.
+
+    Each row may omit other columns: an omitted one takes its declared default, while an
+    explicit null stays null. ``bad_columns`` names, in alphabetical order, every column whose
+    text isn't a value of its type, that is null but must not be, that is too long or negative,
+    or that holds an unknown code. It is empty for rows that fit. A row that isn't a JSON object
+    counts as one that omits everything. Each row is read once, without a shuffle.
+    """
+    given = F.coalesce(F.from_json(row_col, "map<string,string>"), F.create_map().cast("map<string,string>"))
+    limits, defaults, nullable = TEXT_LIMITS.get(table, {}), DEFAULTS.get(table, {}), NULLABLE.get(table, set())
+    ranges = {c: (lo, hi) for t, c, lo, hi in CODE_RANGES if t == table}
+    rows = rows.withColumn("__given", given)
+    values, bad = {}, {}
+    for field in schema_of(table).fields:
+        name, default = field.name, defaults.get(field.name)
+        omitted = (load_time if default == "now" else F.lit(default)).cast(field.dataType)
+        text = F.try_element_at("__given", F.lit(name))
+        value = F.when(F.map_contains_key("__given", name), text.try_cast(field.dataType)).otherwise(omitted)
+        wrong = [text.isNotNull() & value.isNull()]
+        if name not in nullable:
+            wrong.append(value.isNull())
+        if name in limits:
+            wrong.append(F.char_length(value) > limits[name])
+        if (table, name) in NON_NEGATIVE:
+            wrong.append(value < 0)
+        if name in ranges:
+            wrong.append(~value.between(*ranges[name]))
+        values[name] = value
+        # A comparison with null is null, which is no fault of its own.
+        bad[name] = F.when(F.coalesce(F.array_max(F.array(*wrong)), F.lit(False)), F.lit(name))
+    return rows.select(row_col, *[v.alias(c) for c, v in values.items()],
+                       F.array_compact(F.array(*[bad[c] for c in sorted(bad)])).alias("bad_columns"))

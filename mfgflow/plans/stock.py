@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mfgflow.operators import stock
+from mfgflow.operators import lots, stock
 from mfgflow.operators.relational import material_requirements
 from mfgflow.functions.calendar import utc_week_start
 from mfgflow.plans.common import Tables
@@ -149,6 +149,17 @@ def weekly_material_demand(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.countDistinct("source_id").cast("long").alias("n_orders")))
 
 
+def trace_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which orders used the materials of each received purchase, oldest stock first.
+
+    Recalling a spoiled delivery starts here: the result names the orders and their customers.
+    """
+    t = Tables(spark, data_dir)
+    orders = t["sales_order"].select(F.col("id").alias("order_id"), "customer_id")
+    return lots.trace_lots(t["inventory"], all_movements(t)).join(orders, "order_id").select(
+        "purchase_id", "material_id", "order_id", "factory_id", "customer_id", "quantity")
+
+
 def reorder_plan(spark: SparkSession, data_dir: str,
                  as_of: dt.datetime = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc),
                  periods: int = 6, period_days: int = 28) -> DataFrame:
