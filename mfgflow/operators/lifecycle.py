@@ -17,7 +17,10 @@ first, so an order with a large share of the feed is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mfgflow.sources.tables import durable
@@ -264,3 +267,32 @@ def latest_status_snapshot(snapshot: DataFrame, status_change: DataFrame) -> Dat
     joined = snapshot.join(latest, snapshot["id"] == latest["purchase_id"], "left")
     return joined.select(*[F.coalesce("__latest", "status").cast("int").alias("status")
                            if c == "status" else snapshot[c] for c in snapshot.columns])
+
+
+REPLAY = ("struct<status: int, factory_id: bigint, verdicts: array<struct<seq: bigint, ts: timestamp, "
+          "old_status: int, new_status: int, factory_id: bigint, verdict: string>>>")
+
+
+def replay_changes(changes: Column, status: Column, factory: Column, exits: dict[int, tuple[int, ...]]) -> Column:
+    """Replay one entity's changes within its row: final status and factory, and every verdict.
+
+    ``changes`` is an array of (ts, seq, new_status, factory_id) structs in any order, each
+    change once; ``exits`` gives the rules of orders or purchases. For histories that are
+    already together, such as a stream's state. Whole tables are replayed by
+    ``validate_order_events``, which never gathers an entity's changes.
+    """
+    start = F.struct(status.alias("status"), factory.alias("factory_id"), F.array().alias("verdicts")).cast(REPLAY)
+
+    def step(now: Column, change: Column) -> Column:
+        old, new = now["status"], change["new_status"]
+        starts = (old == 1) & (new == 2) & F.lit(exits is ORDER_EXITS)
+        factory = F.when(starts, F.coalesce(change["factory_id"], now["factory_id"])).otherwise(now["factory_id"])
+        allowed = reduce(or_, [(old == s) & new.isin(*targets) for s, targets in exits.items()])
+        verdict = (F.when(new == old, "noop").when((old == 2) & (new == 6) & F.lit(exits is ORDER_EXITS), "cancel_in_production")
+                   .when(starts & factory.isNull(), "no_factory").when(allowed, "accepted").otherwise("illegal"))
+        accepted = verdict == "accepted"
+        return F.struct(F.when(accepted, new).otherwise(old).alias("status"), factory.alias("factory_id"),
+                        F.concat(now["verdicts"], F.array(F.struct(
+                            change["seq"].alias("seq"), change["ts"].alias("ts"), old.alias("old_status"), new.alias("new_status"),
+                            factory.alias("factory_id"), verdict.alias("verdict")))).alias("verdicts"))
+    return F.aggregate(F.array_sort(changes), start, step)
