@@ -8,13 +8,11 @@ that arrives late takes its place in time, and the board is corrected the same w
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mfgflow.streaming.common import batch_path, job_folders, read_batches, run_until_drained, table_stream, write_batch
-from mfgflow.streaming.entities import entity_histories, replayed
+from mfgflow.streaming.common import batch_path, job_folders, last_batch, read_batches, run_until_drained, table_stream, write_batch
+from mfgflow.streaming.entities import arrival_clock, before_and_after, entity_histories
 
 BOARD_SCHEMA = "factory_id long, status int, n_orders long"
 MOVES_SCHEMA = ("order_id long, arrived timestamp, old_factory_id long, old_status int, is_new boolean, "
@@ -23,14 +21,9 @@ MOVES_SCHEMA = ("order_id long, arrived timestamp, old_factory_id long, old_stat
 
 def moved_orders(histories: DataFrame) -> DataFrame:
     """Orders of a batch whose status or factory it changed, with those before."""
-    known = histories.where(F.col("stored").isNotNull())
-    now = F.greatest(F.col("stored.arrived"), F.array_max(F.transform("changes", lambda c: c["arrived"])))
-    known = known.withColumn("arrived", now)
-    earlier = F.filter("changes", lambda c: c["arrived"] < F.col("arrived"))
-    places = (known.withColumn("after", replayed("sales_order", F.col("changes")))
-              .withColumn("before", replayed("sales_order", earlier))
-              .select("order_id", "arrived", F.col("before.factory_id").alias("old_factory_id"), F.col("before.status").alias("old_status"),
-                      (F.col("stored.arrived") == F.col("arrived")).alias("is_new"), "after.factory_id", "after.status"))
+    places = before_and_after(histories).select(
+        F.col("id").alias("order_id"), "arrived", F.col("before.factory_id").alias("old_factory_id"),
+        F.col("before.status").alias("old_status"), "is_new", "after.factory_id", "after.status")
     same = F.col("factory_id").eqNullSafe(F.col("old_factory_id")) & F.col("status").eqNullSafe(F.col("old_status"))
     return places.where(F.col("is_new") | ~same)
 
@@ -50,22 +43,17 @@ def stream_order_board(spark: SparkSession, data_dir: str, out_dir: str | None =
     Each batch writes the orders that it moved (``moves``) and the whole board (``board``).
     """
     output, checkpoint = job_folders(spark, "stream_order_board", out_dir)
-    # Arrival times tell what a batch brought. A restart goes on after the last one written,
-    # even if its machine's clock is behind.
     last = read_batches(spark, output, "moves", MOVES_SCHEMA).agg(F.max("arrived")).first()[0]
-    begun = dt.datetime.now()
-    ahead = max(dt.timedelta(0), last - begun + dt.timedelta(milliseconds=1)) if last else dt.timedelta(0)
 
     def post_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(moved_orders(batch), output, "moves", batch_id)
         board = board_changes(spark.read.schema(MOVES_SCHEMA).parquet(batch_path(output, "moves", batch_id)))
         if batch_id:
-            board = board.unionByName(spark.read.schema(BOARD_SCHEMA).parquet(batch_path(output, "board", batch_id - 1)))
+            board = board.unionByName(last_batch(spark, output, "board", BOARD_SCHEMA, batch_id - 1))
         write_batch(board.groupBy("factory_id", "status").agg(F.sum("n_orders").alias("n_orders")).where("n_orders > 0").coalesce(1),
                     output, "board", batch_id)
 
     feed = table_stream(spark, data_dir, "status_change", max_files_per_trigger)
-    histories = entity_histories(spark, data_dir, "sales_order", feed, "order_id", F.current_timestamp() + F.lit(ahead))
+    histories = entity_histories(spark, data_dir, ["sales_order"], feed, arrival_clock(last))
     run_until_drained(histories.writeStream.outputMode("update").foreachBatch(post_batch).option("checkpointLocation", checkpoint))
-    boards = read_batches(spark, output, "board", BOARD_SCHEMA)
-    return boards.where(F.col("batch_id") == (boards.agg(F.max("batch_id")).first()[0] or 0)).drop("batch_id")
+    return last_batch(spark, output, "board", BOARD_SCHEMA)

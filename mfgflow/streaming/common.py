@@ -54,6 +54,16 @@ def read_batches(spark: SparkSession, root: str, output: str, schema,
     return df if before is None else df.filter(F.col("batch_id") < before)
 
 
+def last_batch(spark: SparkSession, root: str, output: str, schema, batch_id: int | None = None) -> DataFrame:
+    """Rows that one batch wrote, by default the latest; for tables that every batch writes whole."""
+    if batch_id is None:
+        batches = read_batches(spark, root, output, schema)
+        batch_id = batches.agg(F.max("batch_id")).first()[0]
+        if batch_id is None:
+            return batches.drop("batch_id")
+    return spark.read.schema(schema).parquet(batch_path(root, output, batch_id))
+
+
 def job_folders(spark: SparkSession, job: str, out_dir: str | None) -> tuple[str, str]:
     """(output folder, checkpoint folder) of one run of a streaming job."""
     root = out_dir or run_dir(spark, job)

@@ -1,10 +1,9 @@
 """Running material demand of newly accepted orders, as order calls stream in.
 
 Each micro-batch places its (new) order calls with the intake rules, explodes the
-accepted lines through the recipes and writes the batch's demand per material. Totals
-are the sum over batches; a batch also writes the updated totals of the materials it
-touched. Retried request ids are dropped by the stream's de-duplication state, so no
-order is counted twice, and a retried batch rewrites its own folders.
+accepted lines through the recipes and adds their demand to the last batch's totals, one row
+per material, so it reads nothing older. Retried request ids are dropped by the stream's
+de-duplication state, so no order is counted twice, and a retried batch rewrites its own folders.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mfgflow.operators import intake
 from mfgflow.plans.common import Tables
-from mfgflow.streaming.common import job_folders, read_batches, run_until_drained, write_batch
+from mfgflow.streaming.common import job_folders, last_batch, run_until_drained, write_batch
 from mfgflow.streaming.intake import order_calls_stream
 
 DEMAND_SCHEMA = "material_id long, quantity long"
@@ -34,14 +33,10 @@ def stream_material_demand(spark: SparkSession, data_dir: str, out_dir: str | No
         demand = (parts["order_line"].join(recipe, "product_id", "inner")
                   .groupBy("material_id")
                   .agg(F.sum(F.col("qty").cast("long") * F.col("recipe_qty")).alias("quantity")))
-        write_batch(demand, output, "demand", batch_id)
-        touched = read_batches(spark, output, "demand", DEMAND_SCHEMA)
-        mine = touched.filter(F.col("batch_id") == batch_id).select("material_id")
-        totals = (touched.filter(F.col("batch_id") <= batch_id).join(mine, "material_id", "left_semi")
-                  .groupBy("material_id").agg(F.sum("quantity").alias("quantity")))
-        write_batch(totals, output, "totals", batch_id)
+        if batch_id:
+            demand = demand.unionByName(last_batch(spark, output, "totals", DEMAND_SCHEMA, batch_id - 1))
+        write_batch(demand.groupBy("material_id").agg(F.sum("quantity").cast("long").alias("quantity")), output, "totals", batch_id)
 
     run_until_drained(order_calls_stream(spark, data_dir, max_files_per_trigger).writeStream
                       .foreachBatch(add_batch).option("checkpointLocation", checkpoint))
-    return (read_batches(spark, output, "demand", DEMAND_SCHEMA)
-            .groupBy("material_id").agg(F.sum("quantity").cast("long").alias("quantity")))
+    return last_batch(spark, output, "totals", DEMAND_SCHEMA)

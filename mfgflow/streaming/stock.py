@@ -1,92 +1,66 @@
 """Stock balances kept current as status changes stream in.
 
-No change is dropped for arriving late, and a late change can alter the verdicts of
-changes already seen (an order's replay is in (ts, seq) order). So the stream keeps the
-history it needs as a durable table instead of a fold: each micro-batch
-
-1. appends its new changes (repeats removed by the stream's de-duplication state) to the
-   change history (see ``history``), partitioned by a hash bucket of the entity id;
-2. recomputes, with the batch lifecycle and stock operators, the movements of only the
-   orders and purchases it touched, from their whole history (the bucket filter lets
-   the scan skip other buckets);
-3. records each touched entity's current contribution per (material, factory), together
-   with a marker row, so an entity whose movements vanished is also recorded;
-4. writes the balances of the pairs it changed.
-
-Balances are the opening stock plus, for every entity, its latest contribution; once the
-feed is drained they equal the batch stock position whatever the batch boundaries.
+No change is dropped for arriving late, and a late change can alter the verdicts of changes
+already seen. Each batch therefore replays the orders and purchases that it touches twice, with
+and without what it brought, from their histories in the stream's state (see ``entities``).
+Accepted changes that only the new replay has are posted to the last balances, and those that
+only the old one had are taken back. A batch so reads the last balances and nothing older, and
+once the feed is drained they equal the batch stock position whatever the batch boundaries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mfgflow.operators import lifecycle, stock
+from mfgflow.operators import stock
 from mfgflow.plans.common import Tables
-from mfgflow.streaming.common import (job_folders, read_batches, run_until_drained, table_stream,
-                                      write_batch)
-from mfgflow.streaming.history import append_changes, touched_history
-
-CONTRIB_SCHEMA = ("kind string, entity_id long, material_id long, factory_id long, "
-                  "d_required long, d_incoming long, d_on_hand long")
+from mfgflow.streaming.common import batch_path, job_folders, last_batch, read_batches, run_until_drained, table_stream, write_batch
+from mfgflow.streaming.entities import arrival_clock, before_and_after, entity_histories
 
+BALANCES_SCHEMA = "material_id long, factory_id long, required long, incoming long, on_hand long"
+POSTINGS_SCHEMA = ("source string, id long, arrived timestamp, sign int, seq long, ts timestamp, old_status int, "
+                   "new_status int, factory_id long, verdict string")
 
-def contributions(t: Tables, events: DataFrame) -> DataFrame:
-    """Movements of the given orders' and purchases' full histories, summed per pair."""
-    order_v = lifecycle.validate_order_events(t["sales_order"], events)
-    purchase_v = lifecycle.validate_purchase_events(t["purchase"], events)
-    moves = (stock.order_movements(order_v, t["order_line"], t["bom"])
-             .withColumn("kind", F.lit("order"))
-             .unionByName(stock.receipt_movements(purchase_v, t["purchase"], t["purchase_line"])
-                          .withColumn("kind", F.lit("purchase"))))
-    return (moves.groupBy("kind", F.col("source_id").alias("entity_id"), "material_id", "factory_id")
-            .agg(F.sum("d_required").alias("d_required"), F.sum("d_incoming").alias("d_incoming"),
-                 F.sum("d_on_hand").alias("d_on_hand")))
 
+def postings(histories: DataFrame) -> DataFrame:
+    """Accepted changes that a batch added to a history (sign 1) or overturned (sign -1)."""
+    def accepted(replay: str) -> Column:
+        return F.filter(f"{replay}.verdicts", lambda v: v["verdict"] == "accepted")
+    both = before_and_after(histories).select("source", "id", "arrived", accepted("after").alias("now"), accepted("before").alias("then"))
+    signed = F.array(F.struct(F.lit(1).alias("sign"), F.array_except("now", "then").alias("changes")),
+                     F.struct(F.lit(-1).alias("sign"), F.array_except("then", "now").alias("changes")))
+    return both.select("source", "id", "arrived", F.inline(signed)).select("source", "id", "arrived", "sign", F.inline("changes"))
 
-def latest_contributions(spark: SparkSession, output: str, upto: int | None = None) -> DataFrame:
-    """Each entity's contribution rows from the last batch that recorded it."""
-    rows = read_batches(spark, output, "contrib", CONTRIB_SCHEMA)
-    if upto is not None:
-        rows = rows.filter(F.col("batch_id") <= upto)
-    last = Window.partitionBy("kind", "entity_id")
-    return (rows.withColumn("__last", F.max("batch_id").over(last))
-            .filter((F.col("batch_id") == F.col("__last")) & F.col("material_id").isNotNull())
-            .drop("__last"))
 
-
-def balances(opening: DataFrame, contrib: DataFrame) -> DataFrame:
-    return stock.stock_position(opening, contrib.select(
-        "material_id", "factory_id", "d_required", "d_incoming", "d_on_hand"))
+def movements(t: Tables, posted: DataFrame) -> DataFrame:
+    """The stock movements of accepted changes of both kinds."""
+    orders = posted.where("source = 'sales_order'").withColumnRenamed("id", "order_id")
+    purchases = posted.where("source = 'purchase'").withColumnRenamed("id", "purchase_id")
+    return stock.order_movements(orders, t["order_line"], t["bom"]).unionByName(
+        stock.receipt_movements(purchases, t["purchase"], t["purchase_line"]))
 
 
 def stream_stock(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                  max_files_per_trigger: int = 1) -> DataFrame:
-    """Stock balances per (material, factory), current once the feed is drained."""
+    """Stock balances per (material, factory), current once the feed is drained.
+
+    Each batch writes its accepted and overturned changes (``postings``) and all balances.
+    """
     t = Tables(spark, data_dir)
     output, checkpoint = job_folders(spark, "stream_stock", out_dir)
-    inventory = t["inventory"]
-    feed = (table_stream(spark, data_dir, "status_change", max_files_per_trigger)
-            .dropDuplicates(["seq"]))
+    last = read_batches(spark, output, "postings", POSTINGS_SCHEMA).agg(F.max("arrived")).first()[0]
 
     def post_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = append_changes(spark, batch, output, batch_id)
-        history = touched_history(spark, output, batch_id, touched)
-        current = contributions(t, history)
-        markers = touched.select("kind", "entity_id", *[F.lit(None).cast("long").alias(c) for c in
-                                                        ("material_id", "factory_id", "d_required",
-                                                         "d_incoming", "d_on_hand")])
-        write_batch(current.unionByName(markers), output, "contrib", batch_id)
-        changed = (read_batches(spark, output, "contrib", CONTRIB_SCHEMA)
-                   .filter(F.col("batch_id") <= batch_id)
-                   .join(touched.select("kind", "entity_id"), ["kind", "entity_id"], "left_semi")
-                   .filter(F.col("material_id").isNotNull())
-                   .select("material_id", "factory_id").distinct())
-        now = balances(inventory, latest_contributions(spark, output, batch_id))
-        write_batch(now.join(changed, ["material_id", "factory_id"], "left_semi"),
-                    output, "balances", batch_id)
-
-    run_until_drained(feed.writeStream.foreachBatch(post_batch)
-                      .option("checkpointLocation", checkpoint))
-    return balances(inventory, latest_contributions(spark, output))
+        write_batch(postings(batch), output, "postings", batch_id)
+        posted = spark.read.schema(POSTINGS_SCHEMA).parquet(batch_path(output, "postings", batch_id))
+        undone = movements(t, posted.where("sign = -1"))
+        moved = movements(t, posted.where("sign = 1")).unionByName(
+            undone.withColumns({c: -F.col(c) for c in ("d_required", "d_incoming", "d_on_hand")}))
+        before = last_batch(spark, output, "balances", BALANCES_SCHEMA, batch_id - 1) if batch_id else t["inventory"]
+        write_batch(stock.stock_position(before, moved), output, "balances", batch_id)
+
+    feed = table_stream(spark, data_dir, "status_change", max_files_per_trigger)
+    histories = entity_histories(spark, data_dir, ["sales_order", "purchase"], feed, arrival_clock(last))
+    run_until_drained(histories.writeStream.outputMode("update").foreachBatch(post_batch).option("checkpointLocation", checkpoint))
+    return last_batch(spark, output, "balances", BALANCES_SCHEMA)
