@@ -199,6 +199,26 @@ def stock_position_as_written(inventory: DataFrame, gains: DataFrame) -> DataFra
             .agg(*[F.sum(c).cast("long").alias(c) for c in BALANCES]))
 
 
+def best_supplied_factories(needs: DataFrame, orders: DataFrame, position: DataFrame, factory: DataFrame) -> DataFrame:
+    """Per order the factory where the fewest of its materials are short; ties go to the smaller id.
+
+    ``needs``: (order_id, material_id, quantity); ``position``: balances per pair, of which on hand
+    less required is free. Each order is judged alone. Only factories that can supply a material
+    meet the orders that need it. An order that none can help at all gets the first factory.
+    """
+    free = (position.join(factory.select(F.col("id").alias("factory_id")).distinct(), "factory_id", "left_semi")
+            .select("material_id", "factory_id", (F.col("on_hand") - F.col("required")).alias("free")).where("free > 0"))
+    needs = needs.where("quantity > 0")
+    supplied = (needs.join(free, "material_id").where("quantity <= free").groupBy("order_id", "factory_id").agg(F.count("*").alias("n"))
+                .groupBy("order_id").agg(F.max(F.struct("n", (-F.col("factory_id")).alias("rank"))).alias("best")))
+    wanted = needs.groupBy("order_id").agg(F.count("*").alias("n_materials"))
+    first = factory.agg(F.min("id").alias("first"))
+    n_materials = F.coalesce("n_materials", F.lit(0))
+    return (orders.select("order_id").join(wanted, "order_id", "left").join(supplied, "order_id", "left").crossJoin(F.broadcast(first))
+            .select("order_id", F.coalesce(-F.col("best.rank"), "first").alias("factory_id"), n_materials.cast("int").alias("n_materials"),
+                    (n_materials - F.coalesce("best.n", F.lit(0))).cast("int").alias("n_short")))
+
+
 FULFIL_SCHEMA = "order_id long, factory_id long, fulfillable boolean"
 
 

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mfgflow.operators import integrity
+from mfgflow.operators import deletes, firms, integrity
 from mfgflow.plans.common import Tables
 from mfgflow.sources.schema import (CODE_RANGES, FOREIGN_KEYS, NON_NEGATIVE, NULLABLE,
                                     PRIMARY_KEY_TABLES, RESTRICTING_KEYS, SCHEMAS, STORED_TABLES,
@@ -278,3 +278,50 @@ RESTRICT_DELETE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{p}' AS table_name, c.{col} AS id, '{c}' AS blocked_by, COUNT(*) AS child_rows "
     f"FROM {c} c WHERE c.{col} IN (SELECT id FROM {p}) GROUP BY c.{col}"
     for c, col, p in RESTRICTING_KEYS)
+
+
+def delete_with_dependents(spark: SparkSession, data_dir: str, requested: dict[str, DataFrame] | None = None,
+                           out_dir: str | None = None) -> DataFrame:
+    """Delete rows of any table with everything that depends on them, but nothing still needed.
+
+    ``requested`` has the ids to delete per table. By default the first factory closes: it, its
+    orders, and every partner, product and material that nothing else needs. Writes every table
+    without the deleted rows. Returns each id that was requested or taken along, with the
+    tables whose staying rows block it and the number of rows that go with it directly.
+    """
+    t = Tables(spark, data_dir)
+    tables = t.many(*STORED_TABLES, "courier", "vendor", "employee")
+    if requested is None:
+        closing = t["factory"].agg(F.min("id").alias("id"))
+        requested = {"factory": closing, "sales_order": t["sales_order"].join(closing.select(F.col("id").alias("factory_id")), "factory_id", "left_semi")}
+        requested |= {name: t[name] for name in ("company", "courier", "vendor", "product", "material")}
+    deletion = deletes.Deletion(tables, requested)
+    folder = out_dir or run_dir(spark, "delete_with_dependents")
+    found = []
+    for name in tables:
+        deletion.staying(name).select(tables[name].columns).write.mode("errorifexists").parquet(os.path.join(folder, name))
+        verdicts = deletion.verdicts(name)
+        if verdicts is not None:
+            deleted = F.size("blocked_by") == 0
+            found.append(verdicts.join(deletion.dependents(name), "id", "left").select(
+                F.lit(name).alias("table_name"), "id", deleted.alias("deleted"), "blocked_by",
+                F.when(deleted, F.coalesce("n_dependents", F.lit(0))).otherwise(0).cast("long").alias("n_dependents")))
+    return reduce(DataFrame.unionByName, found)
+
+
+def merge_duplicate_firms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge firms that were registered more than once, and move their orders to the one that stays.
+
+    Writes ``company`` with one row per firm and ``sales_order`` with the new customer ids. Returns
+    each id that doesn't stay, the id that replaces it, and how many orders moved.
+    """
+    t = Tables(spark, data_dir)
+    merged = durable(firms.duplicate_firms(t["company"]))
+    folder = out_dir or run_dir(spark, "merge_duplicate_firms")
+    t["company"].join(merged, "id", "left_anti").distinct().select(t["company"].columns).write.mode("errorifexists").parquet(
+        os.path.join(folder, "company"))
+    moves = merged.select(F.col("id").alias("customer_id"), "kept_id")
+    orders = t["sales_order"].join(moves, "customer_id", "left").withColumn("customer_id", F.coalesce("kept_id", "customer_id"))
+    orders.select(t["sales_order"].columns).write.mode("errorifexists").parquet(os.path.join(folder, "sales_order"))
+    counts = t["sales_order"].groupBy(F.col("customer_id").alias("id")).agg(F.count("*").alias("n"))
+    return merged.join(counts, "id", "left").select("id", "kept_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_orders"))

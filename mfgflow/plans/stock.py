@@ -12,8 +12,8 @@ from mfgflow.operators import lots, stock
 from mfgflow.operators.relational import material_requirements
 from mfgflow.functions.calendar import utc_week_start
 from mfgflow.plans.common import Tables
-from mfgflow.plans.lifecycle import order_verdicts, purchase_verdicts
-from mfgflow.sources.tables import run_dir
+from mfgflow.plans.lifecycle import order_states, order_verdicts, purchase_verdicts
+from mfgflow.sources.tables import durable, run_dir
 
 DEFAULT_AS_OF = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
 
@@ -149,6 +149,14 @@ def weekly_material_demand(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.countDistinct("source_id").cast("long").alias("n_orders")))
 
 
+def choose_factory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each received order without a factory, the one that can supply most of its materials."""
+    t = Tables(spark, data_dir)
+    waiting = durable(order_states(t).where("status = 1 AND factory_id IS NULL").select(F.col("id").alias("order_id")))
+    needs = durable(material_requirements(t["order_line"].join(waiting, "order_id", "left_semi"), t["bom"]))
+    return stock.best_supplied_factories(needs, waiting, position(t), t["factory"])
+
+
 def trace_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which orders used the materials of each received purchase, oldest stock first.
 

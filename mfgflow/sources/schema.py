@@ -105,6 +105,24 @@ RESTRICTING_KEYS = [
     ("sales_order", "customer_id", "company"),
 ]
 
+# The same for couriers and vendors.
+PARTNER_RESTRICTING_KEYS = [
+    ("sales_order", "courier_id", "courier"),
+    ("purchase_line", "vendor_id", "vendor"),
+]
+
+# Keys whose rows go with their parent (ON DELETE CASCADE): child, column, parent.
+CASCADING_KEYS = [
+    ("inventory", "material_id", "material"),
+    ("inventory", "factory_id", "factory"),
+    ("bom", "product_id", "product"),
+    ("bom", "material_id", "material"),
+    ("employee", "factory_id", "factory"),
+    ("purchase", "factory_id", "factory"),
+    ("purchase_line", "purchase_id", "purchase"),
+    ("order_line", "order_id", "sales_order"),
+]
+
 # Declared text limits in characters.
 TEXT_LIMITS = {
     "company": {"company_name": 60, "business_no": 10, "phone": 20, "email": 320,
