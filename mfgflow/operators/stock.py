@@ -9,11 +9,11 @@ table, so batch and streaming jobs share this logic.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mfgflow.operators.relational import material_requirements, purchase_totals
+from mfgflow.sources.tables import durable
 
 MOVEMENT_COLUMNS = ["material_id", "factory_id", "ts", "kind", "source_id",
                     "d_required", "d_incoming", "d_on_hand"]
@@ -219,7 +219,19 @@ def best_supplied_factories(needs: DataFrame, orders: DataFrame, position: DataF
                     (n_materials - F.coalesce("best.n", F.lit(0))).cast("int").alias("n_short")))
 
 
-FULFIL_SCHEMA = "order_id long, factory_id long, fulfillable boolean"
+def _sums_before(rows: DataFrame, amounts: dict[str, Column]) -> DataFrame:
+    """Add to each row what earlier rows of its (material, factory) sum up to, by (ts, seq).
+
+    Sums run within a day, and start from those of the days before.
+    """
+    pair, earlier = ["material_id", "factory_id"], (Window.unboundedPreceding, -1)
+    rows = rows.withColumns({f"__{c}": amount for c, amount in amounts.items()}).withColumn("__day", F.to_date("ts"))
+    by_day = Window.partitionBy(*pair).orderBy("__day").rowsBetween(*earlier)
+    days = (rows.groupBy(*pair, "__day").agg(*[F.sum(f"__{c}").alias(c) for c in amounts])
+            .select(*pair, "__day", *[F.coalesce(F.sum(c).over(by_day), F.lit(0)).alias(f"__days_{c}") for c in amounts]))
+    within = Window.partitionBy(*pair, "__day").orderBy("ts", "seq").rowsBetween(*earlier)
+    sums = {c: F.coalesce(F.sum(f"__{c}").over(within), F.lit(0)) + F.col(f"__days_{c}") for c in amounts}
+    return rows.join(days, [*pair, "__day"]).withColumns(sums).drop("__day", *[f"__{c}" for c in amounts], *[f"__days_{c}" for c in amounts])
 
 
 def fulfillable_orders(reservations: DataFrame, needs: DataFrame, opening: DataFrame) -> DataFrame:
@@ -230,49 +242,30 @@ def fulfillable_orders(reservations: DataFrame, needs: DataFrame, opening: DataF
     on_hand). An order takes all its needs if each is at most what is left at its
     factory, else nothing; each order sees what earlier ones left.
 
-    The decision is sequential within a factory and independent across factories. Rows
-    are partitioned by factory and sorted by production order, and each task walks its
-    sorted rows with only the stock of its factories in memory; it never gathers a
-    factory's orders into one array.
+    Each order waits for the ones before it, but most can be decided at once. An order surely
+    fits if there is enough even when all undecided orders before it take theirs, and surely
+    fails if there is too little even when none of them does. Rounds of this settle the rest;
+    every round settles the first open order of each factory at least, and stock that is
+    plentiful or gone settles nearly all in the first. The sums behind it run per material,
+    factory and day, so the orders of one factory are spread over many tasks.
     """
-    rows = (reservations.join(needs, "order_id", "left")
-            .join(opening.select("material_id", "factory_id", F.col("on_hand").alias("opening")),
-                  ["material_id", "factory_id"], "left")
-            .select("factory_id", "ts", "seq", "order_id", "material_id",
-                    F.coalesce("quantity", F.lit(0)).cast("long").alias("need"),
-                    F.coalesce("opening", F.lit(0)).cast("long").alias("opening")))
-    ordered = (rows.repartition("factory_id")
-               .sortWithinPartitions("factory_id", "ts", "seq", "order_id"))
-
-    def decide(batches):
-        stock: dict = {}
-        pending_key, pending = None, []
-
-        def settle(key, items):
-            factory, order_id = key
-            ok = all(need <= stock.setdefault((factory, m), opening)
-                     for m, need, opening in items if m is not None)
-            if ok:
-                for m, need, _ in items:
-                    if m is not None:
-                        stock[(factory, m)] -= need
-            return (order_id, factory, ok)
-
-        for pdf in batches:
-            out = []
-            for factory, order_id, m, need, opening in zip(
-                    pdf["factory_id"], pdf["order_id"], pdf["material_id"], pdf["need"], pdf["opening"]):
-                key = (None if pd.isna(factory) else int(factory), int(order_id))
-                item = (None if pd.isna(m) else int(m), int(need), int(opening))
-                if key != pending_key:
-                    if pending_key is not None:
-                        out.append(settle(pending_key, pending))
-                    pending_key, pending = key, []
-                pending.append(item)
-            if out:
-                yield pd.DataFrame(out, columns=["order_id", "factory_id", "fulfillable"])
-        if pending_key is not None:
-            yield pd.DataFrame([settle(pending_key, pending)],
-                               columns=["order_id", "factory_id", "fulfillable"])
-
-    return ordered.mapInPandas(decide, FULFIL_SCHEMA)
+    rows = (reservations.join(needs, "order_id")
+            .join(opening.select("material_id", "factory_id", F.col("on_hand").alias("opening")), ["material_id", "factory_id"], "left")
+            .select("factory_id", "ts", "seq", "order_id", "material_id", F.col("quantity").alias("need"),
+                    F.coalesce("opening", F.lit(0)).alias("opening"), F.lit(False).alias("fits")))
+    needy, need = needs.select("order_id").distinct(), F.col("need")
+    while True:
+        # A recipe or a line of less than nothing gives materials back.
+        rows = _sums_before(rows, {"taken": F.when(F.col("fits"), need).otherwise(0),
+                                   "most": F.when(F.col("fits"), 0).otherwise(F.greatest(need, F.lit(0))),
+                                   "least": F.when(F.col("fits"), 0).otherwise(F.least(need, F.lit(0)))})
+        left = F.col("opening") - F.col("taken")
+        order = Window.partitionBy("order_id")
+        rows = durable(rows.withColumns({"fails": ~F.col("fits") & F.max(need > left - F.col("least")).over(order),
+                                         "fits": F.col("fits") | F.min(need <= left - F.col("most")).over(order)})
+                       .where("NOT fails").drop("fails", "taken", "most", "least"))
+        if rows.where("NOT fits").isEmpty():
+            break
+    supplied = rows.select("order_id").distinct().withColumn("fits", F.lit(True))
+    return (reservations.join(needy.withColumn("needy", F.lit(True)), "order_id", "left").join(supplied, "order_id", "left")
+            .select("order_id", "factory_id", (F.col("needy").isNull() | F.col("fits").isNotNull()).alias("fulfillable")))
