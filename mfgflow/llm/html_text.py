@@ -1,9 +1,10 @@
 """HTML extraction: the main text of web pages, without the templates of their sites.
 
 Every element's subtree gets a hash of its tags and text. Spark counts on how many pages
-of a host each hash occurs, and blocks outside the main part that recur on several of them
-are the site's template and are deleted. What marks itself as something else than the article, by its tag
-or by its class, goes as well, as such parts may differ from page to page.
+of a host each hash occurs. Blocks around the main part that recur on several of them are the
+site's template and are deleted, and so are boxes within the main part that several different
+articles have. What marks itself as something else than the article, by its tag or by its
+class, goes as well, as such parts may differ from page to page.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ OTHER_NAMES = frozenset("""ad ads adsense advert advertisement advertisements ad
     ad-banner ad-container ad-slot comment-body comment-list comments-area cookie-banner cookie-notice main-menu
     main-nav nav-menu related-posts share-buttons side-bar site-footer site-header site-nav social-links social-share
     widget-area""".split())
+COMMENT_NAMES = frozenset("comment comments comment-body comment-list reply replies respond".split())
 MAIN = frozenset(["article", "main"])
 # Blocks that hold others: menus and boxes, which may also stand between an article's paragraphs.
 GROUPS = frozenset("div dl ol section table ul".split())
@@ -42,11 +44,13 @@ GROUPS = frozenset("div dl ol section table ul".split())
 class Element:
     """An element with its parts, strings and elements in page order."""
 
-    __slots__ = ("tag", "names", "parts", "hash", "has_text", "has_main")
+    __slots__ = ("tag", "names", "parts", "hash", "has_text", "has_main", "has_plain_main", "chars", "own_chars")
 
     def __init__(self, tag: str, names: frozenset[str]) -> None:
         self.tag, self.names, self.parts = tag, names, []
         self.hash, self.has_text, self.has_main = 0, False, False
+        # Whether a main part is in it, but not in an aside or the like; text in all, and outside inner articles.
+        self.has_plain_main, self.chars, self.own_chars = False, 0, 0
 
     def close(self) -> None:
         """Set what depends on the parts, which are complete now."""
@@ -56,21 +60,32 @@ class Element:
                 if text := " ".join(part.split()):
                     self.has_text = True
                     seen.update(text)
+                    self.chars += len(text)
+                    self.own_chars += len(text)
             else:
                 self.has_text |= part.has_text
-                self.has_main |= part.has_main or part.tag in MAIN and not part.names & OTHER_NAMES
+                is_main = part.tag in MAIN and not part.names & OTHER_NAMES
+                self.has_main |= part.has_main or is_main
+                if part.tag not in OTHER_TAGS:
+                    self.has_plain_main |= is_main or part.has_plain_main and not part.names & OTHER_NAMES
+                    self.chars += part.chars
+                    self.own_chars += part.own_chars if part.tag != "article" else 0
                 seen.update(part.hash.to_bytes(8))
         self.hash = seen.intdigest()
 
-    def is_other(self, in_main: bool) -> bool:
+    def is_other(self, in_main: bool, plain_main: bool = False) -> bool:
         """Whether the element is something else than the article or what holds it.
 
-        ``in_main`` says that it lies in an article or main element.
+        ``in_main`` says that it lies in an article or main element. What holds such an element
+        is spared, unless ``plain_main``: then the page has one in an ordinary place, and those
+        in menus, sidebars or comments are not the article.
         """
-        if self.has_main or self.tag in MAIN or self.tag in ("html", "body"):
+        if self.tag in ("html", "body") or not plain_main and (self.has_main or self.tag in MAIN):
             return False
+        if self.tag in MAIN:
+            return bool(self.names & COMMENT_NAMES)
         if self.tag == "header":
-            return not in_main
+            return not in_main and not self.has_plain_main
         names = self.names - {"header"} if in_main else self.names
         return self.tag in OTHER_TAGS or bool(names & OTHER_NAMES)
 
@@ -146,8 +161,10 @@ def _own_part(root: Element, closed: list[Element], template: frozenset[int]) ->
 def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
     """The article's blocks, one a line, without the site's blocks, whose hashes are in ``template``.
 
-    If a page marks its main part, all of that part is taken and nothing else. In other
-    pages, the part with nearly all of the page's own text loses only groups of blocks.
+    If a page marks its main part, that part is taken and nothing else. An article within an
+    article is a comment or a teaser, unless it has more text than the outer one has besides.
+    The main part, or in other pages the part with nearly all of the page's own text, loses
+    only groups of blocks to the template.
     """
     return _text_of(*parse_page(html), template)
 
@@ -161,24 +178,27 @@ def _text_of(root: Element, closed: list[Element], template: frozenset[int] = fr
             lines.append(text)
         line.clear()
 
-    todo: list = [(root, False, False)]
+    todo: list = [(root, None, False)]
     while todo:
-        part, in_main, in_own = todo.pop()
+        part, main, in_own = todo.pop()
         if part is None:
             end_line()
         elif isinstance(part, str):
-            if in_main or not root.has_main:
+            if main or not root.has_main:
                 line.append(part)
         elif part.tag == "br":
             line.append(" ")
-        elif not part.is_other(in_main):
-            in_main, in_own = in_main or part.tag in MAIN, in_own or part is own_part
-            if part.hash in template and not in_main and not part.has_main and (not in_own or part.tag in GROUPS):
+        elif not part.is_other(main is not None, root.has_plain_main):
+            if part.tag == "article" and main and main.tag == "article" and part.chars <= main.own_chars:
+                continue
+            main, in_own = part if part.tag in MAIN else main, in_own or part is own_part
+            if part.hash in template and not part.has_main and part.tag not in MAIN and (
+                    part.tag in GROUPS or not main and not in_own):
                 continue
             if part.tag in BLOCKS:
                 end_line()
-                todo.append((None, in_main, in_own))
-            todo.extend((p, in_main, in_own) for p in reversed(part.parts))
+                todo.append((None, main, in_own))
+            todo.extend((p, main, in_own) for p in reversed(part.parts))
     end_line()
     return "\n".join(lines)
 
@@ -195,17 +215,33 @@ def _surroundings(root: Element) -> set[int]:
     return found
 
 
+def _boxes(root: Element) -> set[int]:
+    """Hashes of the groups of blocks with text within main parts."""
+    found, todo = set(), [(root, False)]
+    while todo:
+        part, in_main = todo.pop()
+        if part.has_text and not part.is_other(in_main, root.has_plain_main):
+            if in_main and part.tag in GROUPS and not part.has_main:
+                found.add(part.hash)
+            todo.extend((p, in_main or part.tag in MAIN) for p in part.parts if not isinstance(p, str))
+    return found
+
+
 def _subtree_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    signed = lambda h: h - (1 << 63)
     for batch in batches:
-        pages, hashes, marked = [], [], []
-        for html in batch.column(1):
-            root, closed = parse_page(html.as_py())
-            pages.append(xxhash.xxh3_64_intdigest(_text_of(root, closed)) - (1 << 63))
-            hashes.append([h - (1 << 63) for h in _surroundings(root)])
-            marked.append(root.has_main)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(pages, pa.int64()), pa.array(hashes, pa.list_(pa.int64())), batch.column(2),
-             pa.array(marked, pa.bool_())], ["host", "page", "subtrees", "key", "marked"])
+        rows = []
+        for host, html, key in zip(*(c.to_pylist() for c in batch.columns)):
+            root, closed = parse_page(html)
+            text = _text_of(root, closed)
+            rows.append((host, signed(xxhash.xxh3_64_intdigest(text)), list(map(signed, _surroundings(root))), key, False, not root.has_main))
+            if root.has_main and (boxes := _boxes(root)):
+                # Copies of an article with small changes are one article: they share its longest block.
+                longest = max(text.split("\n"), key=len)
+                rows.append((host, signed(xxhash.xxh3_64_intdigest(longest)), list(map(signed, boxes)), key, True, True))
+        types = [pa.string(), pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.bool_(), pa.bool_()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, types)],
+                                         ["host", "page", "subtrees", "key", "inner", "wanted"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,8 +255,9 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
     """All rows with their columns but the html, and ``text``, the page's main text.
 
     A block outside the main part belongs to a site's template if at least ``min_pages``
-    pages of the host have it; pages with the same text count once. ``text`` replaces a
-    column of that name. A null or empty page has an empty text; pages without a url are one host.
+    pages of the host have it; pages with the same text count once. So does a group of blocks
+    within the main parts of as many different articles. ``text`` replaces a column of that
+    name. A null or empty page has an empty text; pages without a url are one host.
     """
     others = [c for c in pages.columns if c not in (html_col, "text")]
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^(?:[^:/?#]+:)?//([^/?#]*)", 1)), F.lit(""))
@@ -228,13 +265,13 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
                         host.alias("host"))
     rows = rows.withColumn("key", F.xxhash64("html"))
     blocks = save(rows.select("host", "html", "key").mapInArrow(
-        _subtree_hashes, "host string, page bigint, subtrees array<bigint>, key bigint, marked boolean")
-        .select("host", "page", "key", "marked", F.explode("subtrees").alias("subtree")).distinct())
-    shared = (blocks.select("host", "page", "subtree").distinct().groupBy("host", "subtree").count()
-              .where(F.col("count") >= min_pages).select("host", "subtree"))
+        _subtree_hashes, "host string, page bigint, subtrees array<bigint>, key bigint, inner boolean, wanted boolean")
+        .select("host", "page", "key", "inner", "wanted", F.explode("subtrees").alias("subtree")).distinct())
+    shared = (blocks.select("host", "page", "inner", "subtree").distinct().groupBy("host", "inner", "subtree").count()
+              .where(F.col("count") >= min_pages).select("host", "inner", "subtree"))
     # Each page gets only its own shared blocks, as a large host has very many. Pages that
-    # mark their main part need none.
-    templates = save(blocks.where("NOT marked").join(shared, ["host", "subtree"])
+    # mark their main part need only those within it.
+    templates = save(blocks.where("wanted").join(shared, ["host", "inner", "subtree"])
                      .groupBy("host", "key").agg(F.collect_list("subtree").alias("template")))
     joined = rows.join(templates, ["host", "key"], "left").select("row", "html", "template")
     texts = joined.mapInArrow(_texts, f"row {rows.schema['row'].dataType.simpleString()}, text string")

@@ -58,6 +58,32 @@ def test_only_surroundings_are_templates(spark):
                      | {100 + k: "One article" for k in range(12)} | {200 + k: "One page" for k in range(12)})
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<article>Story</article><aside><article>Teaser</article></aside>", "Story"),
+    ("<nav><article>Menu</article></nav><main>Story</main><footer><article>End</article></footer>", "Story"),
+    ("<article>Story</article><div><article class=comment>me</article></div>", "Story"),
+    ("<article><p>A long story</p><div><article>I agree</article><article>So do I</article></div></article>", "A long story"),
+    ("<article><h2>News</h2><article><p>A long story</p></article></article>", "News\nA long story"),
+    ("<main><article>One</article><article>Two</article></main>", "One\nTwo"),
+    ("<form><div class=widget><article>Story</article></div></form>", "Story"),
+])
+def test_articles_elsewhere_are_not_the_article(html, text):
+    assert main_text(html) == text
+
+
+def test_boxes_that_different_articles_share_go(spark):
+    box = "<div><p>Read our paper every day</p></div>"
+    page = "<body><article><h1>Story {0}</h1><div><p>All about story {0}, as told in town</p></div>{1}<p>End {2}</p></article>"
+    rows = [(k, "http://a.example/", page.format(k, box, k)) for k in range(12)]
+    # Copies of one article, changed a little: what they share is the article itself.
+    rows += [(100 + k, "http://a.example/", page.format("X", box, k)) for k in range(15)]
+    rows += [(200 + k, "http://b.example/", page.format("Y", box, k)) for k in range(15)]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    whole = lambda name, end, box="": f"Story {name}\nAll about story {name}, as told in town\n{box}End {end}"
+    assert found == ({k: whole(k, k) for k in range(12)} | {100 + k: whole("X", k) for k in range(15)}
+                     | {200 + k: whole("Y", k, "Read our paper every day\n") for k in range(15)})
+
+
 def test_quality_on_held_out_labels(spark, sf_medium):
     labels = spark.read.parquet(os.path.join(sf_medium, "labels.parquet"))
     scored = quality_report(spark, sf_medium).join(labels, "doc_id").where("held_out").collect()
