@@ -69,12 +69,14 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Adds ``size`` (the words of the text, or what the column ``size`` says),
     ``source_size``, ``target`` (words that the mix should take from the source), ``taken``
-    (words of the document that the target covers, repeats counted) and ``positions``, the
-    training time of each time it is taken; columns of these names are replaced. Over the training, a source's weight goes from 1 - ``ramp`` to 1 + ``ramp``
-    times its mean if its weight is above the middle one, and the other way if below.
-
-    A source takes whole passes over its documents and then, in the same order, the rest
-    of its target, which may end within a document. Null sources
+    (words of the document that it takes, repeats counted) and ``positions``, the training time
+    of each time it is taken; columns of these names are replaced. Over the training, a source's
+    weight goes from 1 - ``ramp`` to 1 + ``ramp`` times its mean if its weight is above the
+    middle one, and the other way if below.
+
+    A source takes whole passes over its documents and then, in the same order, the rest of
+    its target. Texts stay whole: the document within which the target ends is taken if that
+    is at least as near to the target as leaving it out. Null sources
     are one source, null or empty texts have no words and are never taken, and rows with
     the same id are documents of their own. The order depends on ids and sizes only.
     """
@@ -104,8 +106,8 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     passes = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
     rest = F.round(F.col("target") - passes * F.col("source_size")).cast("long")
-    last = F.greatest(F.lit(0), F.least("size", rest - F.col("_before")))
-    times = F.when(F.col("size") > 0, passes + (last > 0).cast("long")).otherwise(0)
+    reached = 2 * (rest - F.col("_before")) >= F.col("size")
+    times = F.when(F.col("size") > 0, passes + reached.cast("long")).otherwise(0)
     # Demand up to time t is target * (t + slope * (t * t - t)); its inverse gives the position.
     slope = ramp * F.signum(F.col("_weight") - 2.0)
     position = lambda k: F.when(slope == 0, done(k)).otherwise(
@@ -113,7 +115,7 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     done = lambda k: F.least(F.lit(1.0), (k * F.col("source_size") + F.col("_before")) / F.col("target"))
     return placed.select(
         *(F.col(f"`{c}`") for c in others), "size", "source_size", "target",
-        (F.col("size") * passes + last).alias("taken"),
+        (F.col("size") * times).alias("taken"),
         F.when(times > 0, F.transform(F.sequence(F.lit(0), times - 1), position))
         .otherwise(F.array().cast("array<double>")).alias("positions"))
 
@@ -121,20 +123,16 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def mixed_documents(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """The mix itself: documents with their own columns, sorted by training position.
 
-    A document that is taken several times has as many rows. Texts stay whole: the document
-    within which its source's target ends is taken if that is at least as near to the target
-    as leaving it out. Options are those of ``plan_mix``.
+    A document that is taken several times has as many rows. Options are those of ``plan_mix``.
     """
     plan = plan_mix(docs, text_col=text_col, **options)
-    turns = plan.select("*", F.posexplode("positions").alias("turn", "position"))
-    covered = F.col("taken") - F.col("turn") * F.col("size")
-    return turns.where(2 * covered >= F.col("size")).orderBy("position", F.xxhash64(text_col)).select(*docs.columns)
+    return plan.select("*", F.explode("positions").alias("position")).orderBy("position", F.xxhash64(text_col)).select(*docs.columns)
 
 
 def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sizes, targets and words covered per document of the corpus, in training order.
+    """Sizes, targets and words taken per document of the corpus, in training order.
 
-    Documents that no target reaches come last, in random order.
+    Documents that the mix leaves out come last, in random order.
     """
     docs = save(corpus(spark, data_dir, "documents").select("doc_id", "source", word_count("text").alias("words")))
     plan = plan_mix(docs, size=F.col("words"))

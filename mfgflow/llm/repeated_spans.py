@@ -93,13 +93,17 @@ def _runs_by_anchor(window: int, shards: int):
             found = [Runs(text.as_py() or b"", window) for text in batch.column(2)]
             doc = np.repeat(np.arange(len(found)), [len(r.runs) for r in found])
             anchors = np.concatenate([np.zeros(0, np.uint64), *(r.anchors for r in found)])
+            shard = (anchors % np.uint64(shards)).astype(np.int64)
+            # A shard gets the ids of the documents it has records of, and those name them by their place.
+            pairs, place = np.unique(shard * max(1, len(found)) + doc, return_inverse=True)
+            of_shard, doc = np.divmod(pairs, max(1, len(found)))
             rows = deal_lists(
-                "shard", (anchors % np.uint64(shards)).astype(np.int32),
-                anchors=(anchors >> np.uint64(32)).astype(np.uint32).view(np.int32),
-                runs=_signed(np.concatenate([np.zeros(0, np.uint64), *(r.runs for r in found)])), doc=doc.astype(np.int16))
-            # The batch's ids go along once a row; its records name them by their number.
-            ids, groups = (pa.array([c.to_pylist()] * len(rows), pa.list_(c.type)) for c in (batch.column(1), batch.column(0)))
-            yield from rows.append_column("ids", ids).append_column("grps", groups).to_batches()
+                "shard", shard.astype(np.int32), anchors=(anchors >> np.uint64(32)).astype(np.uint32).view(np.int32),
+                runs=_signed(np.concatenate([np.zeros(0, np.uint64), *(r.runs for r in found)])),
+                doc=(place - np.searchsorted(of_shard, shard)).astype(np.int32))
+            ids, groups = (batch.column(c).to_numpy(zero_copy_only=False)[doc] for c in (1, 0))
+            names = deal_lists("shard", of_shard.astype(np.int32), ids=ids, grps=groups)
+            yield from rows.append_column("ids", names["ids"]).append_column("grps", names["grps"]).to_batches()
     return scan
 
 
@@ -237,7 +241,7 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     answer = "grp int, hashes array<bigint>, first array<bigint>, open array<boolean>"
     runs = save(rows.where("id IS NOT NULL").mapInArrow(
         _runs_by_anchor(window, groups),
-        "shard int, anchors array<int>, runs array<bigint>, doc array<smallint>, ids array<bigint>, grps array<int>")
+        "shard int, anchors array<int>, runs array<bigint>, doc array<int>, ids array<bigint>, grps array<int>")
         .groupBy("shard").applyInArrow(_sort_runs, answer))
     windows = save(rows.groupBy("grp").cogroup(runs.groupBy("grp")).applyInArrow(
         _open_windows(window, groups), "shard int, hashes array<bigint>, docs array<bigint>, grp int")

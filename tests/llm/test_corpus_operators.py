@@ -114,12 +114,13 @@ def test_mix_meets_its_targets(spark):
     docs = _sources(spark)
     plan = plan_mix(docs, part_docs=100).cache()
     assert plan.count() == docs.count()
-    assert plan.where("taken > 3 * size OR taken < 0 OR size(positions) != ceil(taken / greatest(size, 1))").count() == 0
+    assert plan.where("taken > 3 * size OR taken < 0 OR taken != size * size(positions)").count() == 0
     sources = plan.groupBy("source").agg(F.first("target").alias("target"), F.first("source_size").alias("size"),
                                          F.sum("taken").alias("taken"), F.sum("size").alias("sum")).collect()
     total = sum(r.size for r in sources)
     by_name = {r.source: r for r in sources}
-    assert all(abs(r.taken - r.target) <= 1 and r.size == r.sum and r.target <= 3 * r.size for r in sources)
+    # Half of the longest text, and rounding.
+    assert all(abs(r.taken - r.target) <= 26 and r.size == r.sum and r.target <= 3 * r.size for r in sources)
     assert sum(r.target for r in sources) == pytest.approx(total)
     assert by_name["small"].taken == 9 and by_name["tiny"].taken == 0
     free = {s: r.target / w for s, w in (("a", 1), ("b", 2), ("d", 3), (None, 3)) if (r := by_name[s]).target < 3 * r.size}
@@ -127,13 +128,10 @@ def test_mix_meets_its_targets(spark):
     mix = mixed_documents(docs, part_docs=100)
     assert mix.columns == docs.columns
     assert mix.join(docs, "text", "left_anti").count() == 0  # no text is cut
-    expected = Counter()
-    for r in plan.where("taken > 0").collect():
-        turns, rest = divmod(r.taken, r["size"])
-        expected[r.source] += r["size"] * (turns + (2 * rest >= r["size"]))
-    words = mix.groupBy("source").agg(F.sum(F.regexp_count("text", F.lit(r"\S+")))).collect()
-    assert dict(map(tuple, words)) == expected
-    assert all(abs(expected[r.source] - r.target) <= 26 for r in sources)  # half of the longest text, and rounding
+    # What the plan says of each document is what the mix takes.
+    planned = Counter({r.doc_id: r.taken for r in plan.groupBy("doc_id").agg(F.sum("taken").alias("taken")).where("taken > 0").collect()})
+    words = mix.groupBy("doc_id").agg(F.sum(F.regexp_count("text", F.lit(r"\S+")))).collect()
+    assert dict(map(tuple, words)) == planned
 
 
 def test_mix_keeps_the_last_document_whole(spark):
