@@ -158,6 +158,18 @@ def stock_breaches(ledger: DataFrame, opening: DataFrame) -> DataFrame:
                         "__f.required", "__f.incoming", "__f.on_hand")
 
 
+def expected_reservations(reserved: DataFrame, keys: list[str], periods: int) -> DataFrame:
+    """Quantity that a coming period should reserve per key, from those of the last ``periods``.
+
+    The number of reservations a period times their typical size. A few huge orders would
+    drown that, so quantities above nine tenths of their key's count as if they were just that
+    high. Materials in rare demand get the small share that a period of theirs reserves.
+    """
+    high = reserved.groupBy(*keys).agg(F.percentile_approx("d_required", 0.9).alias("high"))
+    return (reserved.join(high, keys).groupBy(*keys)
+            .agg((F.sum(F.least("d_required", "high")) / periods).alias("expected")))
+
+
 def as_written_receipts(purchase: DataFrame, status_change: DataFrame,
                         purchase_line: DataFrame) -> DataFrame:
     """Per material, what the original triggers add to on hand at every factory holding it.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mfgflow.functions.calendar import utc_week_start
+from mfgflow.operators import stock
 from mfgflow.plans.common import Tables
 from mfgflow.plans.lifecycle import order_states
 from mfgflow.plans.stock import reserve_movements
@@ -91,30 +92,21 @@ def material_demand_forecast(spark: SparkSession, data_dir: str, horizon_weeks:
                              history_weeks: int = 8, as_of_week: dt.date | None = None) -> DataFrame:
     """Forecast each material's weekly reservations for the next ``horizon_weeks`` weeks.
 
-    The history is the weekly quantity reserved by orders entering production (weeks
-    without reservations count as 0). The forecast is the median of the last
-    ``history_weeks`` weeks up to ``as_of_week`` (default: the last week with data),
-    repeated over the horizon: weekly demand has rare, very large orders, and the median
-    keeps one such week from setting the level of the next ones. Weeks start on Monday
-    (UTC). Each material's window is ``history_weeks`` rows, so the median is exact.
+    The history is what orders entering production reserved in the last ``history_weeks`` weeks
+    up to ``as_of_week`` (default: the last week with data). How often a material was reserved
+    and how much a time give the forecast (see ``expected_reservations``), the same for every
+    week ahead. Weeks start on Monday (UTC).
     """
-    moves = reserve_movements(Tables(spark, data_dir))
-    weekly = (moves.groupBy("material_id", utc_week_start("ts").alias("week_start"))
-              .agg(F.sum("d_required").cast("double").alias("quantity")))
-    if as_of_week is None:
-        last = weekly.agg(F.max("week_start")).first()[0]
-    else:
-        last = as_of_week
+    moves = durable(reserve_movements(Tables(spark, data_dir)).select(
+        "material_id", "d_required", utc_week_start("ts").alias("week_start")))
+    last = moves.agg(F.max("week_start")).first()[0] if as_of_week is None else as_of_week
     if last is None:
         return spark.createDataFrame([], "material_id long, week_start date, forecast double, basis_weeks int")
-    weekly = weekly.filter(F.col("week_start") <= F.lit(last))
-    first = F.date_sub(F.lit(last), 7 * (history_weeks - 1))
-    materials = weekly.select("material_id").distinct()
-    window_weeks = materials.select("material_id", F.explode(
-        F.sequence(first, F.lit(last), F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
-    recent = (window_weeks.join(weekly, ["material_id", "week_start"], "left")
-              .groupBy("material_id")
-              .agg(F.median(F.coalesce("quantity", F.lit(0.0))).alias("forecast")))
+    known = moves.where(F.col("week_start") <= F.lit(last))
+    recent = stock.expected_reservations(known.where(F.col("week_start") > F.date_sub(F.lit(last), 7 * history_weeks)),
+                                         ["material_id"], history_weeks)
+    recent = known.select("material_id").distinct().join(recent, "material_id", "left").select(
+        "material_id", F.coalesce("expected", F.lit(0.0)).alias("forecast"))
     ahead = F.explode(F.sequence(F.date_add(F.lit(last), 7), F.date_add(F.lit(last), 7 * horizon_weeks),
                                  F.expr("INTERVAL 7 DAYS")))
     return recent.select("material_id", ahead.alias("week_start"), "forecast",
@@ -123,7 +115,7 @@ def material_demand_forecast(spark: SparkSession, data_dir: str, horizon_weeks:
 
 def forecast_error(spark: SparkSession, data_dir: str, horizon_weeks: int = 4) -> DataFrame:
     """Back-test: forecast from the history before the last ``horizon_weeks`` weeks and
-    compare with what was then reserved, against a zero forecast."""
+    compare with what was then reserved, against forecasting 0 and 1."""
     moves = reserve_movements(Tables(spark, data_dir))
     weekly = (moves.groupBy("material_id", utc_week_start("ts").alias("week_start"))
               .agg(F.sum("d_required").cast("double").alias("actual")))
@@ -132,4 +124,4 @@ def forecast_error(spark: SparkSession, data_dir: str, horizon_weeks: int = 4) -
     fc = material_demand_forecast(spark, data_dir, horizon_weeks, as_of_week=cut)
     joined = fc.join(weekly, ["material_id", "week_start"], "left").fillna(0.0, ["actual"])
     return joined.agg(F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mae_forecast"),
-                      F.avg(F.abs(F.col("actual"))).alias("mae_zero"))
+                      F.avg(F.abs(F.col("actual"))).alias("mae_zero"), F.avg(F.abs(F.col("actual") - 1)).alias("mae_one"))

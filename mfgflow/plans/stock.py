@@ -173,22 +173,15 @@ def reorder_plan(spark: SparkSession, data_dir: str,
                  periods: int = 6, period_days: int = 28) -> DataFrame:
     """What to order per material and factory, so that stock covers reservations and demand.
 
-    Nothing from ``as_of`` on counts. The forecast is what a middling period of the last
-    few reserved (their median), and at least 1 for a pair that was in demand at all: a few
-    huge orders don't move it.
+    Nothing from ``as_of`` on counts. The forecast follows from how often the last few periods
+    reserved the material there and how much a time (see ``expected_reservations``).
     """
     t = Tables(spark, data_dir)
     t.put("status_change", t["status_change"].where(F.col("ts") < F.lit(as_of)))
     pair = ["material_id", "factory_id"]
-    age = F.floor((F.unix_seconds(F.lit(as_of)) - 1 - F.unix_seconds("ts")) / (period_days * 86400))
-    demand = (reserve_movements(t).withColumn("period", age).where(F.col("period") < periods)
-              .groupBy(*pair, "period").agg(F.sum("d_required").alias("reserved"))
-              .groupBy(*pair).agg(F.collect_list("reserved").alias("reserved")))
-    # A pair has at most one sum a period; periods without one reserved nothing.
-    all_periods = F.array_sort(F.concat("reserved", F.array_repeat(F.lit(0).cast("long"), F.lit(periods) - F.size("reserved"))))
-    median = F.floor((all_periods[(periods - 1) // 2] + all_periods[periods // 2]) / 2)
-    forecasts = demand.select(*pair, F.greatest(median, (F.array_max("reserved") > 0).cast("long")).alias("forecast"))
-    forecast = F.coalesce("forecast", F.lit(0)).cast("long")
+    recent = reserve_movements(t).where(F.col("ts") >= F.lit(as_of - dt.timedelta(days=periods * period_days)))
+    forecasts = stock.expected_reservations(recent, pair, periods).withColumnRenamed("expected", "forecast")
+    forecast = F.floor(F.greatest(F.coalesce("forecast", F.lit(0)), F.lit(0))).cast("long")
     return position(t).join(forecasts, pair, "left").select(
         *pair, "required", "incoming", "on_hand", forecast.alias("forecast"),
         F.greatest(F.lit(0), F.col("required") + forecast - F.col("on_hand") - F.col("incoming")).cast("long").alias("order_qty"))

@@ -278,9 +278,10 @@ def test_cancellation_risk_quality(spark, data_root, tmp_path):
     assert abs(h.p_cancel.mean() - y.mean()) <= 0.02
 
 
-def test_forecast_beats_zero_on_held_out_weeks(spark, data_root):
-    err = models.forecast_error(spark, f"{data_root}/sf0.01").first()
-    assert err.mae_forecast < err.mae_zero
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_forecast_beats_zero_on_held_out_weeks(spark, data_root, folder):
+    err = models.forecast_error(spark, f"{data_root}/{folder}").first()
+    assert err.mae_forecast < min(err.mae_zero, err.mae_one)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

@@ -77,13 +77,18 @@ def test_nightly_run_chains_its_steps(spark, data_root, tmp_path):
     assert final.where("status = 5").count() > spark.read.parquet(f"{folder}/sales_order.parquet").where("status = 5").count()
 
 
-def test_reorder_plan_covers_demand(spark, data_root):
-    """Most pairs' forecast is closer than none would be, and orders fill exactly the gap."""
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_reorder_plan_covers_demand(spark, data_root, scale):
+    """Forecasts are closer than 0 or 1 would be, for most pairs and in all, and orders fill exactly the gap."""
     from pyspark.sql import functions as F
-    folder = f"{data_root}/sf0.01"
+    folder = f"{data_root}/{scale}"
     plan = {(r.material_id, r.factory_id): r for r in stock.reorder_plan(spark, folder).collect()}
     assert all(r.order_qty == max(0, r.required + r.forecast - r.on_hand - r.incoming) for r in plan.values())
     actual = (stock.reserve_materials(spark, folder).where("ts >= '2025-12-01' AND ts < '2025-12-29'")
               .groupBy("material_id", "factory_id").agg(F.sum("d_required").alias("qty")).where("qty > 0").collect())
     near = [abs(plan[pair].forecast - r.qty) < r.qty for r in actual if (pair := (r.material_id, r.factory_id)) in plan]
     assert len(near) >= 50 and sum(near) / len(near) >= 0.8
+    demand = {(r.material_id, r.factory_id): r.qty for r in actual}
+    miss = {name: sum(abs(demand.get(pair, 0) - (r.forecast if guess is None else guess)) for pair, r in plan.items())
+            for name, guess in (("forecast", None), ("0", 0), ("1", 1))}
+    assert miss["forecast"] < min(miss["0"], miss["1"])
