@@ -77,6 +77,18 @@ def test_nightly_run_chains_its_steps(spark, data_root, tmp_path):
     assert final.where("status = 5").count() > spark.read.parquet(f"{folder}/sales_order.parquet").where("status = 5").count()
 
 
+def test_second_night_with_the_same_feed_changes_nothing(spark, data_root, tmp_path):
+    from mfgflow.plans.nightly import nightly_run, tables_after
+    first, second = str(tmp_path / "1"), str(tmp_path / "2")
+    nightly_run(spark, f"{data_root}/odd", first)
+    nightly_run(spark, f"{data_root}/odd", second, previous=first)
+    before, after = tables_after(first), tables_after(second)
+    for name in before:
+        # Rows that loading sets aside go in the first night; what it leaves stays.
+        rows = [sorted(map(repr, spark.read.parquet(*t[name]).collect())) for t in (before, after)]
+        assert rows[0] == rows[1], name
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_reorder_plan_covers_demand(spark, data_root, scale):
     """Forecasts are closer than 0 or 1 would be, for most pairs and in all, and orders fill exactly the gap."""
