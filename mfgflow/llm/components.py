@@ -13,6 +13,20 @@ def _ways(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").union(edges.where("a <> b").select("b", "a"))
 
 
+def _with_roots(edges: DataFrame, total: int) -> DataFrame:
+    """Edges with ``root``, the smallest node that ``a`` touches, itself included.
+
+    A node with more than 1/256 of ``total`` edges gets its root by broadcast, so that its
+    edges stay where they are instead of meeting in one task. With at most twice ``total``
+    edges there are fewer than 512 such nodes, whatever the graph's size.
+    """
+    roots = edges.groupBy("a").agg(F.least("a", F.min("b")).alias("root"), F.count("*").alias("links"))
+    hubs = roots.where(F.col("links") > total / 256).select("a", F.col("root").alias("hub_root"))
+    marked = edges.join(F.broadcast(hubs), "a", "left")
+    others = marked.where("hub_root IS NULL").join(roots, "a").select("a", "b", "root")
+    return marked.where("hub_root IS NOT NULL").select("a", "b", F.col("hub_root").alias("root")).union(others)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(``node``, ``component``) for every node of the edges (``a``, ``b``), two long ids.
 
@@ -28,13 +42,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = save(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
     before = checksum(edges)
     while before[0]:
-        both = _ways(edges)
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
-        edges = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
-        edges = save(edges)
-        least = edges.groupBy("a").agg(F.min("b").alias("root"))
-        lower = edges.join(least, "a").where("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b"))
-        edges = save(lower.union(least).distinct())
+        higher = _with_roots(_ways(edges), before[0]).where("b > a")
+        edges = save(higher.select(F.col("b").alias("a"), F.col("root").alias("b")).distinct())
+        lower = _with_roots(edges, before[0]).where("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b"))
+        edges = save(lower.union(edges.groupBy("a").agg(F.min("b"))).distinct())
         after = checksum(edges)
         if after == before:
             break

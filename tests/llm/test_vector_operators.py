@@ -81,6 +81,14 @@ def test_components_of_long_paths(spark):
     assert in_order(found.collect()) == in_order([(k, 0) for k in range(41)] + [(50, 50), (70, 50), (90, 50)])
 
 
+def test_components_around_hubs(spark):
+    """Most edges touch one of two nodes, the largest and the smallest of their components."""
+    edges = [(9999, k) for k in range(10, 1500)] + [(5, k) for k in range(2000, 3500)] + [(4000, 4001), (1499, 4002)]
+    found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
+    expected = [(k, 10) for k in [*range(10, 1500), 4002, 9999]] + [(k, 5) for k in [5, *range(2000, 3500)]]
+    assert in_order(found.collect()) == in_order([*expected, (4000, 4000), (4001, 4000)])
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert top_inner_products(none, none).collect() == []
