@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mfgflow.operators import lifecycle, relational
+from mfgflow.operators.quantiles import exact_quantiles
 from mfgflow.plans.common import Tables
+from mfgflow.plans.lifecycle import purchase_states
+from mfgflow.sources.tables import durable
 
 DEFAULT_AS_OF = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
 
@@ -72,3 +75,19 @@ def open_purchase_backlog(spark: SparkSession, data_dir: str,
             .select("purchase_id", "factory_id", "purchased_at",
                     F.coalesce("total_qty", F.lit(0)).cast("long").alias("total_qty"),
                     age.cast("int").alias("age_days")))
+
+
+def vendor_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from purchase to receipt per vendor: mean, median and 90th percentile.
+
+    A purchase counts once for each of its vendors. Only receipts in the change feed have a
+    time; purchases that were stored as received aren't measured.
+    """
+    t = Tables(spark, data_dir)
+    days = (F.unix_micros("received_at") - F.unix_micros("purchased_at")) / 86_400_000_000
+    states = purchase_states(t).select(F.col("id").alias("purchase_id"), "status", days.alias("days"))
+    supplied = durable(t["purchase_line"].select("purchase_id", "vendor_id").distinct().join(states, "purchase_id")
+                       .where("days IS NOT NULL OR status = 1"))
+    vendors = supplied.groupBy("vendor_id").agg(
+        F.count("days").alias("n_received"), F.count_if(F.col("status") == 1).alias("n_waiting"), F.avg("days").alias("avg_days"))
+    return vendors.join(exact_quantiles(supplied, "vendor_id", "days", {"median_days": 0.5, "p90_days": 0.9}), "vendor_id", "left")

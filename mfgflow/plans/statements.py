@@ -115,3 +115,49 @@ MATERIALS_RESERVED_PER_WEEK = """
 SELECT material_id, CAST(date_trunc('week', ts) AS DATE) AS week_start, CAST(SUM(d_required) AS BIGINT) AS quantity,
        COUNT(DISTINCT source_id) AS n_orders FROM reservation GROUP BY ALL
 """
+
+DAYS_TO_RECEIPT_PER_VENDOR = """
+WITH s AS (SELECT DISTINCT l.purchase_id, l.vendor_id, p.status, epoch_us(p.received_at) - epoch_us(p.purchased_at) AS us
+           FROM purchase_line l JOIN current_purchase p ON p.id = l.purchase_id)
+SELECT vendor_id, COUNT(us) AS n_received, COUNT(*) FILTER (status = 1) AS n_waiting, AVG(us / 86400e6) AS avg_days,
+       quantile_cont(us / 86400e6, 0.5) AS median_days, quantile_cont(us / 86400e6, 0.9) AS p90_days
+FROM s GROUP BY vendor_id HAVING n_received > 0 OR n_waiting > 0
+"""
+
+ORDERS_TO_COLLECT = """
+WITH w AS (SELECT l.order_id, SUM(l.qty * COALESCE(g.grams, 1000)) / 1000 AS kg
+           FROM order_line l LEFT JOIN product_weight g ON g.product_id = l.product_id GROUP BY 1),
+o AS (SELECT *, regexp_replace(postal_code, '[^0-9]', '', 'g') AS digits FROM current_order JOIN sales_order USING (id) WHERE current_order.status = 3),
+c AS (SELECT id, any_value(company_name) AS company_name, any_value(phone) AS phone FROM company GROUP BY id),
+r AS (SELECT o.id AS order_id, o.courier_id, c.company_name, c.phone, trim(o.address) AS address,
+             CASE length(digits) WHEN 5 THEN digits WHEN 4 THEN '0' || digits END AS postal_code, COALESCE(w.kg, 0) AS weight_kg,
+             COALESCE(w.kg, 0) * k.fee_per_kg AS fee, k.id IS NOT NULL AND c.id IS NOT NULL AS known
+      FROM o LEFT JOIN c ON c.id = o.customer_id LEFT JOIN w ON w.order_id = o.id LEFT JOIN courier k ON k.id = o.courier_id)
+SELECT * EXCLUDE (known), known AND postal_code IS NOT NULL AS ready FROM r
+"""
+
+EARNINGS_PER_DELIVERED_ORDER = """
+WITH n AS (SELECT purchase_id, COUNT(*) AS n FROM purchase_line GROUP BY 1),
+price AS (SELECT l.material_id, SUM(p.amount / n.n) / SUM(l.qty) AS price
+          FROM purchase_line l JOIN n ON n.purchase_id = l.purchase_id JOIN current_purchase p ON p.id = l.purchase_id
+          WHERE p.status IS DISTINCT FROM 3 GROUP BY 1 HAVING SUM(l.qty) > 0),
+m AS (SELECT o.order_id, SUM(o.quantity * price.price) AS cost, COUNT(*) FILTER (price.price IS NULL) AS n
+      FROM order_need o LEFT JOIN price ON price.material_id = o.material_id GROUP BY 1),
+w AS (SELECT l.order_id, SUM(l.qty * COALESCE(g.grams, 1000)) / 1000 AS kg
+      FROM order_line l LEFT JOIN product_weight g ON g.product_id = l.product_id GROUP BY 1),
+r AS (SELECT o.id AS order_id, o.customer_id, o.payment, COALESCE(m.cost, 0) AS material_cost, COALESCE(m.n, 0) AS n_unpriced,
+             COALESCE(w.kg * k.fee_per_kg, 0) AS shipping_cost
+      FROM current_order o LEFT JOIN m ON m.order_id = o.id LEFT JOIN w ON w.order_id = o.id LEFT JOIN courier k ON k.id = o.courier_id
+      WHERE o.status = 5)
+SELECT *, payment - material_cost - shipping_cost AS margin FROM r
+"""
+
+SURPLUS_SENT_TO_FACTORIES = """
+WITH g AS (SELECT material_id, factory_id, on_hand - required AS gap FROM current_stock WHERE on_hand <> required),
+q AS (SELECT material_id, factory_id, gap > 0 AS sends, abs(gap) AS amount,
+             SUM(abs(gap)) OVER (PARTITION BY material_id, gap > 0 ORDER BY abs(gap) DESC, factory_id) AS upto FROM g)
+SELECT s.material_id, s.factory_id AS from_factory_id, r.factory_id AS to_factory_id,
+       CAST(least(s.upto, r.upto) - greatest(s.upto - s.amount, r.upto - r.amount) AS BIGINT) AS quantity
+FROM q s JOIN q r ON r.material_id = s.material_id AND s.sends AND NOT r.sends
+WHERE least(s.upto, r.upto) > greatest(s.upto - s.amount, r.upto - r.amount)
+"""

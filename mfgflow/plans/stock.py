@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mfgflow.operators import lots, stock
+from mfgflow.operators import lots, stock, transfers
 from mfgflow.operators.relational import material_requirements
 from mfgflow.functions.calendar import utc_week_start
 from mfgflow.plans.common import Tables
@@ -168,6 +168,21 @@ def trace_lots(spark: SparkSession, data_dir: str) -> DataFrame:
         "purchase_id", "material_id", "order_id", "factory_id", "customer_id", "quantity")
 
 
+def transfer_stock(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which factories send surplus material to those that lack it, before anything is bought.
+
+    Writes the closing balances as they will be after the transfers (``inventory``) and the
+    transfers themselves, which it returns.
+    """
+    folder = out_dir or run_dir(spark, "transfer_stock")
+    closing = durable(position(Tables(spark, data_dir)))
+    path = os.path.join(folder, "transfers")
+    transfers.plan_transfers(closing).write.mode("errorifexists").parquet(path)
+    planned = spark.read.parquet(path)
+    transfers.after_transfers(closing, planned).write.mode("errorifexists").parquet(os.path.join(folder, "inventory"))
+    return planned
+
+
 def reorder_plan(spark: SparkSession, data_dir: str,
                  as_of: dt.datetime = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc),
                  periods: int = 6, period_days: int = 28) -> DataFrame:

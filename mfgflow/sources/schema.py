@@ -37,13 +37,14 @@ SCHEMAS: dict[str, T.StructType] = {
     "request_log": _struct(("request_id", L), ("ts", TS), ("proc", S), ("body", S)),
 }
 
-# Couriers, vendors and staff. No daily job loads or writes them.
+# Couriers, vendors, staff and weights. No daily job loads or writes them.
 OTHER_SCHEMAS: dict[str, T.StructType] = {
     "courier": _struct(("id", L), ("name", S), ("phone", S), ("fee_per_kg", I)),
     "vendor": _struct(("id", L), ("name", S), ("address", S), ("phone", S)),
     "employee": _struct(("id", L), ("factory_id", L), ("title", S), ("family_name", S),
                         ("given_name", S), ("birth_date", T.DateType()), ("home_address", S),
                         ("monthly_salary", I)),
+    "product_weight": _struct(("product_id", L), ("grams", I)),
 }
 
 # Values a column takes when an insert omits it ("now" is the insert time).

@@ -10,7 +10,8 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["factory", "material", "product", "bom", "inventory", "company", "sales_order",
-          "order_line", "purchase", "purchase_line", "status_change", "request_log", "courier", "vendor", "employee"]
+          "order_line", "purchase", "purchase_line", "status_change", "request_log", "courier", "vendor", "employee",
+          "product_weight"]
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:

@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from mfgflow.plans import lifecycle, purchasing, reports, statements, stock
+from mfgflow.plans import deliveries, lifecycle, purchasing, reports, statements, stock
 from tests import brute
 from tests.oracle import TABLES, assert_same_rows
 
@@ -21,6 +21,8 @@ CASES = [
     (reports.courier_weekly_volume, statements.SHIPMENTS_PER_COURIER_AND_WEEK), (purchasing.open_purchase_backlog, statements.PURCHASES_NOT_RECEIVED),
     (stock.material_shortfall, statements.STOCK_BELOW_RESERVATIONS), (stock.stock_days_of_cover, statements.DAYS_THAT_STOCK_LASTS),
     (stock.weekly_material_demand, statements.MATERIALS_RESERVED_PER_WEEK),
+    (purchasing.vendor_lead_times, statements.DAYS_TO_RECEIPT_PER_VENDOR), (deliveries.courier_manifests, statements.ORDERS_TO_COLLECT),
+    (deliveries.order_margins, statements.EARNINGS_PER_DELIVERED_ORDER), (stock.transfer_stock, statements.SURPLUS_SENT_TO_FACTORIES),
 ]
 
 
