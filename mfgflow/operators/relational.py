@@ -84,3 +84,16 @@ def status_changes(before: DataFrame, after: DataFrame, key: str = "id",
     return (b.join(a, "__k", "inner")
             .filter(~F.col("old_status").eqNullSafe(F.col("new_status")))
             .withColumnRenamed("__k", key))
+
+
+def changed_rows(before: DataFrame, after: DataFrame, key: str = "id") -> DataFrame:
+    """Rows of ``after`` that differ from ``before``'s row of the same key, with ``changed_columns``.
+
+    Names of the differing columns are in ascending order. Two nulls are equal. Keys that only
+    one side has are left out.
+    """
+    columns = sorted(c for c in after.columns if c != key)
+    old = before.select(key, F.struct(*columns).alias("__old"))
+    differing = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"__old.{c}")), c) for c in columns]))
+    return (after.join(old, key).withColumn("changed_columns", differing)
+            .where(F.size("changed_columns") > 0).select(*after.columns, "changed_columns"))
