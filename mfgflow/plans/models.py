@@ -46,7 +46,7 @@ def placement_features(t: Tables) -> DataFrame:
         F.coalesce("n_products", F.lit(0)).cast("double").alias("n_products"),
         F.log1p(F.coalesce("__qty", F.lit(0.0))).alias("log_qty"),
         F.log1p(F.greatest(F.col("payment").cast("double"), F.lit(0.0))).alias("log_payment"),
-        F.log1p(F.coalesce("__value", F.lit(0.0))).alias("log_list_value"),
+        F.log1p(F.greatest(F.coalesce("__value", F.lit(0.0)), F.lit(0.0))).alias("log_list_value"),
         (F.unix_seconds("ordered_at") / 86400.0).alias("order_day"),
         F.month("ordered_at").cast("double").alias("order_month"),
         F.dayofweek("ordered_at").cast("double").alias("order_dow"),
