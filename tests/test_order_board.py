@@ -28,7 +28,7 @@ def _sorted(df):
 def test_board_equals_batch(spark, data_root, tmp_path, folder, parts):
     data = str(tmp_path / "data")
     split_copy(spark, f"{data_root}/{folder}", data, "status_change", "seq", parts)
-    board = _sorted(stream_order_board(spark, data, str(tmp_path / "out")))
+    board = _sorted(stream_order_board(spark, data, str(tmp_path / "out"), max_files_per_trigger=1))
     assert board == _counts(spark, data)
     assert sum(n for *_, n in board) == read_table(spark, data, "sales_order").count()
 
@@ -41,9 +41,9 @@ def test_restart_goes_on_with_new_changes(spark, data_root, tmp_path):
     # Later-stamped changes come first: the rest of the feed corrects what they did.
     for part in ("part-0000.parquet", "part-0001.parquet"):
         shutil.move(f"{feed}/{part}", f"{later}/{part}")
-    assert _sorted(stream_order_board(spark, data, out)) == _counts(spark, data)
+    assert _sorted(stream_order_board(spark, data, out, max_files_per_trigger=1)) == _counts(spark, data)
     for part in os.listdir(later):
         shutil.copy(f"{later}/{part}", f"{feed}/{part}")
-    assert _sorted(stream_order_board(spark, data, out)) == _counts(spark, data)
-    again = _rows(stream_order_board(spark, data, out).selectExpr("sum(n_orders)"))
+    assert _sorted(stream_order_board(spark, data, out, max_files_per_trigger=1)) == _counts(spark, data)
+    again = _rows(stream_order_board(spark, data, out, max_files_per_trigger=1).selectExpr("sum(n_orders)"))
     assert again == [(read_table(spark, data, "sales_order").count(),)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,20 +66,20 @@ def feed_split(spark, data_root, tmp_path_factory):
 
 
 def test_stream_intake_equals_batch(spark, log_split, data_root, tmp_path):
-    streamed = s_intake.stream_order_intake(spark, log_split, str(tmp_path / "s"))
+    streamed = s_intake.stream_order_intake(spark, log_split, str(tmp_path / "s"), max_files_per_trigger=1)
     batch = intake.place_orders(spark, f"{data_root}/sf0.001", str(tmp_path / "b"))
     assert _rows(streamed) == _rows(batch)
 
 
 def test_stream_intake_restart_repeats_nothing(spark, log_split, tmp_path):
     out = str(tmp_path / "s")
-    first = _rows(s_intake.stream_order_intake(spark, log_split, out))
-    again = _rows(s_intake.stream_order_intake(spark, log_split, out))
+    first = _rows(s_intake.stream_order_intake(spark, log_split, out, max_files_per_trigger=1))
+    again = _rows(s_intake.stream_order_intake(spark, log_split, out, max_files_per_trigger=1))
     assert first == again
 
 
 def test_stream_quarantine_equals_screen(spark, log_split, data_root, tmp_path):
-    routed = s_quarantine.stream_payload_quarantine(spark, log_split, str(tmp_path / "q"))
+    routed = s_quarantine.stream_payload_quarantine(spark, log_split, str(tmp_path / "q"), max_files_per_trigger=1)
     screened = intake.screen_payloads(spark, f"{data_root}/sf0.001").select(
         "request_id", "proc",
         F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined").alias("routed"), "reason")
@@ -86,7 +87,7 @@ def test_stream_quarantine_equals_screen(spark, log_split, data_root, tmp_path):
 
 
 def test_stream_demand_equals_batch(spark, log_split, data_root, tmp_path):
-    streamed = s_demand.stream_material_demand(spark, log_split, str(tmp_path / "d"))
+    streamed = s_demand.stream_material_demand(spark, log_split, str(tmp_path / "d"), max_files_per_trigger=1)
     t_bom = read_table(spark, f"{data_root}/sf0.001", "bom")
     intake.place_orders(spark, f"{data_root}/sf0.001", str(tmp_path / "b"))
     lines = spark.read.parquet(str(tmp_path / "b" / "order_line"))
@@ -101,7 +102,7 @@ def _non_late(spark, folder):
 
 
 def test_stream_order_status_equals_batch(spark, feed_split, data_root, tmp_path):
-    streamed = s_status.stream_order_status(spark, feed_split, str(tmp_path / "o"))
+    streamed = s_status.stream_order_status(spark, feed_split, str(tmp_path / "o"), max_files_per_trigger=1)
     so = read_table(spark, f"{data_root}/sf0.001", "sales_order")
     from mfgflow.operators.lifecycle import validate_order_events
     batch = validate_order_events(so, _non_late(spark, f"{data_root}/sf0.001"))
@@ -113,7 +114,7 @@ def test_stream_status_of_a_feed_out_of_order(spark, data_root, tmp_path):
     from mfgflow.operators.lifecycle import order_state, validate_order_events
     folder = str(tmp_path / "data")
     split_copy(spark, f"{data_root}/odd", folder, "status_change", "seq", 4)
-    streamed = s_status.stream_order_status(spark, folder, str(tmp_path / "o"))
+    streamed = s_status.stream_order_status(spark, folder, str(tmp_path / "o"), max_files_per_trigger=1)
     orders = read_table(spark, f"{data_root}/odd", "sales_order")
     batch = validate_order_events(orders, _non_late(spark, f"{data_root}/odd"))
     assert _rows(streamed) == _rows(batch)
@@ -124,7 +125,7 @@ def test_stream_status_of_a_feed_out_of_order(spark, data_root, tmp_path):
 
 
 def test_stream_purchase_status_equals_batch(spark, feed_split, data_root, tmp_path):
-    streamed = s_status.stream_purchase_status(spark, feed_split, str(tmp_path / "p"))
+    streamed = s_status.stream_purchase_status(spark, feed_split, str(tmp_path / "p"), max_files_per_trigger=1)
     pu = read_table(spark, f"{data_root}/sf0.001", "purchase")
     from mfgflow.operators.lifecycle import validate_purchase_events
     batch = validate_purchase_events(pu, _non_late(spark, f"{data_root}/sf0.001"))
@@ -132,6 +133,32 @@ def test_stream_purchase_status_equals_batch(spark, feed_split, data_root, tmp_p
 
 
 def test_stream_stock_equals_batch(spark, feed_split, data_root, tmp_path):
-    streamed = s_stock.stream_stock(spark, feed_split, str(tmp_path / "k"))
+    streamed = s_stock.stream_stock(spark, feed_split, str(tmp_path / "k"), max_files_per_trigger=1)
     batch = stock.stock_position(spark, f"{data_root}/sf0.001", str(tmp_path / "b"))
     assert _rows(streamed) == _rows(batch)
+
+
+def test_many_small_files_are_one_batch(spark, log_split, tmp_path):
+    one = s_quarantine.stream_payload_quarantine(spark, log_split, str(tmp_path / "one"))
+    four = s_quarantine.stream_payload_quarantine(spark, log_split, str(tmp_path / "four"), max_files_per_trigger=1)
+    assert [len(os.listdir(tmp_path / name / "output" / "routing")) for name in ("one", "four")] == [1, 4]
+    assert _rows(one) == _rows(four)
+
+
+def test_orders_are_numbered_as_they_arrive(spark, log_split, tmp_path):
+    """Newest calls first: ids follow the arrival, in one batch, in several and after a restart."""
+    data, feed = str(tmp_path / "data"), str(tmp_path / "data" / "request_log.parquet")
+    shutil.copytree(log_split, data)
+    arrived = []
+    for k, part in enumerate(sorted(os.listdir(feed), reverse=True)):
+        rows = pd.read_parquet(f"{feed}/{part}", dtype_backend="pyarrow").iloc[::-1]
+        rows.to_parquet(f"{feed}/{part}", index=False)
+        os.utime(f"{feed}/{part}", (1_700_000_000 + k, 1_700_000_000 + k))
+        arrived.extend(rows.request_id)
+    place = {request: k for k, request in reversed(list(enumerate(arrived)))}
+    results = [s_intake.stream_order_intake(spark, data, str(tmp_path / str(files)), max_files_per_trigger=files).collect()
+               for files in (None, 1, 1)]
+    accepted = sorted((r.order_id, place[r.request_id]) for r in results[0] if r.order_id)
+    assert len(accepted) > 100 and [p for _, p in accepted] == sorted(p for _, p in accepted)
+    assert accepted[-1][0] - accepted[0][0] == len(accepted) - 1
+    assert sorted(results[0]) == sorted(results[1]) == sorted(results[2])
