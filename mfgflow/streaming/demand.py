@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mfgflow.operators import intake
 from mfgflow.plans.common import Tables
+from mfgflow.sources.tables import durable
 from mfgflow.streaming.common import job_folders, last_batch, run_until_drained, write_batch
 from mfgflow.streaming.intake import order_calls_stream
 
@@ -20,7 +21,7 @@ DEMAND_SCHEMA = "material_id long, quantity long"
 
 
 def stream_material_demand(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           max_files_per_trigger: int = 1) -> DataFrame:
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Total material needs of all accepted orders, kept current per batch."""
     t = Tables(spark, data_dir)
     output, checkpoint = job_folders(spark, "stream_material_demand", out_dir)
@@ -29,7 +30,7 @@ def stream_material_demand(spark: SparkSession, data_dir: str, out_dir: str | No
               .agg(F.sum(F.col("qty").cast("long")).alias("recipe_qty")))
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        parts = intake.place_orders(batch, t["company"], products, 0)
+        parts = intake.place_orders(durable(batch), t["company"], products, 0)
         demand = (parts["order_line"].join(recipe, "product_id", "inner")
                   .groupBy("material_id")
                   .agg(F.sum(F.col("qty").cast("long") * F.col("recipe_qty")).alias("quantity")))
