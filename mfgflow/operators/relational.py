@@ -11,6 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+LINES_PER_TASK = 500_000
+
+
+def lines_of_orders(order_line: DataFrame, orders: DataFrame) -> DataFrame:
+    """The lines whose ``order_id`` is among ``orders``, dealt by order for their recipes.
+
+    A line is a few bytes in a shuffle, but its recipe turns it into many rows. Partitions
+    merged by their bytes would therefore outgrow a task's memory, so large tables get
+    more partitions than usual, by their number of lines.
+    """
+    tasks = order_line.count() // LINES_PER_TASK
+    if tasks >= 8:
+        usual = int(order_line.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        order_line = order_line.repartition(usual + tasks, "order_id")
+    return order_line.join(orders.select("order_id"), "order_id", "left_semi")
+
 
 def explode_bom(order_line: DataFrame, bom: DataFrame) -> DataFrame:
     """Every order line paired with every recipe row of its product.

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mfgflow.operators.relational import material_requirements, purchase_totals
+from mfgflow.operators.relational import lines_of_orders, material_requirements, purchase_totals
 from mfgflow.sources.tables import durable
 
 MOVEMENT_COLUMNS = ["material_id", "factory_id", "ts", "kind", "source_id",
@@ -42,7 +42,7 @@ def order_movements(order_verdicts: DataFrame, order_line: DataFrame, bom: DataF
     steps = (order_verdicts
              .filter((F.col("verdict") == "accepted") & (((o == 1) & (n == 2)) | ((o == 2) & (n == 3))))
              .select("order_id", "factory_id", "ts", (o == 1).alias("__reserve")))
-    lines = order_line.join(steps.select("order_id").distinct(), "order_id", "left_semi")
+    lines = lines_of_orders(order_line, steps.select("order_id").distinct())
     needs = material_requirements(lines, bom)
     q = F.col("quantity")
     reserve = F.col("__reserve")
