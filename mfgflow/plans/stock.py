@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mfgflow.operators import lots, stock, transfers
-from mfgflow.operators.relational import material_requirements
+from mfgflow.operators.relational import lines_of_orders, material_requirements
 from mfgflow.functions.calendar import utc_week_start
 from mfgflow.plans.common import Tables
 from mfgflow.plans.lifecycle import order_states, order_verdicts, purchase_verdicts
@@ -209,7 +209,7 @@ def fulfillable_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     starts = (v.filter((F.col("verdict") == "accepted") & (F.col("old_status") == 1)
                        & (F.col("new_status") == 2))
               .select("order_id", "factory_id", "ts", "seq"))
-    lines = t["order_line"].join(starts.select("order_id"), "order_id", "left_semi")
+    lines = lines_of_orders(t["order_line"], starts)
     needs = material_requirements(lines, t["bom"])
     opening = stock.opening_balances(t["inventory"]).select("material_id", "factory_id", "on_hand")
     return stock.fulfillable_orders(starts, needs, opening)
