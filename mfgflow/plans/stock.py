@@ -153,7 +153,7 @@ def choose_factory(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each received order without a factory, the one that can supply most of its materials."""
     t = Tables(spark, data_dir)
     waiting = durable(order_states(t).where("status = 1 AND factory_id IS NULL").select(F.col("id").alias("order_id")))
-    needs = durable(material_requirements(t["order_line"].join(waiting, "order_id", "left_semi"), t["bom"]))
+    needs = durable(material_requirements(lines_of_orders(t["order_line"], waiting), t["bom"]))
     return stock.best_supplied_factories(needs, waiting, position(t), t["factory"])
 
 
