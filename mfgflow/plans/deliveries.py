@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mfgflow.operators.relational import material_requirements
+from mfgflow.operators.relational import lines_of_orders, material_requirements
 from mfgflow.plans.common import Tables
 from mfgflow.plans.lifecycle import order_states, purchase_states
 from mfgflow.sources.tables import durable, run_dir
@@ -65,7 +65,7 @@ def order_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each delivered order's payment leaves after its materials and its shipping."""
     t = Tables(spark, data_dir)
     delivered = durable(order_states(t).where("status = 5").select(F.col("id").alias("order_id"), "customer_id", "courier_id", "payment"))
-    needs = material_requirements(t["order_line"].join(delivered, "order_id", "left_semi"), t["bom"])
+    needs = material_requirements(lines_of_orders(t["order_line"], delivered), t["bom"])
     costs = needs.join(material_prices(t), "material_id", "left").groupBy("order_id").agg(
         F.sum(F.col("quantity") * F.col("price")).alias("material_cost"), F.count_if(F.col("price").isNull()).alias("n_unpriced"))
     fees = t["courier"].select(F.col("id").alias("courier_id"), "fee_per_kg")
