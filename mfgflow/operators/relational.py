@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LINES_PER_TASK = 500_000
+LINES_PER_TASK = 250_000
 
 
 def lines_of_orders(order_line: DataFrame, orders: DataFrame) -> DataFrame:
@@ -19,13 +19,16 @@ def lines_of_orders(order_line: DataFrame, orders: DataFrame) -> DataFrame:
 
     A line is a few bytes in a shuffle, but its recipe turns it into many rows. Partitions
     merged by their bytes would therefore outgrow a task's memory, so large tables get
-    more partitions than usual, by their number of lines.
+    more partitions than usual, by their number of lines. Both sides are dealt alike and
+    meet in an inner join: Spark would move a semi join before the dealing, and sort the
+    lines there in merged partitions.
     """
+    columns, orders = order_line.columns, orders.select("order_id")
     tasks = order_line.count() // LINES_PER_TASK
     if tasks >= 8:
         usual = int(order_line.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        order_line = order_line.repartition(usual + tasks, "order_id")
-    return order_line.join(orders.select("order_id"), "order_id", "left_semi")
+        order_line, orders = (side.repartition(usual + tasks, "order_id") for side in (order_line, orders))
+    return order_line.join(orders.distinct(), "order_id").select(columns)
 
 
 def explode_bom(order_line: DataFrame, bom: DataFrame) -> DataFrame:
