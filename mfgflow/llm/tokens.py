@@ -49,13 +49,13 @@ def _encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=_ranks(path), special_tokens={})
 
 
-def _pack(numbers) -> bytes:
+def _pack(numbers, level: int = 12) -> bytes:
     """Numbers below 2^32, compressed. The first byte says how wide they are; the bytes of
     wide numbers are stored low ones first, then the next, and so on."""
     numbers = np.asarray(numbers, np.uint32)
     width = 1 if (most := numbers.max(initial=0)) < 1 << 8 else 2 if most < 1 << 16 else 4
     data = numbers.astype(f"u{width}") if width < 4 else numbers.view(np.uint8).reshape(-1, 4).T
-    return bytes([width]) + zstandard.compress(data.tobytes(), 12)
+    return bytes([width]) + zstandard.compress(data.tobytes(), level)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
@@ -88,6 +88,10 @@ class WordNumbers:
         first, *parts = text.split(" ")
         plain = first and not first[-1].isspace()
         for part in set(parts).difference(known) if plain else ():
+            if (name := part.rstrip(".,;:!?")).isascii() and name.isalpha():  # most are, and need no pattern
+                pieces = (" " + name, part[len(name):]) if len(name) < len(part) else (" " + name,)
+                known[part] = tuple([self.numbers.setdefault(word, len(self.numbers)) for word in pieces])
+                continue
             if not part or part[0].isspace() or part[-1].isspace():
                 plain = False
                 break
@@ -105,20 +109,21 @@ def _split_into_chunks(shards: int, chunk_bytes: int, schema: pa.Schema):
         # A word's number is that of its first place, counted over new words only, so that
         # place can hold a 0.
         order = np.frombuffer(found.order, np.uint32) if found.order else np.zeros(0, np.uint32)
-        numbers, first = np.unique(order, return_index=True)
+        first = np.full(len(found.numbers), len(order), np.int64)
+        np.minimum.at(first, order, np.arange(len(order)))
+        numbers = np.argsort(first)[:np.count_nonzero(first < len(order))]
         renumbered = np.zeros(len(found.numbers), np.uint32)
-        renumbered[numbers[np.argsort(first)]] = np.arange(1, len(numbers) + 1, dtype=np.uint32)
+        renumbered[numbers] = np.arange(1, len(numbers) + 1, dtype=np.uint32)
         places = renumbered[order]
-        places[first] = 0
+        places[first[numbers]] = 0
         names = np.array([*found.numbers, ""], object)[:-1]
-        numbers = names[numbers[np.argsort(first)]]
-        words = [word.encode() for word in numbers]
+        words = [word.encode() for word in names[numbers]]
         home = [xxhash.xxh32_intdigest(word) % shards for word in words]
         lists: list[list[bytes]] = [[] for _ in range(shards)]
         for word, shard in zip(words, home):
             lists[shard].append(word)
-        packed = [zstandard.compress(END.join(w), 15) if w else None for w in lists]
-        row = {"chunk": uuid.uuid4().int >> 65, "ids": ids, "sizes": _pack(sizes), "order": _pack(places),
+        packed = [zstandard.compress(END.join(w), 6) if w else None for w in lists]
+        row = {"chunk": uuid.uuid4().int >> 65, "ids": ids, "sizes": _pack(sizes), "order": _pack(places, 6),
                "home": _pack(home), "words": packed}
         return pa.RecordBatch.from_pylist([row], schema)
 
