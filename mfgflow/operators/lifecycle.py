@@ -23,7 +23,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mfgflow.sources.tables import durable
+from mfgflow.sources.tables import SMALL_TASKS, durable
 
 # Allowed order exits from each status, and purchase exits.
 ORDER_EXITS = {1: (2, 6), 2: (3,), 3: (4, 6), 4: (5, 6)}
@@ -72,7 +72,7 @@ def _exit_passes(changes: DataFrame, start: DataFrame, exits: dict, allowed) ->
                  .filter(F.col("__at").isNull() | (F.col("__pos") > F.col("__at")))
                  .groupBy("__k").agg(F.min(F.struct("__pos", "new_status", *carried)).alias("__e")))
         # One row per entity that moved: saving it keeps later passes from recomputing it.
-        first = durable(first, "16m")
+        first = durable(first, SMALL_TASKS)
         found.append(first)
         arriving = first
     all_exits = found[0]
@@ -94,7 +94,7 @@ def _is_accepted(pos):
 
 def _orders_by_passes(changes: DataFrame, orders: DataFrame) -> DataFrame:
     """Order replay by four passes of partial minima (see ``_exit_passes``)."""
-    changes = (durable(changes.dropDuplicates(["seq"]), "16m")  # every pass reads them
+    changes = (durable(changes.dropDuplicates(["seq"]), SMALL_TASKS)  # every pass reads them
                .withColumns({"__k": F.col("order_id"), "__pos": F.struct("ts", "seq"),
                              "__x_factory": F.col("event_factory")}))
     has_factory = F.col("event_factory").isNotNull() | F.col("stored_factory").isNotNull()

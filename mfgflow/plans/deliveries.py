@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mfgflow.operators.relational import lines_of_orders, material_requirements
 from mfgflow.plans.common import Tables
 from mfgflow.plans.lifecycle import order_states, purchase_states
-from mfgflow.sources.tables import durable, run_dir
+from mfgflow.sources.tables import SMALL_TASKS, durable, run_dir
 
 
 def order_weights(t: Tables, other_grams: int = 1000) -> DataFrame:
@@ -66,8 +66,8 @@ def order_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     delivered = durable(order_states(t).where("status = 5").select(F.col("id").alias("order_id"), "customer_id", "courier_id", "payment"))
     needs = material_requirements(lines_of_orders(t["order_line"], delivered), t["bom"])
-    costs = needs.join(material_prices(t), "material_id", "left").groupBy("order_id").agg(
-        F.sum(F.col("quantity") * F.col("price")).alias("material_cost"), F.count_if(F.col("price").isNull()).alias("n_unpriced"))
+    costs = durable(needs.join(material_prices(t), "material_id", "left").groupBy("order_id").agg(
+        F.sum(F.col("quantity") * F.col("price")).alias("material_cost"), F.count_if(F.col("price").isNull()).alias("n_unpriced")), SMALL_TASKS)
     fees = t["courier"].select(F.col("id").alias("courier_id"), "fee_per_kg")
     material, shipping = (F.coalesce(c, F.lit(0.0)) for c in (F.col("material_cost"), F.col("weight_kg") * F.col("fee_per_kg")))
     return (delivered.join(costs, "order_id", "left").join(order_weights(t), "order_id", "left").join(fees, "courier_id", "left")

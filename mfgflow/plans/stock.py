@@ -13,7 +13,7 @@ from mfgflow.operators.relational import lines_of_orders, material_requirements
 from mfgflow.functions.calendar import utc_week_start
 from mfgflow.plans.common import Tables
 from mfgflow.plans.lifecycle import order_states, order_verdicts, purchase_verdicts
-from mfgflow.sources.tables import durable, run_dir
+from mfgflow.sources.tables import SMALL_TASKS, durable, run_dir
 
 DEFAULT_AS_OF = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
 
@@ -43,7 +43,7 @@ def reserve_materials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consume_materials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Materials released and taken out of stock when an order's production finishes."""
-    return consume_movements(Tables(spark, data_dir))
+    return durable(consume_movements(Tables(spark, data_dir)), SMALL_TASKS)
 
 
 def post_purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,16 +144,16 @@ def stock_days_of_cover(spark: SparkSession, data_dir: str,
 def weekly_material_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly (Monday start) quantity of each material reserved by orders entering production."""
     moves = reserve_movements(Tables(spark, data_dir))
-    return (moves.groupBy("material_id", utc_week_start("ts").alias("week_start"))
-            .agg(F.sum("d_required").cast("long").alias("quantity"),
-                 F.countDistinct("source_id").cast("long").alias("n_orders")))
+    return durable(moves.groupBy("material_id", utc_week_start("ts").alias("week_start"))
+                   .agg(F.sum("d_required").cast("long").alias("quantity"),
+                        F.countDistinct("source_id").cast("long").alias("n_orders")), SMALL_TASKS)
 
 
 def choose_factory(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each received order without a factory, the one that can supply most of its materials."""
     t = Tables(spark, data_dir)
     waiting = durable(order_states(t).where("status = 1 AND factory_id IS NULL").select(F.col("id").alias("order_id")))
-    needs = durable(material_requirements(lines_of_orders(t["order_line"], waiting), t["bom"]))
+    needs = durable(material_requirements(lines_of_orders(t["order_line"], waiting), t["bom"]), SMALL_TASKS)
     return stock.best_supplied_factories(needs, waiting, position(t), t["factory"])
 
 
@@ -194,7 +194,7 @@ def reorder_plan(spark: SparkSession, data_dir: str,
     t = Tables(spark, data_dir)
     t.put("status_change", t["status_change"].where(F.col("ts") < F.lit(as_of)))
     pair = ["material_id", "factory_id"]
-    recent = reserve_movements(t).where(F.col("ts") >= F.lit(as_of - dt.timedelta(days=periods * period_days)))
+    recent = durable(reserve_movements(t).where(F.col("ts") >= F.lit(as_of - dt.timedelta(days=periods * period_days))), SMALL_TASKS)
     forecasts = stock.expected_reservations(recent, pair, periods).withColumnRenamed("expected", "forecast")
     forecast = F.floor(F.greatest(F.coalesce("forecast", F.lit(0)), F.lit(0))).cast("long")
     return position(t).join(forecasts, pair, "left").select(
@@ -210,6 +210,6 @@ def fulfillable_orders(spark: SparkSession, data_dir: str) -> DataFrame:
                        & (F.col("new_status") == 2))
               .select("order_id", "factory_id", "ts", "seq"))
     lines = lines_of_orders(t["order_line"], starts)
-    needs = material_requirements(lines, t["bom"])
+    needs = durable(material_requirements(lines, t["bom"]), SMALL_TASKS)
     opening = stock.opening_balances(t["inventory"]).select("material_id", "factory_id", "on_hand")
     return stock.fulfillable_orders(starts, needs, opening)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
 from mfgflow.operators import relational
-from mfgflow.sources.tables import durable
+from mfgflow.plans import stock
+from mfgflow.sources.tables import durable, shared_dir
 
 
 def test_many_lines_get_many_tasks(spark, monkeypatch):
@@ -42,3 +45,21 @@ def test_saved_tables_can_be_computed_in_smaller_tasks(spark):
             spark.conf.set(name, value)
     assert len(small.inputFiles()) > len(merged.inputFiles())
     assert sorted(small.collect()) == sorted(merged.collect())
+
+
+def test_saved_tables_can_be_read_in_smaller_tasks(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(0, 6400, 1, 128).write.parquet(path)
+    rows = spark.read.parquet(path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    merged, small = durable(rows), durable(rows, "1k")
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+    assert len(small.inputFiles()) == 128 > len(merged.inputFiles())
+    assert sorted(small.collect()) == sorted(merged.collect())
+
+
+@pytest.mark.parametrize("job", ["consume_materials"])
+def test_stock_jobs_finish_their_work_in_small_tasks(spark, sf_small, job):
+    """What they return is saved already, so the reader's task sizes don't apply to their joins."""
+    files = getattr(stock, job)(spark, sf_small).inputFiles()
+    assert files and all(shared_dir(spark) in name for name in files)
