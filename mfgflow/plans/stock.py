@@ -66,7 +66,7 @@ def receive_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def position(t: Tables) -> DataFrame:
-    return stock.stock_position(t["inventory"], all_movements(t))
+    return t.once("position", lambda: stock.stock_position(t["inventory"], all_movements(t)))
 
 
 def stock_position(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
