@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mfgflow.operators.stock import KIND_CONSUME, KIND_RECEIVED, opening_balances
-from mfgflow.sources.tables import durable
+from mfgflow.sources.tables import SMALL_TASKS, durable
 
 PAIR = ["material_id", "factory_id"]
 
@@ -37,7 +37,7 @@ def unit_ranges(inventory: DataFrame, movements: DataFrame) -> DataFrame:
              .withColumn("balance", F.sum("units").over(so_far))
              .withColumn("arrived", F.sum(F.greatest("units", F.lit(0))).over(so_far))
              .withColumn("lowest_before", F.min("balance").over(before)))
-    moves = durable(moves)
+    moves = durable(moves, SMALL_TASKS)
     by_day = Window.partitionBy(*PAIR).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = (moves.groupBy(*PAIR, "day")
             .agg(F.sum("units").alias("net"), F.sum(F.greatest("units", F.lit(0))).alias("gain"), F.min("balance").alias("dip"))
@@ -67,7 +67,7 @@ def trace_lots(inventory: DataFrame, movements: DataFrame) -> DataFrame:
     swept once: every point where a receipt or a use begins starts a stretch of units that has
     one purchase and one order.
     """
-    ranges = durable(unit_ranges(inventory, movements))
+    ranges = durable(unit_ranges(inventory, movements), SMALL_TASKS)
     uses, lots = ranges.where(F.col("kind") == KIND_CONSUME), ranges.where(F.col("kind") == KIND_RECEIVED)
     days = uses.groupBy(*PAIR, "day").agg(F.min("first").alias("from"), F.max("end").alias("to"))
     none = F.lit(None).cast("long")

@@ -164,8 +164,8 @@ def trace_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = Tables(spark, data_dir)
     orders = t["sales_order"].select(F.col("id").alias("order_id"), "customer_id")
-    return lots.trace_lots(t["inventory"], all_movements(t)).join(orders, "order_id").select(
-        "purchase_id", "material_id", "order_id", "factory_id", "customer_id", "quantity")
+    return durable(lots.trace_lots(t["inventory"], all_movements(t)).join(orders, "order_id").select(
+        "purchase_id", "material_id", "order_id", "factory_id", "customer_id", "quantity"), SMALL_TASKS)
 
 
 def transfer_stock(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
