@@ -175,7 +175,7 @@ def transfer_stock(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     transfers themselves, which it returns.
     """
     folder = out_dir or run_dir(spark, "transfer_stock")
-    closing = durable(position(Tables(spark, data_dir)))
+    closing = position(Tables(spark, data_dir))
     path = os.path.join(folder, "transfers")
     transfers.plan_transfers(closing).write.mode("errorifexists").parquet(path)
     planned = spark.read.parquet(path)
