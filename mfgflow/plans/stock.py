@@ -115,7 +115,7 @@ def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per material and factory, the first movement that leaves a balance below zero."""
     t = Tables(spark, data_dir)
-    return stock.stock_breaches(ledger(t), stock.opening_balances(t["inventory"]))
+    return durable(stock.stock_breaches(ledger(t), stock.opening_balances(t["inventory"])), SMALL_TASKS)
 
 
 def material_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
