@@ -132,10 +132,10 @@ def stock_days_of_cover(spark: SparkSession, data_dir: str,
     t = Tables(spark, data_dir)
     as_of_ts = F.lit(as_of).cast("timestamp")
     start = F.lit(as_of - dt.timedelta(days=window_days)).cast("timestamp")
-    consumed = (consume_movements(t).filter((F.col("ts") >= start) & (F.col("ts") < as_of_ts))
-                .groupBy("material_id", "factory_id")
-                .agg((-F.sum("d_on_hand")).cast("long").alias("consumed_28d"))
-                .filter(F.col("consumed_28d") > 0))
+    consumed = durable(consume_movements(t).filter((F.col("ts") >= start) & (F.col("ts") < as_of_ts))
+                       .groupBy("material_id", "factory_id")
+                       .agg((-F.sum("d_on_hand")).cast("long").alias("consumed_28d"))
+                       .filter(F.col("consumed_28d") > 0), SMALL_TASKS)
     return (position(t).join(consumed, ["material_id", "factory_id"], "inner")
             .select("material_id", "factory_id", "on_hand", "consumed_28d",
                     (F.col("on_hand") * float(window_days) / F.col("consumed_28d")).alias("days_of_cover")))
