@@ -109,7 +109,7 @@ def ledger(t: Tables) -> DataFrame:
 
 def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running balances after every movement, per material and factory, for audit."""
-    return ledger(Tables(spark, data_dir))
+    return durable(ledger(Tables(spark, data_dir)), SMALL_TASKS)
 
 
 def stock_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
