@@ -17,7 +17,7 @@ from mfgflow.operators import stock
 from mfgflow.plans.common import Tables
 from mfgflow.plans.lifecycle import order_states
 from mfgflow.plans.stock import reserve_movements
-from mfgflow.sources.tables import durable, run_dir
+from mfgflow.sources.tables import SMALL_TASKS, durable, run_dir
 
 FEATURES = ["n_lines", "n_products", "log_qty", "log_payment", "log_list_value", "order_day",
             "order_month", "order_dow", "address_len", "postal_missing", "firm_has_fax",
@@ -98,15 +98,15 @@ def material_demand_forecast(spark: SparkSession, data_dir: str, horizon_weeks:
     week ahead. Weeks start on Monday (UTC).
     """
     moves = durable(reserve_movements(Tables(spark, data_dir)).select(
-        "material_id", "d_required", utc_week_start("ts").alias("week_start")))
+        "material_id", "d_required", utc_week_start("ts").alias("week_start")), SMALL_TASKS)
     last = moves.agg(F.max("week_start")).first()[0] if as_of_week is None else as_of_week
     if last is None:
         return spark.createDataFrame([], "material_id long, week_start date, forecast double, basis_weeks int")
     known = moves.where(F.col("week_start") <= F.lit(last))
     recent = stock.expected_reservations(known.where(F.col("week_start") > F.date_sub(F.lit(last), 7 * history_weeks)),
                                          ["material_id"], history_weeks)
-    recent = known.select("material_id").distinct().join(recent, "material_id", "left").select(
-        "material_id", F.coalesce("expected", F.lit(0.0)).alias("forecast"))
+    recent = durable(known.select("material_id").distinct().join(recent, "material_id", "left").select(
+        "material_id", F.coalesce("expected", F.lit(0.0)).alias("forecast")), SMALL_TASKS)
     ahead = F.explode(F.sequence(F.date_add(F.lit(last), 7), F.date_add(F.lit(last), 7 * horizon_weeks),
                                  F.expr("INTERVAL 7 DAYS")))
     return recent.select("material_id", ahead.alias("week_start"), "forecast",
