@@ -38,7 +38,7 @@ def all_movements(t: Tables) -> DataFrame:
 
 def reserve_materials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Materials reserved when an order enters production, as stock movements."""
-    return reserve_movements(Tables(spark, data_dir))
+    return durable(reserve_movements(Tables(spark, data_dir)), SMALL_TASKS)
 
 
 def consume_materials(spark: SparkSession, data_dir: str) -> DataFrame:
