@@ -58,7 +58,8 @@ def test_saved_tables_can_be_read_in_smaller_tasks(spark, tmp_path):
     assert sorted(small.collect()) == sorted(merged.collect())
 
 
-@pytest.mark.parametrize("job", ["consume_materials", "material_shortfall", "trace_lots", "stock_breaches", "stock_ledger", "reserve_materials"])
+@pytest.mark.parametrize("job", ["reserve_materials", "consume_materials", "stock_ledger", "stock_breaches",
+                                 "material_shortfall", "trace_lots"])
 def test_stock_jobs_finish_their_work_in_small_tasks(spark, sf_small, job):
     """What they return is saved already, so the reader's task sizes don't apply to their joins."""
     files = getattr(stock, job)(spark, sf_small).inputFiles()
